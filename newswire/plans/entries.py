@@ -162,3 +162,114 @@ def cursor_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = CursorStore.create(spark, work_dir(spark, "cursor-compact"), read_table(spark, tables_dir, "feed_cursors"))
     summary = store.compact()
     return summary.select("feed_id", "last_processed", "written_at", "rows")
+
+
+# ---------------------------------------------------------------- DuckDB SQL
+# Reference SQL for DuckDB over the same tables (registered as views under
+# their names), used by the tests to check the queries above.
+
+
+def rfc822_utc_sql(text: str) -> str:
+    """DuckDB expression: UTC TIMESTAMP of an RFC 822 text, null if it does not parse."""
+    t = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    pattern = (
+        r"'^(?:[A-Za-z]+,\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+(\d{2}):(\d{2}):(\d{2})\s+"
+        r"(?:([+-]\d{2}):?(\d{2})|Z|GMT|UTC)$'"
+    )
+    g = f"regexp_extract({t}, {pattern}, ['d','mon','y','hh','mi','ss','oh','om'])"
+    canon = (
+        f"({g}).d || ' ' || ({g}).mon || ' ' || ({g}).y || ' ' || ({g}).hh || ':' || ({g}).mi || ':' || ({g}).ss"
+        f" || ' ' || CASE WHEN ({g}).oh = '' THEN '+0000' ELSE ({g}).oh || ({g}).om END"
+    )
+    return f"timezone('UTC', try_strptime({canon}, '%d %b %Y %H:%M:%S %z'))"
+
+
+PUB_TS = rfc822_utc_sql("published")
+
+KEEP_COLUMNS_SQL = "SELECT seq, id, title, link, published, description FROM raw_entries"
+
+FLATTEN_META_SQL = """
+SELECT seq, meta.lang AS meta_lang, meta.source AS meta_source,
+       meta.stats.words AS meta_stats_words, meta.stats.images AS meta_stats_images
+FROM raw_entries
+"""
+
+LAST_COPY_PER_ID_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM raw_entries
+) WHERE rn = 1
+"""
+
+LAST_COPY_PER_POLL_AND_ID_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY poll_id, id ORDER BY pos DESC) AS rn FROM raw_entries
+) WHERE rn = 1
+"""
+
+ENTRIES_AFTER_REPORT_CURSOR_SQL = f"""
+SELECT * FROM raw_entries
+WHERE CAST({PUB_TS} AS DATE) > DATE '2026-10-15' OR {PUB_TS} IS NULL
+"""
+
+ENTRIES_AFTER_FEED_CURSOR_SQL = f"""
+WITH c AS (SELECT feed_id, max(last_processed) AS cur FROM feed_cursors GROUP BY feed_id)
+SELECT r.* FROM raw_entries r LEFT JOIN c USING (feed_id)
+WHERE c.cur IS NULL OR {PUB_TS} IS NULL OR CAST({PUB_TS} AS DATE) > c.cur
+"""
+
+LATE_ENTRIES_SQL = f"""
+WITH c AS (SELECT feed_id, max(last_processed) AS cur FROM feed_cursors GROUP BY feed_id),
+d AS (SELECT r.seq, r.feed_id, r.id, r.published, CAST({PUB_TS} AS DATE) AS pub_date, c.cur AS cursor
+      FROM raw_entries r JOIN c USING (feed_id) WHERE c.cur IS NOT NULL)
+SELECT seq, feed_id, id, published, pub_date, cursor, CAST(cursor - pub_date AS INTEGER) AS days_late
+FROM d WHERE pub_date <= cursor
+"""
+
+NEXT_CURSOR_PER_FEED_SQL = f"""
+SELECT feed_id, CAST(max(CAST({PUB_TS} AS DATE)) - INTERVAL 1 DAY AS DATE) AS last_processed
+FROM raw_entries WHERE {PUB_TS} IS NOT NULL GROUP BY feed_id
+"""
+
+NEXT_CURSOR_NOT_AFTER_FETCH_SQL = f"""
+SELECT feed_id, CAST(max(CAST({PUB_TS} AS DATE)) - INTERVAL 1 DAY AS DATE) AS last_processed
+FROM raw_entries
+WHERE {PUB_TS} IS NOT NULL AND {PUB_TS} <= timezone('UTC', fetched_at)
+GROUP BY feed_id
+"""
+
+ID_VARIANTS_SQL = r"""
+WITH n AS (SELECT id, lower(regexp_replace(id, '^\s+|\s+$', '', 'g')) AS norm_id FROM raw_entries WHERE id IS NOT NULL)
+SELECT norm_id, count(DISTINCT id) AS variants, count(*) AS rows FROM n
+GROUP BY norm_id HAVING count(DISTINCT id) >= 2
+"""
+
+PUBLICATION_TIMES_SQL = f"""
+SELECT published, {PUB_TS} AS ts, CAST({PUB_TS} AS DATE) AS pub_date
+FROM (SELECT DISTINCT published FROM raw_entries WHERE published IS NOT NULL)
+"""
+
+CURSOR_PRIOR_DAY_SQL = """
+SELECT last_processed, CAST(last_processed - INTERVAL 1 DAY AS DATE) AS prior_day,
+       strftime(last_processed - INTERVAL 1 DAY, '%Y-%m-%d') AS prior_day_text
+FROM (SELECT DISTINCT last_processed FROM feed_cursors WHERE last_processed IS NOT NULL)
+"""
+
+CURRENT_CURSOR_PER_FEED_SQL = """
+SELECT s.feed_id, max(c.last_processed) AS last_processed
+FROM feed_sources s LEFT JOIN feed_cursors c USING (feed_id) GROUP BY s.feed_id
+"""
+
+COMPACTED_CURSORS_SQL = """
+SELECT feed_id, max(last_processed) AS last_processed, max(written_at) AS written_at, count(*) AS rows
+FROM feed_cursors GROUP BY feed_id
+"""
+
+LATIN_TITLES_ASCII_SQL = r"""
+SELECT title,
+  replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+  replace(replace(replace(replace(replace(strip_accents(title),
+  'ß','ss'),'æ','ae'),'Æ','AE'),'œ','oe'),'Œ','OE'),'ø','o'),'Ø','O'),'ł','l'),'Ł','L'),
+  'đ','d'),'ð','d'),'Đ','D'),'Ð','D'),'ı','i'),'þ','th'),'Þ','Th'),'—','--') AS ascii_title
+FROM (SELECT DISTINCT title FROM raw_entries WHERE title IS NOT NULL)
+WHERE regexp_full_match(title, '[\x00-\x7F\x{00C0}-\x{024F}\x{1E00}-\x{1EFF}\x{2014}]*')
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from newswire.functions.codec import json_encode, utf8_key
 from newswire.functions.timestamps import utc_date
 from newswire.operators import messages as msg
+from newswire.plans.produce import parse_poll, produce_entries
 from newswire.plans.produce import produce as run_produce
 from newswire.session import read_table, work_dir
 from newswire.sources import feeds as src
@@ -122,16 +123,17 @@ def replay_polls_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     The loop runs over days (a bounded, ordered list), never over rows.
     """
     work = work_dir(spark, "replay")
-    docs = read_table(spark, tables_dir, "feed_documents").withColumn("_day", utc_date("fetched_at"))
-    docs.write.partitionBy("_day").parquet(f"{work}/documents")
-    by_day = spark.read.parquet(f"{work}/documents")
+    entries, corrupt = parse_poll(read_table(spark, tables_dir, "feed_documents"))
+    corrupt.write.parquet(f"{work}/corrupt")
+    entries.withColumn("_day", utc_date("fetched_at")).write.partitionBy("_day").parquet(f"{work}/entries")
+    by_day = spark.read.parquet(f"{work}/entries")
     days = [r[0] for r in by_day.select("_day").distinct().orderBy("_day").collect()]
     cursors = CursorStore.create(spark, f"{work}/cursors", read_table(spark, tables_dir, "feed_cursors"))
     topics = FileTopics(spark, f"{work}/topics")
     target = _target(spark, tables_dir, work)
     for i, day in enumerate(days):
-        day_docs = by_day.where(F.col("_day") == F.lit(day)).drop("_day")
-        run_produce(day_docs, cursors, topics, ENTRY_TOPIC, f"{work}/run-{i:05d}")
+        day_entries = by_day.where(F.col("_day") == F.lit(day)).drop("_day")
+        produce_entries(day_entries, cursors, topics, ENTRY_TOPIC, f"{work}/run-{i:05d}")
     consumer.consume(topics.stream([ENTRY_TOPIC]), target, f"{work}/checkpoint", reject_path=f"{work}/rejects")
     return target.scan()
 

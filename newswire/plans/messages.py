@@ -102,3 +102,83 @@ def batch_load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_batch(_messages(spark, tables_dir, "feed_latest"), target,
                reject_path=f"{target.path}-rejects")
     return target.scan()
+
+
+# ---------------------------------------------------------------- DuckDB SQL
+# Reference SQL for DuckDB over the same tables, used by the tests.
+
+# Decoded messages: a payload counts only as valid UTF-8 holding one JSON object.
+DECODED_MESSAGES_CTE = """
+m AS (SELECT topic, "partition", "offset", "timestamp", value, try(decode(value)) AS s FROM topic_messages),
+v AS (SELECT *, CASE WHEN coalesce(json_valid(s), false) THEN s ELSE 'null' END AS vs FROM m),
+d AS (SELECT *, json_type(vs) = 'OBJECT' AS is_obj FROM v),
+j AS (SELECT *, CASE WHEN is_obj THEN vs ELSE '{}' END AS obj FROM d),
+x AS (SELECT topic, "partition", "offset", "timestamp", value, is_obj,
+        obj->>'$.id' AS id, obj->>'$.title' AS title, obj->>'$.link' AS link,
+        obj->>'$.published' AS published, obj->>'$.description' AS description
+      FROM j)
+"""
+
+DECODED_FIELDS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT topic, "partition", "offset", id, title, link, published, description FROM x
+"""
+
+REJECTED_LATEST_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT topic, "partition", "offset",
+       CASE WHEN NOT is_obj THEN 'malformed' ELSE 'no_id' END AS reason, value
+FROM x WHERE topic = 'feed_latest' AND (NOT is_obj OR id IS NULL)
+"""
+
+EARLIEST_VALID_LATEST_PER_ID_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT topic, "partition", "offset", id, title, link, published, description FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "partition", "offset") AS rn
+  FROM x WHERE topic = 'feed_latest' AND id IS NOT NULL
+) WHERE rn = 1
+"""
+
+DELIVERY_PER_TOPIC_SQL = """
+SELECT topic, count(*) AS messages, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       coalesce(sum(octet_length(value)), 0) AS bytes
+FROM topic_messages GROUP BY topic
+"""
+
+UNSTORED_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT topic, "partition", "offset", id, title, link, published, description FROM x
+WHERE id IS NULL OR NOT EXISTS (SELECT 1 FROM stored_articles s WHERE s.id = x.id)
+"""
+
+STORED_ARTICLES_SQL = "SELECT id, title, link, published, description FROM stored_articles"
+
+
+def topic_load_sql(where: str) -> str:
+    """Stored rows plus, per new id, its valid message with the lowest (partition, offset)."""
+    return f"""
+WITH {DECODED_MESSAGES_CTE},
+firsts AS (
+  SELECT id, title, link, published, description FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "partition", "offset") AS rn
+    FROM x WHERE {where} AND id IS NOT NULL
+  ) WHERE rn = 1)
+SELECT id, title, link, published, description FROM stored_articles
+UNION ALL
+SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM stored_articles s WHERE s.id = f.id)
+"""
+
+
+LATEST_TOPIC_LOADED_SQL = topic_load_sql("topic = 'feed_latest'")
+METRO_TOPIC_APPENDED_SQL = topic_load_sql("topic = 'feed_metro'")
+BUSINESS_TOPIC_LOADED_SQL = topic_load_sql("topic = 'feed_business'")
+
+UNSTORED_EDITS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+e AS (SELECT x.* FROM x JOIN stored_articles s ON x.id = s.id
+      WHERE x.id IS NOT NULL AND NOT (x.title IS NOT DISTINCT FROM s.title AND x.link IS NOT DISTINCT FROM s.link
+        AND x.published IS NOT DISTINCT FROM s.published AND x.description IS NOT DISTINCT FROM s.description))
+SELECT id, count(DISTINCT (title, link, published, description)) AS versions, count(*) AS messages,
+       min("timestamp") AS first_seen
+FROM e GROUP BY id
+"""

@@ -40,56 +40,67 @@ class ProduceResult:
 
     published: DataFrame
     cursors_written: DataFrame
-    corrupt: DataFrame
+    corrupt: DataFrame | None
     messages: int
     cursor_rows: int
 
 
-def select_new_entries(documents: DataFrame, cursors: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(survivors, corrupt report) for one poll of fetched documents.
+def parse_poll(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entries, corrupt report) of one poll's fetched documents.
 
-    Survivors keep ``feed_id``, ``fetched_at``, ``fetch_id``, ``pos`` and the
-    entry fields; one row per id, the last delivered copy.
+    Entries carry ``fetch_id``, ``feed_id``, ``fetched_at``, ``pos`` and the
+    item fields, in document order.
     """
     parsed = parse_documents(documents)
     corrupt = parsed.where(F.col("parse_status") != PARSE_OK).select(
         "fetch_id", "feed_id", "status", F.col("parse_status").alias("reason")
     )
-    entries = explode_items(parsed, keep=("fetch_id", "feed_id", "fetched_at"))
+    return explode_items(parsed, keep=("fetch_id", "feed_id", "fetched_at")), corrupt
+
+
+def select_new_entries(entries: DataFrame, cursors: DataFrame, key: str = "id") -> DataFrame:
+    """One row per id among entries newer than their feed's cursor: the last delivered copy."""
     passing = incremental_filter_per_feed(entries, cursors)
-    survivors = dedup_last_wins(passing, key=key, order=DELIVERY_ORDER)
-    return survivors, corrupt
+    return dedup_last_wins(passing, key=key, order=DELIVERY_ORDER)
 
 
-def produce(documents: DataFrame, cursor_store: CursorStore, topics, topic: str, work: str,
-            roles: ColumnRoles = DEFAULT_ROLES,
-            after_publish: Callable[[object], None] | None = None) -> ProduceResult:
-    """Run the producer once over ``documents`` (one poll).
+def produce_entries(entries: DataFrame, cursor_store: CursorStore, topics, topic: str, work: str,
+                    roles: ColumnRoles = DEFAULT_ROLES,
+                    after_publish: Callable[[object], None] | None = None) -> ProduceResult:
+    """Publish the new entries of one poll, then advance the cursors.
 
-    ``work`` is a fresh folder for this run's materialized survivors and
-    corrupt report. ``after_publish`` is called with the publish report
-    before cursors are written (for audit logs); if it raises, no cursor is
-    written and the run can be repeated.
+    ``work`` is a fresh folder for this run's materialized survivors.
+    ``after_publish`` is called with the publish report before cursors are
+    written (for audit logs); if it raises, no cursor is written and the run
+    can be repeated.
     """
-    spark = documents.sparkSession
-    survivors, corrupt = select_new_entries(documents, cursor_store.current(), roles.key)
-    corrupt.write.mode("errorifexists").parquet(f"{work}/corrupt")
+    spark = entries.sparkSession
+    survivors = select_new_entries(entries, cursor_store.current(), roles.key)
     survivors.write.mode("errorifexists").parquet(f"{work}/survivors")
     kept = spark.read.parquet(f"{work}/survivors")
 
     record = transform_entries(kept, roles)
-    fields = record.columns
-    messages = record.select(utf8_key(roles.key).alias("key"), json_encode(fields).alias("value"))
+    messages = record.select(utf8_key(roles.key).alias("key"), json_encode(record.columns).alias("value"))
     report = topics.publish(messages, topic)
     if after_publish is not None:
         after_publish(report)
 
     new_cursors = high_water_mark(kept, feed="feed_id", published="published")
     written = cursor_store.append(new_cursors)
-    return ProduceResult(
-        published=record,
-        cursors_written=new_cursors,
-        corrupt=spark.read.parquet(f"{work}/corrupt"),
-        messages=report.messages,
-        cursor_rows=written,
-    )
+    return ProduceResult(published=record, cursors_written=new_cursors, corrupt=None,
+                         messages=report.messages, cursor_rows=written)
+
+
+def produce(documents: DataFrame, cursor_store: CursorStore, topics, topic: str, work: str,
+            roles: ColumnRoles = DEFAULT_ROLES,
+            after_publish: Callable[[object], None] | None = None) -> ProduceResult:
+    """Run the producer once over ``documents`` (one poll).
+
+    Corrupt documents are written to ``work/corrupt`` and never fail the run.
+    """
+    spark = documents.sparkSession
+    entries, corrupt = parse_poll(documents)
+    corrupt.write.mode("errorifexists").parquet(f"{work}/corrupt")
+    result = produce_entries(entries, cursor_store, topics, topic, work, roles, after_publish)
+    result.corrupt = spark.read.parquet(f"{work}/corrupt")
+    return result

@@ -11,12 +11,6 @@ spread across tasks, with a timeout per request and errors returned as rows.
 
 from __future__ import annotations
 
-import datetime as _dt
-import urllib.error
-import urllib.request
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,35 +170,48 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
-def _fetch_one(url: object, timeout: float, max_bytes: int) -> tuple[int | None, str | None, str | None]:
-    if not isinstance(url, str) or not url.strip():
-        return None, None, "missing URL"
-    target = url.strip()
-    if not target.lower().startswith(("http://", "https://")):
-        return None, None, f"unsupported URL scheme: {target[:80]}"
-    req = urllib.request.Request(target, headers={"User-Agent": "newswire-feed-fetch"})
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            raw = resp.read(max_bytes + 1)
-            if len(raw) > max_bytes:
-                return resp.status, None, f"body larger than {max_bytes} bytes"
-            charset = resp.headers.get_content_charset() or "utf-8"
-            return resp.status, raw.decode(charset, errors="replace"), None
-    except urllib.error.HTTPError as exc:
-        return exc.code, None, f"HTTP {exc.code}: {exc.reason}"
-    except Exception as exc:
-        return None, None, f"{type(exc).__name__}: {exc}" or "fetch failed"
+def _fetcher(timeout: float, max_bytes: int):
+    """The per-partition download function.
 
+    Everything it needs is defined inside it, so it is shipped to Python
+    workers by value and does not require this package on the executors.
+    """
+    columns = [f.name for f in FETCH_SCHEMA.fields]
+
+    def fetch_one(url):
+        import urllib.error
+        import urllib.request
+
+        if not isinstance(url, str) or not url.strip():
+            return None, None, "missing URL"
+        target = url.strip()
+        if not target.lower().startswith(("http://", "https://")):
+            return None, None, f"unsupported URL scheme: {target[:80]}"
+        req = urllib.request.Request(target, headers={"User-Agent": "newswire-feed-fetch"})
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                raw = resp.read(max_bytes + 1)
+                if len(raw) > max_bytes:
+                    return resp.status, None, f"body larger than {max_bytes} bytes"
+                charset = resp.headers.get_content_charset() or "utf-8"
+                return resp.status, raw.decode(charset, errors="replace"), None
+        except urllib.error.HTTPError as exc:
+            return exc.code, None, f"HTTP {exc.code}: {exc.reason}"
+        except Exception as exc:
+            return None, None, f"{type(exc).__name__}: {exc}"
+
+    def fetch(batches):
+        import datetime
+
+        import pandas
 
-def _fetcher(timeout: float, max_bytes: int):
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for feed_id, url in zip(pdf["feed_id"], pdf["url"]):
-                at = _dt.datetime.now(_dt.timezone.utc)
-                status, body, error = _fetch_one(url, timeout, max_bytes)
-                rows.append((feed_id, url, status, body, error, pd.Timestamp(at)))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+                at = datetime.datetime.now(datetime.timezone.utc)
+                status, body, error = fetch_one(url)
+                rows.append((feed_id, url, status, body, error, pandas.Timestamp(at)))
+            yield pandas.DataFrame(rows, columns=columns)
 
     return fetch
 

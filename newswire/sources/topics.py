@@ -12,7 +12,8 @@ Two interchangeable back ends expose the same calls:
 
 Publishing assigns a partition from the key's hash (messages with one key
 share a partition) and offsets above every offset already in that partition,
-without any global sort: ``monotonically_increasing_id`` is unique per task.
+without any global sort: ``monotonically_increasing_id`` is unique per task,
+and the next free offset is kept from the previous publish's metrics.
 """
 
 from __future__ import annotations
@@ -31,11 +32,10 @@ _FILE_SCHEMA = ENVELOPE_SCHEMA  # the topic column also names the sub-folder
 
 @dataclass
 class PublishReport:
-    """What one publish sent: per-topic message and byte counts."""
+    """What one publish sent: message and payload byte counts."""
 
     messages: int
     bytes: int
-    per_topic: dict[str, tuple[int, int]]
 
 
 def _partition_of(partitions: int):
@@ -51,6 +51,7 @@ class FileTopics:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partitions = partitions
+        self._next_offset: dict[str, int] = {}
 
     def _path(self, topic: str) -> str:
         return f"{self.root}/topic={topic}"
@@ -63,6 +64,7 @@ class FileTopics:
 
     def load_log(self, messages: DataFrame) -> None:
         """Store an existing message log (envelope columns) as-is, offsets kept."""
+        self._next_offset.clear()
         messages.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("topic").parquet(self.root)
 
     def publish(self, rows: DataFrame, topic: str | None = None) -> PublishReport:
@@ -71,14 +73,14 @@ class FileTopics:
         Returns counts observed while writing, so a publish that raises never
         reports success and the caller can fail the job before moving cursors.
         """
-        df = rows if topic is None else rows.withColumn("topic", F.lit(topic))
-        df = df.withColumn("partition", _partition_of(self.partitions))
-        topics = [r[0] for r in df.select("topic").distinct().collect()] if topic is None else [topic]
-        base = self._max_offsets(topics)
-        staged = df.join(F.broadcast(base), ["topic", "partition"], "left")
-        out = staged.select(
-            "key", "value", "topic", "partition",
-            (F.coalesce(F.col("_base"), F.lit(-1)) + 1 + F.monotonically_increasing_id()).alias("offset"),
+        if topic is None:
+            return self._publish_many(rows)
+        base = self._next_offset.get(topic)
+        if base is None:
+            base = self._first_free_offset(topic)
+        out = rows.select(
+            "key", "value", F.lit(topic).alias("topic"), _partition_of(self.partitions).alias("partition"),
+            (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
@@ -86,18 +88,32 @@ class FileTopics:
         observed = out.observe(
             obs, F.count(F.lit(1)).alias("messages"),
             F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes"),
+            F.max("offset").alias("last_offset"),
         )
         observed.write.mode("append").partitionBy("topic").parquet(self.root)
         m = obs.get
-        return PublishReport(int(m["messages"]), int(m["bytes"]), {})
-
-    def _max_offsets(self, topics: Sequence[str]) -> DataFrame:
-        """Highest offset per (topic, partition): at most topics x partitions rows."""
-        present = [t for t in topics if self._exists(self._path(t))]
-        if not present:
-            return self.spark.createDataFrame([], "topic string, partition int, _base long")
-        logs = self.scan(present)
-        return logs.groupBy("topic", "partition").agg(F.max("offset").alias("_base"))
+        last = m["last_offset"]
+        self._next_offset[topic] = base if last is None else int(last) + 1
+        return PublishReport(int(m["messages"]), int(m["bytes"]))
+
+    def _publish_many(self, rows: DataFrame) -> PublishReport:
+        """Publish rows that name their own topic, one topic at a time."""
+        total = PublishReport(0, 0)
+        for t in [r[0] for r in rows.select("topic").distinct().collect()]:
+            one = self.publish(rows.where(F.col("topic") == t).drop("topic"), t)
+            total = PublishReport(total.messages + one.messages, total.bytes + one.bytes)
+        return total
+
+    def _first_free_offset(self, topic: str) -> int:
+        """One above the highest offset in any partition of the topic (0 when new).
+
+        Offsets of a new publish start above every partition's last offset, so
+        each partition's offsets keep increasing (with gaps, as Kafka allows).
+        """
+        if not self._exists(self._path(topic)):
+            return 0
+        top = self.scan([topic]).agg(F.max("offset")).first()[0]
+        return 0 if top is None else int(top) + 1
 
     def scan(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Batch read of the given topics (all topics when None), envelope columns."""
@@ -141,7 +157,7 @@ class KafkaTopics:
             writer = writer.option("topic", topic)
         writer.options(**self.options).save()
         m = obs.get
-        return PublishReport(int(m["messages"]), int(m["bytes"]), {})
+        return PublishReport(int(m["messages"]), int(m["bytes"]))
 
     def _reader(self, reader, topics: Sequence[str] | None):
         r = (
