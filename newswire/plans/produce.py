@@ -5,7 +5,8 @@ Order of effects matters for recovery:
 1. parse every document once (corrupt ones go to a report, never fail);
 2. keep entries dated after their feed's cursor (undated ones pass);
 3. keep the last copy per id by (fetch time, fetch id, item position);
-4. materialize the survivors, so publish and cursors see the same rows;
+4. materialize the parse and the survivors, so every document is parsed
+   once and publish and cursors see the same rows;
 5. publish one keyed JSON message per survivor, failing on any error;
 6. only then append the new cursors (newest surviving date minus one day).
 
@@ -51,7 +52,11 @@ def parse_poll(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     Entries carry ``fetch_id``, ``feed_id``, ``fetched_at``, ``pos`` and the
     item fields, in document order.
     """
-    parsed = parse_documents(documents)
+    return parse_poll_parsed(parse_documents(documents))
+
+
+def parse_poll_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entries, corrupt report) from documents already run through ``parse_documents``."""
     corrupt = parsed.where(F.col("parse_status") != PARSE_OK).select(
         "fetch_id", "feed_id", "status", F.col("parse_status").alias("reason")
     )
@@ -96,11 +101,12 @@ def produce(documents: DataFrame, cursor_store: CursorStore, topics, topic: str,
             after_publish: Callable[[object], None] | None = None) -> ProduceResult:
     """Run the producer once over ``documents`` (one poll).
 
-    Corrupt documents are written to ``work/corrupt`` and never fail the run.
+    Every document is parsed once into ``work/parsed``; corrupt documents are
+    reported from that copy (``result.corrupt``) and never fail the run.
     """
     spark = documents.sparkSession
-    entries, corrupt = parse_poll(documents)
-    corrupt.write.mode("errorifexists").parquet(f"{work}/corrupt")
+    parse_documents(documents).write.mode("errorifexists").parquet(f"{work}/parsed")
+    entries, corrupt = parse_poll_parsed(spark.read.parquet(f"{work}/parsed"))
     result = produce_entries(entries, cursor_store, topics, topic, work, roles, after_publish)
-    result.corrupt = spark.read.parquet(f"{work}/corrupt")
+    result.corrupt = corrupt
     return result

@@ -55,19 +55,22 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 # declaration, comments and doctype may precede it, and only comments and
 # white space may follow its end tag.
 _RSS_ROOT = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>\s*)?(<!--(?s:.*?)-->\s*)*(<!DOCTYPE[^>]*>\s*)?<rss[\s>]"
-_RSS_END = r"</rss\s*>\s*(<!--(?s:.*?)-->\s*)*$"
+# The end test runs on the reversed body, so it is anchored and stops early
+# instead of scanning the whole document: trailing blanks and comments, then
+# the reversed end tag "</rss>".
+_RSS_END_REVERSED = r"^\s*(>--(?s:.*?)--!<\s*)*>\s*ssr/<"
 
 PARSE_OK, NO_BODY, MALFORMED = "ok", "no_body", "malformed"
 
 
 def _body_status(body: Column, parsed: Column) -> Column:
     return (
-        F.when(body.isNull() | (F.regexp_replace(body, r"^[\s\x{FEFF}]+|\s+$", "") == ""), F.lit(NO_BODY))
+        F.when(body.isNull() | body.rlike(r"^[\s\x{FEFF}]*$"), F.lit(NO_BODY))
         .when(
             parsed[_CORRUPT].isNotNull()
             | parsed["channel"].isNull()
             | ~body.rlike(_RSS_ROOT)
-            | ~body.rlike(_RSS_END),
+            | ~F.reverse(body).rlike(_RSS_END_REVERSED),
             F.lit(MALFORMED),
         )
         .otherwise(F.lit(PARSE_OK))
@@ -83,12 +86,12 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """
     parsed = F.from_xml(F.col(body), ITEM_SCHEMA, _XML_OPTIONS)
     staged = docs.withColumn("_parsed", parsed)
-    status = _body_status(F.col(body), F.col("_parsed"))
-    items = F.when(status == PARSE_OK, F.coalesce(F.col("_parsed.channel.item"), F.array()))
+    staged = staged.withColumn("parse_status", _body_status(F.col(body), F.col("_parsed")))
+    items = F.when(F.col("parse_status") == PARSE_OK, F.coalesce(F.col("_parsed.channel.item"), F.array()))
     return staged.select(
         *[c for c in docs.columns if c != body],
         items.alias("items"),
-        status.alias("parse_status"),
+        "parse_status",
     )
 
 

@@ -49,7 +49,7 @@ class InsertIfAbsent:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_messages(batch, carry=self.order).persist()
+        decoded = decode_messages(batch, carry=self.order + ("value",)).persist()
         try:
             read_obs, rej_obs, ins_obs = Observation(), Observation(), Observation()
             counted = decoded.observe(
@@ -60,12 +60,11 @@ class InsertIfAbsent:
             counted.write.format("noop").mode("overwrite").save()
             rejected = int(read_obs.get["rejected"])
             if self.reject_path and rejected:
-                rejects = batch.join(
-                    decoded.where(F.col("reject_reason").isNotNull()).select(*self.order, "reject_reason"),
-                    list(self.order),
-                ).withColumn("batch_id", F.lit(batch_id))
+                rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
+                    *self.order, "value", "reject_reason", F.lit(batch_id).alias("batch_id")
+                )
                 rejects.observe(rej_obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.reject_path)
-            first = earliest_per_key(valid_records(decoded), self.key, self.order)
+            first = earliest_per_key(valid_records(decoded).drop("value"), self.key, self.order)
             new = new_rows_anti_join(first, self.target.keys(), self.key).select(*RECORD_FIELDS)
             new = new.observe(ins_obs, F.count(F.lit(1)).alias("n"))
             self.target.append(new)
