@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newswire.functions.columns import with_computed
 from newswire.functions.timestamps import parse_feed_timestamp, prior_day, utc_date
 
 
@@ -39,7 +40,8 @@ def incremental_filter(df: DataFrame, cursor: _dt.date | str | None, published:
     if cursor is None:
         return df
     d = _date_col(df, published, date_col)
-    return df.where(d.isNull() | (d > F.lit(cursor).cast("date")))
+    # A null comparison (undated entry) counts as passing; the date is parsed once.
+    return df.where(F.coalesce(d > F.lit(cursor).cast("date"), F.lit(True)))
 
 
 def incremental_filter_per_feed(df: DataFrame, cursors: DataFrame, feed: str = "feed_id",
@@ -53,8 +55,8 @@ def incremental_filter_per_feed(df: DataFrame, cursors: DataFrame, feed: str = "
     c = cursors.select(F.col(feed), F.col("last_processed").alias("_cursor"))
     joined = df.join(c, on=feed, how="left")
     d = _date_col(joined, published, date_col)
-    keep = F.col("_cursor").isNull() | d.isNull() | (d > F.col("_cursor"))
-    return joined.where(keep).select(*df.columns)
+    # Null when the feed has no cursor or the entry no date: both pass.
+    return joined.where(F.coalesce(d > F.col("_cursor"), F.lit(True))).select(*df.columns)
 
 
 def late_entries(df: DataFrame, cursors: DataFrame, feed: str = "feed_id",
@@ -63,7 +65,7 @@ def late_entries(df: DataFrame, cursors: DataFrame, feed: str = "feed_id",
     c = cursors.where(F.col("last_processed").isNotNull()).select(
         F.col(feed), F.col("last_processed").alias("cursor")
     )
-    dated = df.join(c, on=feed, how="inner").withColumn("pub_date", _date_col(df, published, None))
+    dated = with_computed(df.join(c, on=feed, how="inner"), "pub_date", _date_col(df, published, None))
     late = dated.where(F.col("pub_date") <= F.col("cursor"))
     return late.withColumn("days_late", F.datediff("cursor", "pub_date").cast("int"))
 
@@ -77,12 +79,13 @@ def high_water_mark(df: DataFrame, feed: str = "feed_id", published: str = "publ
     after it do not count, so one future date cannot push a cursor past real
     data.
     """
-    ts = parse_feed_timestamp(F.col(published))
-    dated = df.select(F.col(feed), ts.alias("_ts"), *([F.col(not_after)] if not_after else []))
-    dated = dated.where(F.col("_ts").isNotNull())
-    if not_after:
-        dated = dated.where(F.col("_ts") <= F.col(not_after))
-    return dated.groupBy(feed).agg(prior_day(F.max(utc_date("_ts"))).alias("last_processed"))
+    cols = [feed, published] + ([not_after] if not_after else [])
+    dated = with_computed(df.select(*cols), "_ts", parse_feed_timestamp(F.col(published)))
+    ts = F.col("_ts")
+    counted = F.when(ts <= F.col(not_after), ts) if not_after else ts
+    # max ignores nulls, so undated (and too new) entries drop out.
+    per_feed = dated.groupBy(feed).agg(prior_day(F.max(utc_date(counted))).alias("last_processed"))
+    return per_feed.where(F.col("last_processed").isNotNull())
 
 
 def compact_cursors(history: DataFrame, feed: str = "feed_id") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newswire.functions.columns import with_computed
 from newswire.functions.timestamps import parse_feed_timestamp
 
 # RSS item fields returned as entry columns: (element, column).
@@ -83,10 +84,12 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     ``parse_status`` is ``ok`` for a well-formed RSS document (a channel with
     no items included), ``no_body`` for a null or blank body and ``malformed``
     otherwise. The body column itself is dropped once parsed.
+
+    The parse and the status are each computed once per document
+    (``with_computed``), so filters on the status never repeat the parse.
     """
-    parsed = F.from_xml(F.col(body), ITEM_SCHEMA, _XML_OPTIONS)
-    staged = docs.withColumn("_parsed", parsed)
-    staged = staged.withColumn("parse_status", _body_status(F.col(body), F.col("_parsed")))
+    staged = with_computed(docs, "_parsed", F.from_xml(F.col(body), ITEM_SCHEMA, _XML_OPTIONS))
+    staged = with_computed(staged, "parse_status", _body_status(F.col(body), F.col("_parsed")))
     items = F.when(F.col("parse_status") == PARSE_OK, F.coalesce(F.col("_parsed.channel.item"), F.array()))
     return staged.select(
         *[c for c in docs.columns if c != body],
@@ -96,10 +99,11 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
 
 
 def explode_items(parsed: DataFrame, keep: tuple[str, ...] = ("fetch_id", "feed_id")) -> DataFrame:
-    """One row per item of each parsed document, with its 0-based ``pos``."""
-    exploded = parsed.where(F.col("parse_status") == PARSE_OK).select(
-        *keep, F.posexplode("items").alias("pos", "item")
-    )
+    """One row per item of each parsed document, with its 0-based ``pos``.
+
+    ``items`` is null for documents that did not parse, so they yield no row.
+    """
+    exploded = parsed.select(*keep, F.posexplode("items").alias("pos", "item"))
     return exploded.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
