@@ -144,3 +144,11 @@ def test_fetch_reports_errors_as_rows(spark):
     assert len(rows) == 4
     for r in rows.values():
         assert r.body is None and r.error and r.fetched_at is not None
+
+
+def test_fetch_audited_feeds_requests_only_ok_urls(spark):
+    folder = tables_dir("sf0.01")
+    ok = {r.feed_id for r in feeds.feed_url_audit(spark, folder).collect() if r.url_status == "ok"}
+    fetched = feeds.fetch_audited_feeds(spark, folder).collect()
+    assert {r.feed_id for r in fetched} == ok
+    assert all(r.url.startswith(("http://", "https://")) for r in fetched)
