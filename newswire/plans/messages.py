@@ -39,8 +39,14 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages of feed_latest the consumer would quarantine, with the reason."""
-    return messages.reject_bad_messages(_messages(spark, tables_dir, "feed_latest"))
+    """Quarantine feed_latest's unstorable messages to a reject folder; return it.
+
+    Each reject keeps its topic, partition, offset, the reason and the
+    payload bytes unchanged.
+    """
+    rejects = f"{work_dir(spark, 'rejects')}/rejected"
+    messages.reject_bad_messages(_messages(spark, tables_dir, "feed_latest")).write.parquet(rejects)
+    return spark.read.parquet(rejects)
 
 
 def earliest_message_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:

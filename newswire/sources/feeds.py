@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newswire.functions.columns import with_computed
-from newswire.functions.timestamps import parse_feed_timestamp
+from newswire.functions.timestamps import parse_feed_timestamp, utc_date
 
 # RSS item fields returned as entry columns: (element, column).
 ITEM_FIELDS = (
@@ -144,23 +144,36 @@ def head_timestamp(docs: DataFrame) -> DataFrame:
     A fetch with items reports its position-0 pubDate (null when it does not
     parse). A fetch without items (empty or corrupt) reports the value of the
     same feed's latest earlier fetch that had an item, or null.
+
+    The carry is split by UTC day so that a busy feed is never scanned in one
+    task: a running window within (feed, day) finds the latest head of the
+    same day, and a window over one summary row per (feed, day) supplies the
+    head carried in from earlier days.
     """
-    parsed = parse_documents(docs).select(
-        "fetch_id",
-        "feed_id",
-        "fetched_at",
+    order = F.struct("fetched_at", "fetch_id")
+    fetches = parse_documents(docs).select(
+        "fetch_id", "feed_id", "fetched_at",
+        utc_date(F.col("fetched_at")).alias("_day"),
         (F.size("items") > 0).alias("has_item"),
-        parse_feed_timestamp(F.col("items")[0]["pubDate"]).alias("own_head"),
+        parse_feed_timestamp(F.get(F.col("items"), 0)["pubDate"]).alias("own_head"),
     )
-    w = (
-        Window.partitionBy("feed_id")
-        .orderBy("fetched_at", "fetch_id")
+    head = F.when(F.col("has_item"), F.struct(F.col("own_head").alias("ts")))
+    same_day = (
+        Window.partitionBy("feed_id", "_day").orderBy("fetched_at", "fetch_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = F.last(
-        F.when(F.col("has_item"), F.struct(F.col("own_head").alias("ts"))), ignorenulls=True
-    ).over(w)
-    return parsed.select("fetch_id", "feed_id", carried["ts"].alias("head_ts"))
+    with_day = fetches.withColumn("_in_day", F.last(head, ignorenulls=True).over(same_day))
+    per_day = fetches.groupBy("feed_id", "_day").agg(
+        F.max_by(head, F.when(F.col("has_item"), order)).alias("_day_last")
+    )
+    earlier_days = (
+        Window.partitionBy("feed_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = per_day.select(
+        "feed_id", "_day", F.last("_day_last", ignorenulls=True).over(earlier_days).alias("_before")
+    )
+    joined = with_day.join(carried, ["feed_id", "_day"], "left")
+    return joined.select("fetch_id", "feed_id", F.coalesce("_in_day", "_before")["ts"].alias("head_ts"))
 
 
 # ---------------------------------------------------------------- fetching
