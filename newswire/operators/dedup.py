@@ -71,3 +71,21 @@ def fingerprint_prefilter(batch: DataFrame, target: DataFrame, key: str = "id")
     stored = target.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias(fp)).distinct()
     probe = batch.withColumn(fp, F.xxhash64(key))
     return probe.join(stored, fp, "left_anti").drop(fp)
+
+
+def new_rows_for_small_batch(batch: DataFrame, target: DataFrame, key: str, batch_rows: int,
+                             broadcast_limit: int = 500_000) -> DataFrame:
+    """``new_rows_anti_join`` tuned for a small batch against a large target.
+
+    When the batch has at most ``broadcast_limit`` rows (counted by the
+    caller), its keys are broadcast into a semi-join over the target's key
+    scan: the target is read once, column-pruned, and never shuffled. The keys
+    found (no more than the batch holds) are then removed from the batch.
+    Above the limit this is the plain anti-join, which the planner runs as a
+    shuffled join.
+    """
+    if batch_rows > broadcast_limit:
+        return new_rows_anti_join(batch, target, key)
+    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    present = target.select(key).join(F.broadcast(batch_keys), key, "left_semi")
+    return batch.join(F.broadcast(present), key, "left_anti")

@@ -141,3 +141,12 @@ def test_json_decode_permissive_rules(spark):
         assert out[i].reject_reason == "malformed" and out[i].id is None
     for i in (7, 8, 10):
         assert out[i].reject_reason == "no_id"
+
+
+def test_small_batch_anti_join_matches_plain_anti_join(spark):
+    batch = spark.createDataFrame([("a", 1), (None, 2), ("z", 3), ("z", 4), ("q", 5)], "id string, n int")
+    target = spark.createDataFrame([("a",), ("q",), (None,)], "id string")
+    plain = sorted(tuple(r) for r in dedup.new_rows_anti_join(batch, target).collect())
+    for limit in (0, 100):
+        got = sorted(tuple(r) for r in dedup.new_rows_for_small_batch(batch, target, "id", 5, limit).collect())
+        assert got == plain == sorted([(None, 2), ("z", 3), ("z", 4)])
