@@ -146,7 +146,8 @@ def test_json_decode_permissive_rules(spark):
 def test_small_batch_anti_join_matches_plain_anti_join(spark):
     batch = spark.createDataFrame([("a", 1), (None, 2), ("z", 3), ("z", 4), ("q", 5)], "id string, n int")
     target = spark.createDataFrame([("a",), ("q",), (None,)], "id string")
-    plain = sorted(tuple(r) for r in dedup.new_rows_anti_join(batch, target).collect())
+    plain = sorted((tuple(r) for r in dedup.new_rows_anti_join(batch, target).collect()), key=repr)
     for limit in (0, 100):
-        got = sorted(tuple(r) for r in dedup.new_rows_for_small_batch(batch, target, "id", 5, limit).collect())
-        assert got == plain == sorted([(None, 2), ("z", 3), ("z", 4)])
+        got = dedup.new_rows_for_small_batch(batch, target, "id", 5, limit).collect()
+        assert sorted((tuple(r) for r in got), key=repr) == plain
+    assert plain == sorted([(None, 2), ("z", 3), ("z", 4)], key=repr)
