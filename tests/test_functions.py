@@ -151,3 +151,19 @@ def test_small_batch_anti_join_matches_plain_anti_join(spark):
         got = dedup.new_rows_for_small_batch(batch, target, "id", 5, limit).collect()
         assert sorted((tuple(r) for r in got), key=repr) == plain
     assert plain == sorted([(None, 2), ("z", 3), ("z", 4)], key=repr)
+
+
+def test_any_script_laws_on_all_titles(spark):
+    import os
+
+    from newswire.plans import entries
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    anyscript = {r.title: r.ascii_title for r in entries.transliterate_any_script(spark, folder).collect()}
+    latin = {r.title: r.ascii_title for r in entries.transliterate_latin(spark, folder).collect()}
+    assert all(v.isascii() for v in anyscript.values())
+    assert all(anyscript[t] == t for t in anyscript if t.isascii())
+    assert all(anyscript[t] == v for t, v in latin.items())
+    again = spark.createDataFrame([(v,) for v in anyscript.values()], "x string")
+    twice = again.select(F.col("x"), transliterate.ascii_any(spark, "x").alias("y")).collect()
+    assert all(r.x == r.y for r in twice)
