@@ -87,6 +87,16 @@ def approx_new_rows_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame
                                        read_table(spark, tables_dir, "stored_articles"), "id")
 
 
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined messages per topic and reason, for the consumer's daily log."""
+    return reports.reject_summary(messages.decode_messages(_messages(spark, tables_dir)))
+
+
+def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: payloads sent more than once and the extra copies."""
+    return reports.repeated_payloads(_messages(spark, tables_dir))
+
+
 def target_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target table read in full (file splits read in parallel)."""
     return seeded_target(spark, tables_dir, "target-scan").scan()
@@ -188,3 +198,14 @@ SELECT id, count(DISTINCT (title, link, published, description)) AS versions, co
        min("timestamp") AS first_seen
 FROM e GROUP BY id
 """
+
+REJECTS_PER_TOPIC_AND_REASON_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT topic, CASE WHEN NOT is_obj THEN 'malformed' ELSE 'no_id' END AS reason, count(*) AS messages
+FROM x WHERE NOT is_obj OR id IS NULL GROUP BY ALL
+"""
+
+REPEATED_PAYLOADS_SQL = """
+WITH p AS (SELECT topic, value, count(*) AS n FROM topic_messages WHERE value IS NOT NULL GROUP BY topic, value)
+SELECT topic, count(*) AS payloads, sum(n - 1) AS repeats FROM p WHERE n > 1 GROUP BY topic
+"""

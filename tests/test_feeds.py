@@ -152,3 +152,22 @@ def test_fetch_audited_feeds_requests_only_ok_urls(spark):
     fetched = feeds.fetch_audited_feeds(spark, folder).collect()
     assert {r.feed_id for r in fetched} == ok
     assert all(r.url.startswith(("http://", "https://")) for r in fetched)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cursor_lag_matches_model(spark, scale):
+    cursors = model.current_cursors(
+        [r.asDict() for r in read_table(spark, tables_dir(scale), "feed_cursors").collect()])
+    newest = {}
+    for d in _docs(spark, scale):
+        status, items = model.parse_document(d["body"])
+        for it in items or []:
+            ts = model.rfc822_utc(it["published"])
+            if ts is not None and ts <= d["fetched_at"]:
+                newest[d["feed_id"]] = max(newest.get(d["feed_id"], ts), ts)
+    want = []
+    for r in read_table(spark, tables_dir(scale), "feed_sources").select("feed_id").collect():
+        cur, new = cursors.get(r.feed_id), newest.get(r.feed_id)
+        day = new.date() if new else None
+        want.append((r.feed_id, cur, day, (day - cur).days if cur and day else None))
+    assert rows_of(feeds.cursor_lag(spark, tables_dir(scale))) == sorted(want, key=repr)
