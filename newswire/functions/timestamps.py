@@ -21,6 +21,9 @@ RFC822_PATTERN = (
 )
 
 _CANON_FORMAT = "d MMM yyyy HH:mm:ss Z"
+# The characters the pattern's \s matches: space, tab, newline, vertical tab,
+# form feed, carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
 _SECONDS_PER_DAY = 86400
 
 
@@ -38,14 +41,16 @@ def parse_feed_timestamp(c: Column | str) -> Column:
 
     Impossible calendar dates (31 Feb), ISO text, words and empty text give
     null. The weekday is ignored, so a wrong weekday does not reject a date.
+
+    The text is trimmed with a plain (non-regex) trim, tested once against the
+    pattern and rewritten once to ``d MMM yyyy HH:mm:ss +hhmm``; zone names
+    become a ``+0000`` placeholder that a short second pass drops when a
+    numeric offset follows it.
     """
-    t = trim_space(c)
-    g = [F.regexp_extract(t, RFC822_PATTERN, i) for i in range(1, 9)]
-    zone = F.when(g[6] == "", F.lit("+0000")).otherwise(F.concat(g[6], g[7]))
-    canon = F.concat_ws(
-        " ", g[0], F.initcap(g[1]), g[2], F.concat_ws(":", g[3], g[4], g[5]), zone
-    )
-    return F.when(t.rlike(RFC822_PATTERN), F.try_to_timestamp(canon, F.lit(_CANON_FORMAT)))
+    t = F.trim(_col(c), F.lit(_WHITE_SPACE))
+    canon = F.regexp_replace(t, RFC822_PATTERN, "$1 $2 $3 $4:$5:$6 +0000$7$8")
+    canon = F.regexp_replace(canon, r"\+0000(?=[+-])", "")
+    return F.when(t.rlike(RFC822_PATTERN), F.try_to_timestamp(F.initcap(canon), F.lit(_CANON_FORMAT)))
 
 
 def utc_date(ts: Column | str) -> Column:
