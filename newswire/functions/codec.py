@@ -4,6 +4,9 @@ Decoding is permissive in the sense that a bad payload never fails a job: it
 yields null fields, and ``payload_is_object`` tells a malformed payload from a
 well-formed object that merely lacks a field. A payload counts as an object
 only when it is valid UTF-8 and holds exactly one JSON object and nothing else.
+The one gap: text that closes a bracket right after the object and then goes
+on (``{..}] [..``) reads as one object, because the parser stops at the end
+of the first array.
 """
 
 from __future__ import annotations
@@ -16,13 +19,10 @@ from pyspark.sql import types as T
 
 from newswire.spec import RECORD_FIELDS
 
-_CORRUPT = "_corrupt_payload"
-
 # Strict JSON: no single quotes and no NaN/Infinity; unknown keys are dropped;
 # names match case-sensitively; non-string values arrive as compact JSON text.
-DECODE_OPTIONS = {
+ARRAY_DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -55,27 +55,35 @@ def payload_to_string(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
+# JSON's insignificant white space.
+_JSON_SPACE = " \t\n\r"
+
+
 def _parsed(value: Column, fields: Sequence[str]) -> Column:
-    schema = string_schema(fields).add(_CORRUPT, T.StringType())
-    return F.from_json(value.cast("string"), schema, DECODE_OPTIONS)
+    """The payload parsed as the only element of a JSON array.
+
+    Wrapping the text in brackets lets one parse both read the record and
+    notice trailing values: ``{..}{..}`` or ``{..} x`` break the array, and
+    ``{..}, {..}`` gives two elements.
+    """
+    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    return F.from_json(wrapped, T.ArrayType(string_schema(fields)), ARRAY_DECODE_OPTIONS)
 
 
 def payload_is_object(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> Column:
     """True when the payload is valid UTF-8 holding exactly one JSON object.
 
-    ``from_json`` stops after the first value, so trailing bytes are caught by
-    parsing the text wrapped in brackets: one value gives an array of length 1,
-    anything after it breaks the array or lengthens it.
+    Besides the parse, the text must begin with ``{`` and end with ``}`` once
+    JSON white space is trimmed (plain string tests, no regex).
     """
     value = _col(value)
-    text = value.cast("string")
+    text = F.trim(value.cast("string"), F.lit(_JSON_SPACE))
     parsed = _parsed(value, fields)
     return (
         F.coalesce(F.is_valid_utf8(value), F.lit(False))
-        & text.rlike(r"^\s*\{")
-        & parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & (F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) == 1)
+        & F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
+        & F.coalesce(F.size(parsed) == 1, F.lit(False))
+        & F.get(parsed, 0).isNotNull()
     )
 
 
@@ -86,7 +94,6 @@ def json_decode(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> C
     projection using both evaluates it once (subexpression elimination).
     """
     value = _col(value)
-    parsed = _parsed(value, fields)
-    record = F.struct(*[parsed[f].alias(f) for f in fields])
+    record = F.get(_parsed(value, fields), 0)
     null_record = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
     return F.when(payload_is_object(value, fields), record).otherwise(null_record)
