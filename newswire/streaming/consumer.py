@@ -54,19 +54,21 @@ class InsertIfAbsent:
         spark = batch.sparkSession
         decoded = decode_messages(batch, carry=self.order + ("value",)).persist()
         try:
-            read_obs, rej_obs, ins_obs = Observation(), Observation(), Observation()
+            read_obs, ins_obs = Observation(), Observation()
             counted = decoded.observe(
                 read_obs,
                 F.count(F.lit(1)).alias("n"),
                 F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejected"),
             )
-            counted.write.format("noop").mode("overwrite").save()
-            rejected = int(read_obs.get["rejected"])
-            if self.reject_path and rejected:
-                rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
+            if self.reject_path:
+                # The batch's counts are observed by the same pass that writes its rejects.
+                rejects = counted.where(F.col("reject_reason").isNotNull()).select(
                     *self.order, "value", "reject_reason", F.lit(batch_id).alias("batch_id")
                 )
-                rejects.observe(rej_obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.reject_path)
+                rejects.write.mode("append").parquet(self.reject_path)
+            else:
+                counted.write.format("noop").mode("overwrite").save()
+            rejected = int(read_obs.get["rejected"])
             valid_rows = int(read_obs.get["n"]) - rejected
             first = earliest_per_key(valid_records(decoded).drop("value"), self.key, self.order)
             new = new_rows_for_small_batch(
