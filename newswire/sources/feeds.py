@@ -66,7 +66,7 @@ PARSE_OK, NO_BODY, MALFORMED = "ok", "no_body", "malformed"
 
 def _body_status(body: Column, parsed: Column) -> Column:
     return (
-        F.when(body.isNull() | body.rlike(r"^[\s\x{FEFF}]*$"), F.lit(NO_BODY))
+        F.when(body.isNull() | body.rlike(r"^\s*$"), F.lit(NO_BODY))
         .when(
             parsed[_CORRUPT].isNotNull()
             | parsed["channel"].isNull()

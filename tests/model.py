@@ -43,7 +43,7 @@ def rfc822_utc(text):
 
 def parse_document(body):
     """('ok', items) | ('no_body', None) | ('malformed', None); items as dicts in order."""
-    if body is None or body.strip(" \t\n\r﻿") == "":
+    if body is None or body.strip(" \t\n\r\f\v") == "":
         return "no_body", None
     text = body.lstrip("﻿")
     try:

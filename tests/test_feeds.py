@@ -171,3 +171,10 @@ def test_cursor_lag_matches_model(spark, scale):
         day = new.date() if new else None
         want.append((r.feed_id, cur, day, (day - cur).days if cur and day else None))
     assert rows_of(feeds.cursor_lag(spark, tables_dir(scale))) == sorted(want, key=repr)
+
+
+def test_bom_only_body_is_malformed_not_empty(spark):
+    docs = spark.createDataFrame([(1, 1, 200, "﻿"), (2, 1, 200, " \n\t")],
+                                 "fetch_id long, feed_id long, status int, body string")
+    got = {r.fetch_id: r.reason for r in src.corrupt_documents(docs).collect()}
+    assert got == {1: "malformed", 2: "no_body"}
