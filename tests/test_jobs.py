@@ -40,8 +40,8 @@ def test_daily_ingest_adds_new_non_null_ids(spark, scale):
     assert rows_of(jobs.daily_ingest(spark, tables_dir(scale))) == sorted(want, key=repr)
 
 
-def test_replay_polls_in_order_matches_day_by_day_model(spark):
-    scale = "sf0.01"
+@pytest.mark.parametrize("scale", SCALES)
+def test_replay_polls_in_order_matches_day_by_day_model(spark, scale):
     docs = _rows(spark, scale, "feed_documents")
     history = _rows(spark, scale, "feed_cursors")
     stored = {r["id"]: tuple(r[c] for c in RECORD_FIELDS) for r in _rows(spark, scale, "stored_articles")}
