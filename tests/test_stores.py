@@ -78,3 +78,24 @@ def test_file_topic_offsets_grow_across_publishes(spark):
     assert len({(r.partition, r.offset) for r in log}) == 100
     first_max = max(r.offset for r in log if r.timestamp == min(x.timestamp for x in log))
     assert first_max < min(r.offset for r in log if r.timestamp == max(x.timestamp for x in log))
+
+
+def test_first_stored_message_wins_in_one_batch_or_two(spark):
+    from newswire.streaming.consumer import InsertIfAbsent
+
+    # Invented messages for the test: one id sent twice with different titles.
+    def msg(offset, title):
+        body = ('{"id":"q","title":"%s","link":null,"published":null,"description":null}' % title).encode()
+        return (b"q", body, "t", 0, offset, dt.datetime(2026, 10, 1), 0)
+
+    ddl = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    one = ParquetTarget(spark, f"{work_dir(spark, 'one-batch')}/target").ensure()
+    InsertIfAbsent(one)(spark.createDataFrame([msg(0, "v0"), msg(1, "v1")], ddl), 0)
+    two = ParquetTarget(spark, f"{work_dir(spark, 'two-batches')}/target").ensure()
+    step = InsertIfAbsent(two)
+    step(spark.createDataFrame([msg(0, "v0")], ddl), 0)
+    step(spark.createDataFrame([msg(1, "v1")], ddl), 1)
+    step(spark.createDataFrame([msg(0, "v0"), msg(1, "v1")], ddl), 2)
+    for target in (one, two):
+        assert [(r.id, r.title) for r in target.scan().collect()] == [("q", "v0")]
+    assert [row[3] for row in step.history] == [1, 0, 0]
