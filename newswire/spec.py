@@ -1,12 +1,13 @@
-"""Column roles of a feed entry and the record schema derived from them.
+"""Column roles of a feed entry and the record schema.
 
-One object drives the published record, the decoder's schema and the target
-table's columns, so the three can never disagree.
+``RECORD_FIELDS`` is the single list behind the default published record, the
+decoder's schema and the target table's columns, so by default the three
+agree; jobs that publish other fields pass the same list to each of them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -44,27 +45,5 @@ class ColumnRoles:
     key: str = "id"
     separator: str = "_"
 
-    def output_columns(self, leaves: dict[str, list[str]] | None = None) -> list[str]:
-        """Ordered output names: keep, then normalize-only, then leaves."""
-        out: list[str] = []
-        for c in list(self.keep) + list(self.normalize):
-            if c not in out:
-                out.append(c)
-        for parent in self.expand:
-            for leaf in (leaves or {}).get(parent, []):
-                if leaf in out:
-                    out.remove(leaf)
-                out.append(leaf)
-        return out
-
 
 DEFAULT_ROLES = ColumnRoles()
-
-
-@dataclass(frozen=True)
-class TopicSettings:
-    """Where messages go: a Kafka cluster or a Parquet folder with the envelope."""
-
-    name: str
-    partitions: int = 8
-    extra: dict = field(default_factory=dict)

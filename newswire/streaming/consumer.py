@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,8 +127,3 @@ def load_batch(messages: DataFrame, target, reject_path: str | None = None) -> I
     step = InsertIfAbsent(target, reject_path=reject_path)
     step(messages, 0)
     return step
-
-
-def progress_frame(spark: SparkSession, step: InsertIfAbsent) -> DataFrame:
-    """The per-batch counts a consumer run recorded."""
-    return spark.createDataFrame(step.history, PROGRESS_SCHEMA)
