@@ -174,6 +174,7 @@ def test_cursor_lag_matches_model(spark, scale):
 
 
 def test_bom_only_body_is_malformed_not_empty(spark):
+    # Made-up broken bodies for the test: a lone byte-order mark and blanks.
     docs = spark.createDataFrame([(1, 1, 200, "﻿"), (2, 1, 200, " \n\t")],
                                  "fetch_id long, feed_id long, status int, body string")
     got = {r.fetch_id: r.reason for r in src.corrupt_documents(docs).collect()}
