@@ -28,7 +28,8 @@ from newswire.streaming import consumer
 ENTRY_TOPIC = "feed_entries"
 
 
-def _target(spark: SparkSession, tables_dir: str, work: str) -> ParquetTarget:
+def target_copy(spark: SparkSession, tables_dir: str, work: str) -> ParquetTarget:
+    """A Parquet target under ``work`` that starts as a copy of the stored articles."""
     target = ParquetTarget(spark, f"{work}/target")
     target.append(read_table(spark, tables_dir, "stored_articles"))
     return target
@@ -55,7 +56,7 @@ def consume_topics(spark: SparkSession, tables_dir: str, name: str, topics: list
     """Stream the given topics of the log into a target seeded with stored articles."""
     work = work_dir(spark, name)
     store = _topics_with_log(spark, tables_dir, work, topics)
-    target = _target(spark, tables_dir, work)
+    target = target_copy(spark, tables_dir, work)
     step = consumer.consume(
         store.stream(topics, max_files_per_trigger), target, f"{work}/checkpoint",
         reject_path=f"{work}/rejects", progress_path=f"{work}/progress",
@@ -85,7 +86,7 @@ def consume_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch counts of the consumer: rows read, rejected, inserted."""
     work = work_dir(spark, "consume-progress")
     store = _topics_with_log(spark, tables_dir, work, ["feed_business"])
-    target = _target(spark, tables_dir, work)
+    target = target_copy(spark, tables_dir, work)
     consumer.consume(store.stream(["feed_business"], 1), target, f"{work}/checkpoint",
                      reject_path=f"{work}/rejects", progress_path=f"{work}/progress")
     return spark.read.schema(consumer.PROGRESS_SCHEMA).parquet(f"{work}/progress")
@@ -95,7 +96,7 @@ def parquet_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer into a Parquet folder, run again with the same and a new checkpoint."""
     work = work_dir(spark, "parquet-target")
     store = _topics_with_log(spark, tables_dir, work, ["feed_business"])
-    target = _target(spark, tables_dir, work)
+    target = target_copy(spark, tables_dir, work)
     for checkpoint in (f"{work}/checkpoint", f"{work}/checkpoint", f"{work}/checkpoint-new"):
         consumer.consume(store.stream(["feed_business"]), target, checkpoint, reject_path=f"{work}/rejects")
     return target.scan()
@@ -106,7 +107,7 @@ def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "daily-ingest")
     cursors = CursorStore.create(spark, f"{work}/cursors", read_table(spark, tables_dir, "feed_cursors"))
     topics = FileTopics(spark, f"{work}/topics")
-    target = _target(spark, tables_dir, work)
+    target = target_copy(spark, tables_dir, work)
     run_produce(read_table(spark, tables_dir, "feed_documents"), cursors, topics, ENTRY_TOPIC, f"{work}/run")
     consumer.consume(topics.stream([ENTRY_TOPIC]), target, f"{work}/checkpoint", reject_path=f"{work}/rejects")
     return target.scan()
@@ -130,7 +131,7 @@ def replay_polls_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = [r[0] for r in by_day.select("_day").distinct().orderBy("_day").collect()]
     cursors = CursorStore.create(spark, f"{work}/cursors", read_table(spark, tables_dir, "feed_cursors"))
     topics = FileTopics(spark, f"{work}/topics")
-    target = _target(spark, tables_dir, work)
+    target = target_copy(spark, tables_dir, work)
     for i, day in enumerate(days):
         day_entries = by_day.where(F.col("_day") == F.lit(day)).drop("_day")
         produce_entries(day_entries, cursors, topics, ENTRY_TOPIC, f"{work}/run-{i:05d}")
