@@ -4,9 +4,6 @@ Decoding is permissive in the sense that a bad payload never fails a job: it
 yields null fields, and ``payload_is_object`` tells a malformed payload from a
 well-formed object that merely lacks a field. A payload counts as an object
 only when it is valid UTF-8 and holds exactly one JSON object and nothing else.
-The one gap: text that closes a bracket right after the object and then goes
-on (``{..}] [..``) reads as one object, because the parser stops at the end
-of the first array.
 """
 
 from __future__ import annotations
@@ -59,15 +56,23 @@ def payload_to_string(value: Column | str) -> Column:
 _JSON_SPACE = " \t\n\r"
 
 
+# Key of the marker object appended after the payload; it also names a schema
+# field, so the parse reports whether the marker was reached.
+_END_KEY = "newswire:end-of-payload"
+
+
 def _parsed(value: Column, fields: Sequence[str]) -> Column:
-    """The payload parsed as the only element of a JSON array.
+    """The payload parsed as the first element of ``[payload,{marker}]``.
 
-    Wrapping the text in brackets lets one parse both read the record and
-    notice trailing values: ``{..}{..}`` or ``{..} x`` break the array, and
-    ``{..}, {..}`` gives two elements.
+    One parse both reads the record and notices anything after it:
+    ``{..}{..}`` or ``{..} x`` break the array, ``{..}, {..}`` adds an
+    element, and text that closes the bracket early (``{..}] ..``) ends the
+    array before the marker object, which then is not its second element.
     """
-    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    return F.from_json(wrapped, T.ArrayType(string_schema(fields)), ARRAY_DECODE_OPTIONS)
+    marker = ',{"%s":"1"}]' % _END_KEY
+    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit(marker))
+    schema = string_schema(fields).add(_END_KEY, T.StringType())
+    return F.from_json(wrapped, T.ArrayType(schema), ARRAY_DECODE_OPTIONS)
 
 
 def payload_is_object(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> Column:
@@ -82,8 +87,9 @@ def payload_is_object(value: Column | str, fields: Sequence[str] = RECORD_FIELDS
     return (
         F.coalesce(F.is_valid_utf8(value), F.lit(False))
         & F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
-        & F.coalesce(F.size(parsed) == 1, F.lit(False))
+        & F.coalesce(F.size(parsed) == 2, F.lit(False))
         & F.get(parsed, 0).isNotNull()
+        & F.coalesce(F.get(parsed, 1)[_END_KEY] == "1", F.lit(False))
     )
 
 
@@ -94,6 +100,7 @@ def json_decode(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> C
     projection using both evaluates it once (subexpression elimination).
     """
     value = _col(value)
-    record = F.get(_parsed(value, fields), 0)
+    first = F.get(_parsed(value, fields), 0)
+    record = F.struct(*[first[f].alias(f) for f in fields])
     null_record = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
     return F.when(payload_is_object(value, fields), record).otherwise(null_record)

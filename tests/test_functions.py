@@ -132,12 +132,13 @@ def test_json_decode_permissive_rules(spark):
         b'{"id":7,"title":{"x": [1, 2]},"z":1}',
         b'{bad', b'', None, b'null', b'[{"id":"a"}]', b'{"id":"a"} trailing', b'{"ID":"a"}', b'{"id":null}',
         b'\xff\xfe{"id":"b"}', b'{"title":"no id"}', b'{"id":"a"}]', b'{"id":"a"}{"id":"b"}', b'{"a":1}, {"b":2}',
+        b'{"id":"a"}] [{"id":"b"}', b'{"id":"a"},{}]{}',
     ]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)],
                                "offset long, value binary").withColumn("topic", F.lit("t")).withColumn("partition", F.lit(0))
     out = {r.offset: r for r in messages.decode_messages(df).collect()}
     assert (out[0].id, out[0].title) == ("7", '{"x":[1,2]}') and out[0].reject_reason is None
-    for i in (1, 2, 3, 4, 5, 6, 9, 11, 12, 13):
+    for i in (1, 2, 3, 4, 5, 6, 9, 11, 12, 13, 14, 15):
         assert out[i].reject_reason == "malformed" and out[i].id is None
     for i in (7, 8, 10):
         assert out[i].reject_reason == "no_id"
