@@ -99,3 +99,35 @@ def test_first_stored_message_wins_in_one_batch_or_two(spark):
     for target in (one, two):
         assert [(r.id, r.title) for r in target.scan().collect()] == [("q", "v0")]
     assert [row[3] for row in step.history] == [1, 0, 0]
+
+
+def test_kafka_reader_options():
+    from newswire.sources.topics import KafkaTopics
+
+    class Recorder:
+        def __init__(self):
+            self.options_seen = {}
+            self.fmt = None
+
+        def format(self, fmt):
+            self.fmt = fmt
+            return self
+
+        def option(self, key, value):
+            self.options_seen[key] = value
+            return self
+
+        def options(self, **kwargs):
+            self.options_seen.update(kwargs)
+            return self
+
+    topics = KafkaTopics(None, "broker1:9092,broker2:9094")
+    one = topics._reader(Recorder(), ["feed_business", "feed_latest"])
+    assert one.fmt == "kafka"
+    assert one.options_seen == {
+        "kafka.bootstrap.servers": "broker1:9092,broker2:9094",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+        "subscribe": "feed_business,feed_latest",
+    }
+    assert topics._reader(Recorder(), None).options_seen["subscribePattern"] == ".*"
