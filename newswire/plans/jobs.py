@@ -43,12 +43,17 @@ def _topics_with_log(spark: SparkSession, tables_dir: str, work: str, topics: li
 
 
 def produce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily producer over all fetched documents; returns the published records."""
+    """Daily producer over all fetched documents; returns the published records.
+
+    The result is read back from the topic and decoded, so it is exactly
+    what was sent.
+    """
     work = work_dir(spark, "produce")
     store = CursorStore.create(spark, f"{work}/cursors", read_table(spark, tables_dir, "feed_cursors"))
     topics = FileTopics(spark, f"{work}/topics")
-    result = run_produce(read_table(spark, tables_dir, "feed_documents"), store, topics, ENTRY_TOPIC, f"{work}/run")
-    return result.published.select(*RECORD_FIELDS)
+    run_produce(read_table(spark, tables_dir, "feed_documents"), store, topics, ENTRY_TOPIC, f"{work}/run")
+    published = msg.decode_messages(topics.scan([ENTRY_TOPIC]))
+    return published.select(*RECORD_FIELDS)
 
 
 def consume_topics(spark: SparkSession, tables_dir: str, name: str, topics: list[str] | None,
@@ -132,9 +137,9 @@ def replay_polls_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     cursors = CursorStore.create(spark, f"{work}/cursors", read_table(spark, tables_dir, "feed_cursors"))
     topics = FileTopics(spark, f"{work}/topics")
     target = target_copy(spark, tables_dir, work)
-    for i, day in enumerate(days):
+    for day in days:
         day_entries = by_day.where(F.col("_day") == F.lit(day)).drop("_day")
-        produce_entries(day_entries, cursors, topics, ENTRY_TOPIC, f"{work}/run-{i:05d}")
+        produce_entries(day_entries, cursors, topics, ENTRY_TOPIC)
     consumer.consume(topics.stream([ENTRY_TOPIC]), target, f"{work}/checkpoint", reject_path=f"{work}/rejects")
     return target.scan()
 

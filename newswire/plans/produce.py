@@ -5,8 +5,8 @@ Order of effects matters for recovery:
 1. parse every document once (corrupt ones go to a report, never fail);
 2. keep entries dated after their feed's cursor (undated ones pass);
 3. keep the last copy per id by (fetch time, fetch id, item position);
-4. materialize the parse and the survivors, so every document is parsed
-   once and publish and cursors see the same rows;
+4. materialize the parse (every document is parsed once) and persist the
+   survivors, so publish and cursors see the same rows;
 5. publish one keyed JSON message per survivor, failing on any error;
 6. only then append the new cursors (newest surviving date minus one day).
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,29 +70,29 @@ def select_new_entries(entries: DataFrame, cursors: DataFrame, key: str = "id")
     return dedup_last_wins(passing, key=key, order=DELIVERY_ORDER)
 
 
-def produce_entries(entries: DataFrame, cursor_store: CursorStore, topics, topic: str, work: str,
+def produce_entries(entries: DataFrame, cursor_store: CursorStore, topics, topic: str,
                     roles: ColumnRoles = DEFAULT_ROLES,
                     after_publish: Callable[[object], None] | None = None) -> ProduceResult:
     """Publish the new entries of one poll, then advance the cursors.
 
-    ``work`` is a fresh folder for this run's materialized survivors.
+    The survivors are persisted for their two uses (messages and cursors);
+    they are a deterministic function of immutable inputs, so partitions
+    lost with an executor are recomputed to the same rows.
     ``after_publish`` is called with the publish report before cursors are
     written (for audit logs); if it raises, no cursor is written and the run
     can be repeated.
     """
-    spark = entries.sparkSession
-    survivors = select_new_entries(entries, cursor_store.current(), roles.key)
-    survivors.write.mode("errorifexists").parquet(f"{work}/survivors")
-    kept = spark.read.parquet(f"{work}/survivors")
-
-    record = transform_entries(kept, roles)
-    messages = record.select(utf8_key(roles.key).alias("key"), json_encode(record.columns).alias("value"))
-    report = topics.publish(messages, topic)
-    if after_publish is not None:
-        after_publish(report)
-
-    new_cursors = high_water_mark(kept, feed="feed_id", published="published")
-    written = cursor_store.append(new_cursors)
+    kept = select_new_entries(entries, cursor_store.current(), roles.key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        record = transform_entries(kept, roles)
+        messages = record.select(utf8_key(roles.key).alias("key"), json_encode(record.columns).alias("value"))
+        report = topics.publish(messages, topic)
+        if after_publish is not None:
+            after_publish(report)
+        new_cursors = high_water_mark(kept, feed="feed_id", published="published")
+        written = cursor_store.append(new_cursors)
+    finally:
+        kept.unpersist()
     return ProduceResult(published=record, cursors_written=new_cursors, corrupt=None,
                          messages=report.messages, cursor_rows=written)
 
@@ -107,6 +108,6 @@ def produce(documents: DataFrame, cursor_store: CursorStore, topics, topic: str,
     spark = documents.sparkSession
     parse_documents(documents).write.mode("errorifexists").parquet(f"{work}/parsed")
     entries, corrupt = parse_poll_parsed(spark.read.parquet(f"{work}/parsed"))
-    result = produce_entries(entries, cursor_store, topics, topic, work, roles, after_publish)
+    result = produce_entries(entries, cursor_store, topics, topic, roles, after_publish)
     result.corrupt = corrupt
     return result

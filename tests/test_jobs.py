@@ -66,7 +66,7 @@ def test_produce_writes_cursors_only_after_publish(spark):
             raise OSError("broker unavailable")
 
     with pytest.raises(OSError):
-        produce_entries(entries_df, store, Broken(spark, f"{work}/topics"), "t", f"{work}/run")
+        produce_entries(entries_df, store, Broken(spark, f"{work}/topics"), "t")
     assert rows_of(store.history()) == before
 
 
