@@ -102,7 +102,11 @@ def run_to_completion(stream: DataFrame, handler, checkpoint: str, name: str | N
 
 def consume(stream: DataFrame, target, checkpoint: str, reject_path: str | None = None,
             progress_path: str | None = None) -> InsertIfAbsent:
-    """Load a message stream into an insert-only target; returns the step with its history."""
+    """Load a message stream into an insert-only target; returns the step with its history.
+
+    The target is created first when it does not exist yet.
+    """
+    target.ensure()
     step = InsertIfAbsent(target, reject_path=reject_path, progress_path=progress_path)
     run_to_completion(stream, step, checkpoint)
     return step
@@ -124,6 +128,7 @@ def drain_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 def load_batch(messages: DataFrame, target, reject_path: str | None = None) -> InsertIfAbsent:
     """The consumer's rules applied to one batch DataFrame (a backfill)."""
+    target.ensure()
     step = InsertIfAbsent(target, reject_path=reject_path)
     step(messages, 0)
     return step

@@ -131,3 +131,17 @@ def test_kafka_reader_options():
         "subscribe": "feed_business,feed_latest",
     }
     assert topics._reader(Recorder(), None).options_seen["subscribePattern"] == ".*"
+
+
+def test_consume_into_a_target_that_does_not_exist_yet(spark):
+    from newswire.streaming.consumer import consume
+
+    folder = tables_dir("sf0.001")
+    work = work_dir(spark, "fresh-target")
+    topics = FileTopics(spark, f"{work}/topics")
+    topics.load_log(read_table(spark, folder, "topic_messages").where(F.col("topic") == "feed_latest"))
+    target = ParquetTarget(spark, f"{work}/target")
+    step = consume(topics.stream(["feed_latest"]), target, f"{work}/checkpoint", reject_path=f"{work}/rejects")
+    stored = target.scan()
+    assert stored.count() == sum(row[3] for row in step.history) > 0
+    assert stored.select("id").distinct().count() == stored.count()
