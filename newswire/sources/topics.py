@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from newswire.spec import ENVELOPE_SCHEMA
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
-_FILE_SCHEMA = ENVELOPE_SCHEMA  # the topic column also names the sub-folder
 
 
 @dataclass
@@ -117,14 +116,14 @@ class FileTopics:
 
     def scan(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Batch read of the given topics (all topics when None), envelope columns."""
-        reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", self.root)
+        reader = self.spark.read.schema(ENVELOPE_SCHEMA).option("basePath", self.root)
         if topics is None:
             return reader.parquet(self.root).select(*ENVELOPE_COLUMNS)
         return reader.parquet(*[self._path(t) for t in topics]).select(*ENVELOPE_COLUMNS)
 
     def stream(self, topics: Sequence[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
         """Streaming read from the earliest message; new files arrive as batches."""
-        reader = self.spark.readStream.schema(_FILE_SCHEMA).format("parquet")
+        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if topics is not None and len(topics) == 1:
