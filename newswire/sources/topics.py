@@ -62,9 +62,17 @@ class FileTopics:
         return bool(fs.exists(p))
 
     def load_log(self, messages: DataFrame) -> None:
-        """Store an existing message log (envelope columns) as-is, offsets kept."""
+        """Store an existing message log (envelope columns) as-is, offsets kept.
+
+        Files are split by (topic, partition) and ordered by offset, as a
+        broker keeps them, so a stream limited to a few files per trigger
+        reads the log in several micro-batches.
+        """
         self._next_offset.clear()
-        messages.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("topic").parquet(self.root)
+        log = messages.select(*ENVELOPE_COLUMNS).repartition("topic", "partition").sortWithinPartitions(
+            "topic", "partition", "offset"
+        )
+        log.write.mode("append").partitionBy("topic").parquet(self.root)
 
     def publish(self, rows: DataFrame, topic: str | None = None) -> PublishReport:
         """Append ``key``/``value`` rows (and ``topic`` unless given) as messages.
