@@ -64,12 +64,12 @@ class FileTopics:
     def load_log(self, messages: DataFrame) -> None:
         """Store an existing message log (envelope columns) as-is, offsets kept.
 
-        Files are split by (topic, partition) and ordered by offset, as a
-        broker keeps them, so a stream limited to a few files per trigger
-        reads the log in several micro-batches.
+        Files are hash-split by (topic, partition) into ``partitions`` tasks
+        and ordered by offset, as a broker keeps them, so a stream limited to
+        a few files per trigger reads the log in several micro-batches.
         """
         self._next_offset.clear()
-        log = messages.select(*ENVELOPE_COLUMNS).repartition("topic", "partition").sortWithinPartitions(
+        log = messages.select(*ENVELOPE_COLUMNS).repartition(self.partitions, "topic", "partition").sortWithinPartitions(
             "topic", "partition", "offset"
         )
         log.write.mode("append").partitionBy("topic").parquet(self.root)
