@@ -67,3 +67,22 @@ def test_last_copy_ignores_partitioning(spark, keys, parts):
     for seq, k, v in rows:
         want[k] = (seq, k, v)
     assert one == many == sorted(want.values(), key=repr)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(min_size=0, max_size=30), min_size=1, max_size=25))
+def test_any_script_transliteration_is_ascii_and_idempotent(spark, texts):
+    from newswire.functions.transliterate import ascii_any
+
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    once = df.select("x", ascii_any(spark, "x").alias("y"))
+    rows = once.select("x", "y", ascii_any(spark, "y").alias("z")).collect()
+    for r in rows:
+        assert r.y.isascii() and r.z == r.y
+        if r.x.isascii():
+            assert r.y == r.x
+
+
+def test_rejects_are_written_then_read_back(spark):
+    plan = plan_text(messages.reject_bad_messages(spark, tables_dir("sf0.01")))
+    assert "rejected" in plan and "topic_messages" not in plan
