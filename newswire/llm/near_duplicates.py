@@ -5,19 +5,20 @@
 2. Signatures are cut into bands; representatives that agree on a band share a
    bucket. Buckets with the same members count once.
 3. Inside a bucket, signatures are compared batch by batch. A pair is dropped as
-   soon as the chance that it is similar enough falls below ``miss``. What is left
-   is verified on the full shingle sets.
-4. Links that join two parts of a bucket are kept, and connected components follow
-   from them. Pairs already joined need no test and give no row, so a group of
-   copies costs rows in proportion to its members.
-
-A bucket over ``block_weight`` is dealt out as pairs of blocks, so no task holds more
-than two blocks and no pair is left out.
+   soon as the chance that it is similar enough falls below ``miss``. The pairs left
+   over form groups; only these see the full shingle sets, once per text.
+4. Pairs of a group are verified on the full sets. Connected components follow from
+   the links found.
+
+Both steps skip pairs that are already joined and give rows only for links that join
+two parts, so a group of copies costs rows in proportion to its members. Large buckets
+and groups are dealt out as pairs of blocks: no task holds more than two blocks, and no
+pair is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, comb, log
 
 import numpy as np
@@ -104,20 +105,15 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
-def link_bucket(members: pd.DataFrame, percent: int, miss: float, batch: int = 24) -> pd.DataFrame:
-    """Links that join the parts of one bucket, or of two of its blocks.
+def _joined(members: pd.DataFrame, percent: int, miss: float, verify: bool, batch: int = 24) -> pd.DataFrame:
+    """Links that join the parts of one group, or of two of its blocks.
 
-    Takes ``id``, ``signature`` and ``shingles``. Each member is compared with the
-    earlier ones that it is not yet joined to, the most alike first.
+    Takes ``id`` and ``signature``, to verify also ``shingles``. Each member is compared
+    with the earlier ones that it is not yet joined to, the most alike first.
     """
     ids = members["id"].to_numpy()
     signatures = np.stack([np.frombuffer(s, np.uint32) for s in members["signature"]])
-    sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
-    sizes = np.array([len(s) for s in sets])
-    local = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    ends = np.cumsum(sizes)
-    sets = np.split(local, ends[:-1])
-    marks = np.zeros(local.max() + 1, dtype=bool)
+    alike = _overlap_test(members["shingles"], percent) if verify else lambda i, others: np.ones(len(others), bool)
     steps = [*range(batch, signatures.shape[1], batch), signatures.shape[1]]
     floors = [fewest_matches(percent, n, miss) for n in steps]
     part = np.arange(len(ids))
@@ -129,53 +125,69 @@ def link_bucket(members: pd.DataFrame, percent: int, miss: float, batch: int = 2
             equal += (signatures[rest, begin:stop] == signatures[i, begin:stop]).sum(1)
             rest, equal, begin = rest[equal >= floor], equal[equal >= floor], stop
         rest = rest[np.argsort(-equal, kind="stable")]
-        marks[sets[i]] = True
         while len(rest):
             tried, rest = rest[:64], rest[64:]
-            shared = np.array([np.count_nonzero(marks[sets[j]]) for j in tried])
-            alike = 100 * shared >= percent * (sizes[tried] + sizes[i] - shared)
-            for j in tried[alike]:
+            for j in tried[alike(i, tried)]:
                 if part[j] != part[i]:
                     links.append((ids[i], ids[j]))
                     part[part == part[j]] = part[i]
             rest = rest[part[rest] != part[i]]
-        marks[sets[i]] = False
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _dealt_buckets(signed: DataFrame, bands: int, block_weight: int) -> DataFrame:
-    """``(bucket, i, j, id)``: the members of each bucket, in pairs of blocks."""
+def _overlap_test(shingles: pd.Series, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which of some members share ``percent`` of the union of full sets with member ``i``."""
+    sizes = shingles.str.len().to_numpy() // 8
+    numbers = np.unique(np.frombuffer(b"".join(shingles), np.uint64), return_inverse=True)[1]
+    sets = np.split(numbers, np.cumsum(sizes)[:-1])
+    marks = np.zeros(numbers.max() + 1, dtype=bool)
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        marks[sets[i]] = True
+        shared = np.array([np.count_nonzero(marks[sets[j]]) for j in others])
+        marks[sets[i]] = False
+        return 100 * shared >= percent * (sizes[others] + sizes[i] - shared)
+
+    return alike
+
+
+def _in_blocks(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``(key, i, j, id)``: the members of each group once for every pair of ``blocks`` they are in."""
+    own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
+    return (
+        members.select(key, "id")
+        .join(groups.select(key, F.ceil("blocks").cast("int").alias("blocks")), key)
+        .select(key, "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select(key, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
+    )
+
+
+def _buckets(signed: DataFrame, bands: int, block_rows: int) -> DataFrame:
+    """``(bucket, i, j, id)``: who shares a band with whom, equal buckets once."""
     width = 4 * BAND_ROWS
     band = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda k: F.xxhash64(k, F.substring(F.col("signature"), k * width + 1, F.lit(width))),
     )
-    members = signed.select("id", (F.col("n_shingles") + 500).alias("weight"), F.explode(band).alias("bucket"))
+    members = signed.select("id", F.explode(band).alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.sum("weight").alias("weight"),
-        F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.hash("id")).alias("y"),
-    ).where("n > 1")
-    buckets = buckets.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.max("weight").alias("weight"))
-    blocks = F.ceil(F.col("weight") / block_weight).cast("int")
-    own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
-    return (
-        members.select("bucket", "id")
-        .join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
-        .select("bucket", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.sum(F.hash("id")).alias("y")
     )
+    buckets = buckets.where("n > 1").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"))
+    return _in_blocks(members, buckets.withColumn("blocks", F.col("n") / block_rows), "bucket")
 
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, shingle: int = 5,
-    miss: float = 1e-6, block_weight: int = 4_000_000,
+    miss: float = 1e-6, block_rows: int = 4000, block_shingles: int = 2_000_000,
 ) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` per row of ``docs``; ``id_col`` is a long.
 
     Two texts are linked when their shingle sets overlap by ``percent`` or more of
     their union. ``component_id`` is the smallest id that links lead to, and ``kept``
     marks the row that bears it. ``miss`` is the chance to lose one pair that lies
-    right at the threshold, in banding and again in pruning.
+    right at the threshold, in banding and again in pruning. ``block_rows`` and
+    ``block_shingles`` bound what one task compares at a time.
 
     A text without words has no shingles and is linked with nothing. A row without
     id is linked with nothing, has no component and is kept. Rows that repeat an id
@@ -191,18 +203,26 @@ def near_duplicates(
         "signatures",
     )
     classes = signed.where("id is not null and n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
-    first = signed.join(classes, (F.col("id") == F.col("first_id")) & (signed.set_key == classes.set_key), "left_semi")
-    dealt = stored(_dealt_buckets(first, bands, block_weight), "buckets")
-    involved = dealt.select("id").distinct()
-    sets = source.join(involved, "id", "left_semi").mapInArrow(
+    first = stored(
+        signed.join(classes, (F.col("id") == F.col("first_id")) & (signed.set_key == classes.set_key), "left_semi"),
+        "first-copies",
+    )
+    similar = (
+        _buckets(first, bands, block_rows)
+        .join(first.select("id", "signature"), "id")
+        .groupBy("bucket", "i", "j")
+        .applyInPandas(lambda members: _joined(members, percent, miss, verify=False), "a long, b long")
+    )
+    grouped = stored(connected_components(similar, "a", "b").join(first, "id"), "similar")
+    weight = F.sum("n_shingles") / block_shingles + F.count("*") / block_rows
+    dealt = _in_blocks(grouped, grouped.groupBy("component").agg(weight.alias("blocks")), "component")
+    sets = source.join(grouped.select("id").distinct(), "id", "left_semi").mapInArrow(
         lambda batches: _full_sets(batches, shingle), "id long, shingles binary"
     )
     links = (
-        dealt.join(first.select("id", "signature").join(sets, "id"), "id")
-        .groupBy("bucket", "i", "j")
-        .applyInPandas(
-            lambda members: link_bucket(members, percent, miss), "a long, b long"
-        )
+        dealt.join(grouped.select("id", "signature").join(sets, "id"), "id")
+        .groupBy("component", "i", "j")
+        .applyInPandas(lambda members: _joined(members, percent, miss, verify=True), "a long, b long")
     )
     copies = signed.join(classes, "set_key").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
     found = connected_components(links.union(copies), "a", "b").withColumnRenamed("component", "component_id")

@@ -42,8 +42,8 @@ def mutated(rng, words, changes):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("percent", "block_weight"), [(80, 4_000_000), (85, 20_000)])
-def test_groups_equal_those_of_all_pairs(spark, percent, block_weight):
+@pytest.mark.parametrize(("percent", "block_rows"), [(80, 4000), (85, 10)])
+def test_groups_equal_those_of_all_pairs(spark, percent, block_rows):
     rng = random.Random(percent)
     vocabulary = [f"w{i}" for i in range(500)]
     texts = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(60)]
@@ -53,7 +53,7 @@ def test_groups_equal_those_of_all_pairs(spark, percent, block_weight):
     texts += [texts[0], texts[0].upper(), texts[0].replace(" ", "\n\t"), None, "", " \n", "one two", "ONE  two", "one", "é a b c d"]
     rows = list(zip(rng.sample(range(10_000), len(texts)), texts))
     docs = spark.createDataFrame([(t, i, "z") for i, t in rows], "text string, doc_id long, component_id string")
-    got = {r.id: r for r in nd.near_duplicates(docs, percent=percent, block_weight=block_weight).collect()}
+    got = {r.id: r for r in nd.near_duplicates(docs, percent=percent, block_rows=block_rows).collect()}
     want = brute_force(rows, percent)
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == want
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
