@@ -216,7 +216,8 @@ def near_duplicates(
     grouped = stored(connected_components(similar, "a", "b").join(first, "id"), "similar")
     weight = F.sum("n_shingles") / block_shingles + F.count("*") / block_rows
     dealt = _in_blocks(grouped, grouped.groupBy("component").agg(weight.alias("blocks")), "component")
-    sets = source.join(grouped.select("id").distinct(), "id", "left_semi").mapInArrow(
+    # The ids grow with the corpus, so they are never broadcast, however few a small run has.
+    sets = source.join(grouped.select("id").distinct().hint("merge"), "id", "left_semi").mapInArrow(
         lambda batches: _full_sets(batches, shingle), "id long, shingles binary"
     )
     links = (
