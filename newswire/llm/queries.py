@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newswire.llm.line_dedup import drop_shared_lines
+from newswire.llm.mixing import mix_sources
 from newswire.llm.near_duplicates import near_duplicates
 from newswire.session import read_table
 
@@ -11,3 +14,15 @@ from newswire.session import read_table
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by 85 % similarity of their five-word shingles; one of each group is kept."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many lines it had, how many went as shared, and a digest of the rest."""
+    found = drop_shared_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a 5 : 2 : 1 mix of the sources takes."""
+    mix = mix_sources(read_table(spark, tables_dir, "documents"))
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
