@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newswire.llm.line_dedup import drop_shared_lines
 from newswire.llm.mixing import mix_sources
 from newswire.llm.near_duplicates import near_duplicates
+from newswire.llm.repeated_passages import remove_repeated_passages
 from newswire.session import read_table
 
 
@@ -26,3 +27,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a 5 : 2 : 1 mix of the sources takes."""
     mix = mix_sources(read_table(spark, tables_dir, "documents"))
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words it had, how many went as repeats of 35 words or more, and a digest of the rest."""
+    found = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
