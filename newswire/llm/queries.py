@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newswire.llm.line_dedup import drop_shared_lines
+from newswire.llm.merge_dropout import decode_tokens, encode_with_dropout
 from newswire.llm.mixing import mix_sources
 from newswire.llm.near_duplicates import near_duplicates
+from newswire.llm.quality import quality_rules
 from newswire.llm.repeated_passages import remove_repeated_passages
-from newswire.session import read_table
+from newswire.llm.token_files import read_token_files, write_token_files
+from newswire.session import read_table, work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +38,27 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Per document, how many words it had, how many went as repeats of 35 words or more, and a digest of the rest."""
     found = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the files written for the whole corpus, and their check sum."""
+    folder = work_dir(spark, "token-files")
+    tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer, end_id=1)
+    return read_token_files(spark, folder).withColumnRenamed("id", "doc_id")
+
+
+def dropout_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's ids under merge dropout, and a digest of the text they decode to."""
+    model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    decoded = decode_tokens(encode_with_dropout(read_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select(F.col("id").alias("doc_id"), "tokens", F.sha2("text", 256).alias("text_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts behind the quality rules and their verdict, per document."""
+    judged = quality_rules(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance",
+    )

@@ -12,9 +12,10 @@ find nothing more.
    more are repeats. Neighbouring ones run together to the longest exact repeat.
 3. The words they cover go.
 
-In both counts a hash travels with its row's key only. Each task sends a hash once and
-settles by itself what it has met more than once, so a passage found in a large share of
-all texts is not gathered in one place. A text is shuffled once for both lookups.
+A hash travels with its row's key only. Each task sends a hash once and settles by itself
+what it has met more than once, so a passage found in a large share of all texts is not
+gathered in one place. Around hits most windows repeat, so the second count reports those
+that do not. A text is shuffled once for both lookups.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newswire.llm.storage import stored
 from newswire.llm.words import Words, scan_words
 
 BLOCK = 6
@@ -40,7 +42,7 @@ def _owner(words: Words) -> np.ndarray:
     return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
 
 
-def _blocks(words: Words, _: list, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _blocks(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Indexed and probing blocks of every text."""
     owner = _owner(words)[: max(0, len(words.hashes) - BLOCK + 1)]
     place = np.arange(len(owner)) - words.bounds[owner]
@@ -51,10 +53,10 @@ def _blocks(words: Words, _: list, window: int) -> tuple[np.ndarray, np.ndarray]
 def _within(words: Words, hashes: np.ndarray, found: list) -> np.ndarray:
     """Which of the hashes, one for each word from the first on, are among those found for their text."""
     hit = np.zeros(len(hashes), dtype=bool)
-    for k, blobs in enumerate(found):
-        if blobs:
+    for k, own in enumerate(found):
+        if own:
             span = slice(words.bounds[k], words.bounds[k + 1])
-            hit[span] = np.isin(hashes[span], np.frombuffer(b"".join(blobs), np.uint64))
+            hit[span] = np.isin(hashes[span], np.frombuffer(own, np.uint64))
     return hit
 
 
@@ -66,18 +68,35 @@ def _covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     return np.cumsum(steps)[:total] > 0
 
 
-def _windows(words: Words, found: list, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that contain a hit."""
-    hashes = words.window_hashes(window)
+def _around_hits(words: Words, found: list, window: int) -> np.ndarray:
+    """The starts of windows that contain a hit."""
     hit = _within(words, words.window_hashes(BLOCK), found) & words.window_starts(BLOCK)
-    sums = np.concatenate(([0], np.cumsum(hit)))
-    spans = window + 1 - BLOCK
-    chosen = words.window_starts(window) & (sums[spans : spans + len(hashes)] > sums[: len(hashes)])
-    return hashes[chosen], _owner(words)[: len(hashes)][chosen]
+    sums, spans = np.concatenate(([0], np.cumsum(hit))), window + 1 - BLOCK
+    inside = words.window_starts(window)
+    return inside & (sums[spans : spans + len(inside)] > sums[: len(inside)])
+
+
+def _windows(words: Words, found: list, window: int) -> tuple[np.ndarray, np.ndarray]:
+    chosen = _around_hits(words, found, window)
+    return words.window_hashes(window)[chosen], _owner(words)[: len(chosen)][chosen]
+
+
+#: What a dealt row holds: hashes met once in a task, hashes met more often, and the latter with their rows.
+ONCE, AGAIN, SETTLED = range(3)
+DEALT = "part long, kind long, hashes binary, rows binary"
 
 
-def _deal(batches: Iterator[pa.RecordBatch], keys: Keys, parts: int) -> Iterator[pa.RecordBatch]:
-    """``(part, settled, hashes, rows)``: each hash of a batch once, and what it already repeats."""
+def _packed(kind: int, part: np.ndarray, parts: int, hashes: np.ndarray, rows: np.ndarray) -> list[tuple]:
+    order = np.lexsort((rows, part))
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    return [
+        (p, kind, hashes[order[a:b]].tobytes(), b"" if kind == AGAIN else rows[order[a:b]].tobytes())
+        for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a
+    ]
+
+
+def _deal(batches: Iterator[pa.RecordBatch], keys: Keys, parts: int, repeated: bool) -> Iterator[pa.RecordBatch]:
+    """The hashes of each batch, dealt to parts by hash; what is settled already, by row."""
     for batch in batches:
         rows = batch.column("row").to_numpy()
         found = batch.column("found").to_pylist() if "found" in batch.schema.names else [None] * len(rows)
@@ -89,63 +108,63 @@ def _deal(batches: Iterator[pa.RecordBatch], keys: Keys, parts: int) -> Iterator
         hashes, owners = np.concatenate(hashes), np.concatenate(owners)
         order = np.argsort(hashes, kind="stable")
         hashes, owners = hashes[order], owners[order]
-        same = hashes[1:] == hashes[:-1]
-        first, again = np.concatenate(([True], ~same))[: len(hashes)], np.zeros(len(hashes), bool)
-        again[1:] |= same
-        again[:-1] |= same
-        out = []
-        for settled, chosen in ((False, first), (True, again)):
-            own, row = hashes[chosen], owners[chosen]
-            part = ((row.view(np.uint64) if settled else own) % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((row, part))
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            out += [
-                (p, settled, own[order[a:b]].tobytes(), row[order[a:b]].tobytes())
-                for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a
-            ]
+        same = np.concatenate(([False], hashes[1:] == hashes[:-1], [False]))
+        before, after = same[: len(hashes)], same[1 : len(hashes) + 1]
+        part = (hashes % np.uint64(parts)).astype(np.int64)
+        once, first, again = ~before & ~after, ~before & after, before | after
+        out = _packed(ONCE, part[once], parts, hashes[once], owners[once])
+        out += _packed(AGAIN, part[first], parts, hashes[first], owners[first])
+        if repeated:
+            out += _packed(SETTLED, owners[again] % parts, parts, hashes[again], owners[again])
         if out:
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["part", "settled", "hashes", "rows"]), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["part", "kind", "hashes", "rows"]), preserve_index=False)
+
 
+def _unpacked(dealt: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(dealt["hashes"]), np.uint64), np.frombuffer(b"".join(dealt["rows"]), np.int64)
 
-def _occurring_twice(dealt: pd.DataFrame) -> pd.DataFrame:
-    """``(row, found)``: for each row of a part, its hashes that occur elsewhere too."""
-    def gathered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(b"".join(rows["hashes"]), np.uint64), np.frombuffer(b"".join(rows["rows"]), np.int64)
 
-    hashes, rows = gathered(dealt[~dealt["settled"]])
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    twice = np.zeros(len(hashes), dtype=bool)
+def _counted(dealt: pd.DataFrame, parts: int, repeated: bool) -> pd.DataFrame:
+    """The hashes of one part that occur more than once, or those that do not, dealt by row."""
+    hashes, rows = _unpacked(dealt[dealt["kind"] == ONCE])
+    every = np.concatenate((hashes, _unpacked(dealt[dealt["kind"] == AGAIN])[0]))
+    order = np.argsort(every, kind="stable")
+    same = every[order][1:] == every[order][:-1]
+    twice = np.zeros(len(every), dtype=bool)
     twice[order[1:][same]] = True
     twice[order[:-1][same]] = True
-    settled = gathered(dealt[dealt["settled"]])
-    hashes, rows = np.concatenate((hashes[twice], settled[0])), np.concatenate((rows[twice], settled[1]))
+    chosen = twice[: len(hashes)] == repeated
+    settled = _unpacked(dealt[dealt["kind"] == SETTLED])
+    hashes, rows = np.concatenate((hashes[chosen], settled[0])), np.concatenate((rows[chosen], settled[1]))
+    return pd.DataFrame(_packed(SETTLED, rows % parts, parts, hashes, rows), columns=["part", "kind", "hashes", "rows"])
+
+
+def _by_row(dealt: pd.DataFrame, name: str) -> pd.DataFrame:
+    hashes, rows = _unpacked(dealt)
     order = np.argsort(rows, kind="stable")
-    hashes, rows = hashes[order], rows[order]
-    own, starts = np.unique(rows, return_index=True)
-    return pd.DataFrame({"row": own, "found": [np.unique(x).tobytes() for x in np.split(hashes, starts[1:])] if len(own) else []})
+    own, starts = np.unique(rows[order], return_index=True)
+    return pd.DataFrame({"row": own, name: [np.unique(x).tobytes() for x in np.split(hashes[order], starts[1:])]})
 
 
-def _repeats(texts: DataFrame, keys: Keys) -> DataFrame:
-    """``(row, found)``: each row's hashes that occur twice or more in all texts."""
+def _found(texts: DataFrame, keys: Keys, name: str, repeated: bool) -> DataFrame:
+    """``(row, name)``: per row, its hashes that occur more than once in all texts, or those that do not."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.mapInArrow(lambda batches: _deal(batches, keys, parts), "part long, settled boolean, hashes binary, rows binary")
-        .groupBy("part")
-        .applyInPandas(_occurring_twice, "row long, found binary")
-        .groupBy("row")
-        .agg(F.collect_list("found").alias("found"))
+        texts.mapInArrow(lambda batches: _deal(batches, keys, parts, repeated), DEALT)
+        .groupBy("part").applyInPandas(lambda dealt: _counted(dealt, parts, repeated), DEALT)
+        .groupBy("part").applyInPandas(lambda dealt: _by_row(dealt, name), f"row long, {name} binary")
         .hint("merge")  # grows with the corpus, so it is never broadcast
     )
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, totals, removed, kept = batch.column("found").to_pylist(), [], [], []
+        found, single = batch.column("found").to_pylist(), batch.column("single").to_pylist()
+        totals, removed, kept = [], [], []
         for words in scan_words(batch.column("text")):
-            own = found[words.first : words.first + len(words.bounds) - 1]
-            starts = _within(words, words.window_hashes(window), own) & words.window_starts(window)
-            gone = _covered(starts, window, len(words.hashes))
+            own = slice(words.first, words.first + len(words.bounds) - 1)
+            hashes = words.window_hashes(window)
+            gone = _covered(_around_hits(words, found[own], window) & ~_within(words, hashes, single[own]), window, len(words.hashes))
             for k, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
                 text = (batch.column("text")[words.first + k].as_py() or b"").split()
                 totals.append(len(text))
@@ -176,11 +195,12 @@ def remove_repeated_passages(
         F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
         F.xxhash64(id_col, text_col).alias("row"),
     )
-    hits = _repeats(texts, lambda words, found: _blocks(words, found, window))
-    repeats = _repeats(texts.join(hits, "row"), lambda words, found: _windows(words, found, window))
+    hits = stored(_found(texts, lambda words, _: _blocks(words, window), "found", repeated=True), "repeated-blocks")
+    hits = hits.hint("merge")
+    singles = _found(texts.join(hits, "row"), lambda words, found: _windows(words, found, window), "single", repeated=False)
     kind = docs.schema[id_col].dataType.simpleString()
     return (
-        texts.join(repeats, "row", "left")
+        texts.join(hits, "row", "left").join(singles, "row", "left")
         .mapInArrow(lambda batches: _without_repeats(batches, window), f"id {kind}, n_words long, n_removed long, kept binary")
         .select("id", "n_words", "n_removed", F.col("kept").cast("string").alias("text"))
     )
