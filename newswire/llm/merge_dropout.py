@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
@@ -26,7 +27,7 @@ SPACE = "▁"
 #: Spaces stay with the word after them; no piece has one further in.
 WORD = re.compile(" +[^ ]*")
 #: Segmentations that a worker remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 
 class DropoutEncoder:
@@ -50,8 +51,8 @@ class DropoutEncoder:
         #: Neighbours within some piece. No merge joins others, so texts fall apart between them.
         self.joined = {p[k : k + 2] for p in self.ids for k in range(len(p) - 1)}
         self.limit, self.seed, self.variants = int(dropout * 2**32), seed, variants
-        self.words: list[dict[str, list[int]]] = [{} for _ in range(variants)]
-        self.units: list[dict[str, list[int]]] = [{} for _ in range(variants)]
+        self.words: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        self.units: list[dict[str, bytes]] = [{} for _ in range(variants)]
 
     def _segment(self, unit: str, variant: int) -> list[int]:
         """Process the agenda of one unit: best score first, then leftmost."""
@@ -88,24 +89,30 @@ class DropoutEncoder:
                 ids += [self.bytes[b] for b in symbol.encode("utf-8", "surrogatepass")]
         return ids
 
-    def _word(self, word: str, variant: int) -> list[int]:
+    def _word(self, word: str, variant: int) -> bytes:
         """A word's ids; only what has not been met is segmented."""
         cuts = [0, *(k + 1 for k in range(len(word) - 1) if word[k : k + 2] not in self.joined), len(word)]
+        if len(cuts) == 2:
+            return array("i", self._segment(word, variant)).tobytes()
         ids, units = [], self.units[variant]
         for a, b in zip(cuts[:-1], cuts[1:]):
             unit = word[a:b]
             if unit not in units:
                 if len(units) >= REMEMBERED // self.variants:
                     units.clear()
-                units[unit] = self._segment(unit, variant)
-            ids += units[unit]
-        return ids
+                units[unit] = array("i", self._segment(unit, variant)).tobytes()
+            ids.append(units[unit])
+        return b"".join(ids)
 
     def encode(self, text: str, first: int = 0) -> list[int]:
         """The ids of a text; ``first`` is the variant that its first word takes."""
+        return array("i", self.encode_packed(text, first)).tolist()
+
+    def encode_packed(self, text: str, first: int = 0) -> bytes:
+        """The same ids, 32 bits each."""
         if not text:
-            return []
-        ids: list[int] = []
+            return b""
+        ids: list[bytes] = []
         for k, word in enumerate(WORD.findall(f" {text}"), first):
             variant = k % self.variants
             known = self.words[variant]
@@ -114,11 +121,12 @@ class DropoutEncoder:
                     known.clear()
                 # A space mark in the text itself is spelt in bytes, or it would decode to a space.
                 plain, *marked = word.split(SPACE)
-                known[word] = self._word(plain.replace(" ", SPACE), variant) + [
-                    i for part in marked for i in [*(self.bytes[b] for b in SPACE.encode()), *(self._word(part, variant) if part else [])]
-                ]
-            ids += known[word]
-        return ids
+                mark = array("i", [self.bytes[b] for b in SPACE.encode()]).tobytes()
+                known[word] = self._word(plain.replace(" ", SPACE), variant) + b"".join(
+                    mark + (self._word(part, variant) if part else b"") for part in marked
+                )
+            ids.append(known[word])
+        return b"".join(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, to the last white space."""
@@ -135,7 +143,7 @@ def _encode(batches: Iterator[pa.RecordBatch], options: tuple) -> Iterator[pa.Re
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.slice(first, 256)
-            ids = [np.array(encoder.encode(t or "", crc32(str(i).encode())), np.int32) for i, t in zip(part.column("id").to_pylist(), part.column("text").to_pylist())]
+            ids = [np.frombuffer(encoder.encode_packed(t or "", crc32(str(i).encode())), np.int32) for i, t in zip(part.column("id").to_pylist(), part.column("text").to_pylist())]
             ends = np.cumsum([0, *map(len, ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([part.column("id"), tokens], ["id", "tokens"])

@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newswire.llm.html_text import extract_main_text
 from newswire.llm.line_dedup import drop_shared_lines
 from newswire.llm.merge_dropout import decode_tokens, encode_with_dropout
 from newswire.llm.mixing import mix_sources
 from newswire.llm.near_duplicates import near_duplicates
+from newswire.llm.neighbours import nearest_neighbours
 from newswire.llm.quality import quality_rules
 from newswire.llm.repeated_passages import remove_repeated_passages
 from newswire.llm.token_files import read_token_files, write_token_files
+from newswire.llm.toxicity import score_toxicity, train_toxicity
 from newswire.session import read_table, work_dir
 
 
@@ -62,3 +65,26 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "char_distance", "word_distance",
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extract_main_text(read_table(spark, tables_dir, "pages").repartition("page_id"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    table = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(table, table.where("vec_id % 20 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw the labels of the fifth held out."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = lambda i: F.crc32(F.col(i).cast("string")) % 5 == 0
+    model = train_toxicity(documents, read_table(spark, tables_dir, "labels").where(~held_out("doc_id")))
+    scores = score_toxicity(documents, model)
+    return scores.select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

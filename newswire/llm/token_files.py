@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from urllib.parse import unquote, urlparse
@@ -35,11 +36,6 @@ NO_ID = np.iinfo(np.int64).min
 REMEMBERED_WORDS = 1_000_000
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
-
-
 class WordEncoder:
     """Encodes UTF-8 texts word by word and remembers the ids of words it has met.
 
@@ -47,21 +43,27 @@ class WordEncoder:
     ids are then those of its words.
     """
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = _tokenizer(path)
-        self.known: dict[bytes, list[int]] = {}
+    def __init__(self, path: str, end_id: int) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        self.end = end_id.to_bytes(self.width, "little")
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes | None]) -> Iterator[list[int]]:
+    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """Each text's ids and the end id, ``width`` bytes each."""
         split = [(t or b"").split() for t in texts]
         new = {w for words in split for w in words} - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = {w for words in split for w in words}
-        coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, e.ids) for w, e in zip(new, coded))
-        known = self.known
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, array("HI"[self.width // 4], e.ids).tobytes()) for w, e in zip(new, coded))
         for words in split:
-            yield [i for w in words for i in known[w]]
+            yield b"".join(map(self.known.__getitem__, words)) + self.end
+
+
+#: One encoder for all tasks of a worker.
+_encoder = cache(WordEncoder)
 
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -75,25 +77,23 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
 
     store, path = _store(folder)
     store.create_dir(path, recursive=True)
-    shard, encoder = TaskContext.get().partitionId(), WordEncoder(tokenizer)
+    shard, encoder = TaskContext.get().partitionId(), _encoder(tokenizer, end_id)
     name = f"{shard:06d}-{uuid.uuid4().hex[:12]}"
-    width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     ids, ends = [np.empty(0, np.int64)], [0]
     with store.open_output_stream(f"{path}/{name}.tokens") as out:
         for batch in batches:
             ids.append(batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False))
             for first in range(0, len(batch), 64):
                 for tokens in encoder.encode(batch.column("text").slice(first, 64).to_pylist()):
-                    tokens.append(end_id)
-                    out.write(np.array(tokens, f"<u{width}").tobytes())
-                    ends.append(ends[-1] + len(tokens))
+                    out.write(tokens)
+                    ends.append(ends[-1] + len(tokens) // encoder.width)
     if len(ends) == 1:
         return
     for kind, values in (("offsets", np.array(ends, "<u8")), ("ids", np.concatenate(ids).astype("<i8"))):
         with store.open_output_stream(f"{path}/{name}.{kind}") as out:
             out.write(values.tobytes())
     yield pa.RecordBatch.from_pydict(
-        {"shard": pa.array([shard], pa.int32()), "name": [name], "n_docs": [len(ends) - 1], "n_tokens": [ends[-1]], "width": pa.array([width], pa.int32())}
+        {"shard": pa.array([shard], pa.int32()), "name": [name], "n_docs": [len(ends) - 1], "n_tokens": [ends[-1]], "width": pa.array([encoder.width], pa.int32())}
     )
 
 
