@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # abbreviation, 4-digit year, time with seconds, then a numeric offset
 # (groups 7 and 8) or one of the zero-offset names Z, GMT, UTC.
 RFC822_PATTERN = (
-    r"^(?:[A-Za-z]+,\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+"
+    r"^(?:(?i:mon|tue|tues|wed|wednes|thu|thurs|fri|sat|satur|sun)(?i:day)?,\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+"
     r"(\d{2}):(\d{2}):(\d{2})\s+(?:([+-]\d{2}):?(\d{2})|Z|GMT|UTC)$"
 )
 

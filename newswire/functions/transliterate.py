@@ -8,8 +8,8 @@ Two paths:
   applied with one ``translate`` plus a short chain of ``replace`` calls.
 - ``ascii_any``: every script. Chinese characters become toneless pinyin,
   other scripts a Latin spelling, and anything without one is dropped. The
-  per-character table (at most one entry per Basic Multilingual Plane code
-  point, so its size is bounded) is generated once on the driver from the ICU
+  per-character table (one entry per character of the Basic Multilingual Plane
+  and per letter beyond it, so its size is bounded) is generated once on the driver from the ICU
   library bundled with Spark, broadcast, and applied in an Arrow-batched
   pandas UDF with ``str.translate``.
 
@@ -18,6 +18,7 @@ Both are idempotent: their output is ASCII and ASCII maps to itself.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -40,7 +41,7 @@ LATIN_SPECIAL = {
 LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
 
 # Characters of text that ``ascii_latin`` fully handles.
-LATIN_TEXT_PATTERN = r"^[\x00-\x7F\x{00C0}-\x{024F}\x{1E00}-\x{1EFF}\x{2014}]*$"
+LATIN_TEXT_PATTERN = r"^[\x00-\x7F\x{00C0}-\x{00D6}\x{00D8}-\x{00F6}\x{00F8}-\x{024F}\x{1E00}-\x{1EFF}\x{2014}]*$"
 
 _ICU_TRANSFORM = "Any-Latin; Latin-ASCII"
 
@@ -82,13 +83,9 @@ def ascii_latin(c: Column | str) -> Column:
     return F.translate(out, src, dst)
 
 
-def _icu_spellings(spark: SparkSession, chars: list[str]) -> list[str] | None:
-    """Spell each character with ICU in the driver's JVM; None when unavailable."""
-    try:
-        jvm = spark._jvm
-        trans = jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_TRANSFORM)
-    except Exception:
-        return None
+def _icu_spellings(spark: SparkSession, chars: list[str]) -> list[str]:
+    """Spell each character with ICU in the driver's JVM; fails when ICU is missing."""
+    trans = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_TRANSFORM)
     out: list[str] = []
     step = 4096
     for i in range(0, len(chars), step):
@@ -100,15 +97,15 @@ def _icu_spellings(spark: SparkSession, chars: list[str]) -> list[str] | None:
     return out
 
 
-_TABLES: dict[int, object] = {}
+_TABLES: dict[str, object] = {}
 
 
 def any_script_table(spark: SparkSession) -> dict[int, str]:
-    """Code point -> ASCII spelling for every non-ASCII BMP character.
+    """Code point -> ASCII spelling for every non-ASCII BMP character and every letter beyond.
 
     Latin letters follow ``latin_table``; other characters take ICU's
     ``Any-Latin; Latin-ASCII`` spelling reduced to ASCII. Characters with no
-    spelling map to the empty string. At most 63,488 entries.
+    spelling map to the empty string.
     """
     latin = latin_table()
     chars = [
@@ -116,7 +113,8 @@ def any_script_table(spark: SparkSession) -> dict[int, str]:
         for cp in range(0x80, 0x10000)
         if not 0xD800 <= cp <= 0xDFFF and chr(cp) not in latin
     ]
-    spelled = _icu_spellings(spark, chars) or [""] * len(chars)
+    chars += [chr(cp) for cp in range(0x10000, sys.maxunicode + 1) if unicodedata.category(chr(cp)).startswith("L")]
+    spelled = _icu_spellings(spark, chars)
     table: dict[int, str] = {}
     for ch, sp in zip(chars, spelled):
         ascii_only = "".join(x for x in sp if x.isascii() and x not in "\r\n")
@@ -129,7 +127,7 @@ def any_script_table(spark: SparkSession) -> dict[int, str]:
 
 def _broadcast_table(spark: SparkSession):
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key not in _TABLES:
         _TABLES[key] = sc.broadcast(any_script_table(spark))
     return _TABLES[key]

@@ -60,32 +60,23 @@ def new_rows_anti_join(batch: DataFrame, target: DataFrame, key: str = "id") ->
 
 
 def fingerprint_prefilter(batch: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
-    """Cheap pre-filter before the exact anti-join, on 64-bit key fingerprints.
+    """Cheap pre-filter before the exact anti-join, on 96-bit key fingerprints.
 
-    Rows whose key's fingerprint matches no stored key's fingerprint are kept.
-    Every row with a new key survives unless its fingerprint collides with a
-    stored one (odds about stored keys / 2^64 per key); rows whose key is
-    stored are all removed. Only 8-byte values are shuffled or broadcast.
+    Rows whose key's fingerprint matches no stored key's are kept; rows whose key is stored
+    are all removed. A new key is lost only if two independent hashes of it, of 64 and 32 bits, equal
+    those of one stored key. Only the hashes are shuffled or broadcast.
     """
-    fp = "_key_fingerprint"
-    stored = target.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias(fp)).distinct()
-    probe = batch.withColumn(fp, F.xxhash64(key))
-    return probe.join(stored, fp, "left_anti").drop(fp)
-
-
-def new_rows_for_small_batch(batch: DataFrame, target: DataFrame, key: str, batch_rows: int,
-                             broadcast_limit: int = 500_000) -> DataFrame:
-    """``new_rows_anti_join`` tuned for a small batch against a large target.
-
-    When the batch has at most ``broadcast_limit`` rows (counted by the
-    caller), its keys are broadcast into a semi-join over the target's key
-    scan: the target is read once, column-pruned, and never shuffled. The keys
-    found (no more than the batch holds) are then removed from the batch.
-    Above the limit this is the plain anti-join, which the planner runs as a
-    shuffled join.
+    prints = {"_key_print_64": F.xxhash64(key), "_key_print_32": F.hash(key)}
+    stored = target.where(F.col(key).isNotNull()).select(*(v.alias(k) for k, v in prints.items())).distinct()
+    return batch.withColumns(prints).join(stored, list(prints), "left_anti").drop(*prints)
+
+
+def new_rows_by_lookup(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """``new_rows_anti_join`` for a batch that is usually far smaller than the target.
+
+    The batch's keys are looked up in the target first, and the keys found are then removed from the
+    batch. No side is forced into a broadcast: the planner decides from sizes in bytes.
+    When the batch is small, the target is read once, column-pruned, and never shuffled.
     """
-    if batch_rows > broadcast_limit:
-        return new_rows_anti_join(batch, target, key)
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    present = target.select(key).join(F.broadcast(batch_keys), key, "left_semi")
-    return batch.join(F.broadcast(present), key, "left_anti")
+    return batch.join(target.select(key).join(batch_keys, key, "left_semi"), key, "left_anti")

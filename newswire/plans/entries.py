@@ -151,7 +151,7 @@ def cursor_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cursor_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the poll's new cursors to a copy of the history; return the rows appended."""
     store = CursorStore.create(spark, work_dir(spark, "cursor-write"), read_table(spark, tables_dir, "feed_cursors"))
-    written_at = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    written_at = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     store.append(cur.high_water_mark(_entries(spark, tables_dir)), written_at=written_at)
     history = store.history()
     return history.where(F.col("written_at") == F.lit(written_at).cast("timestamp"))

@@ -33,16 +33,18 @@ ITEM_SCHEMA = T.StructType(
     [
         T.StructField(
             "channel",
-            T.StructType(
-                [
-                    T.StructField(
-                        "item",
-                        T.ArrayType(
-                            T.StructType([T.StructField(e, T.StringType(), True) for e, _ in ITEM_FIELDS])
-                        ),
-                        True,
-                    )
-                ]
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField(
+                            "item",
+                            T.ArrayType(
+                                T.StructType([T.StructField(e, T.StringType(), True) for e, _ in ITEM_FIELDS])
+                            ),
+                            True,
+                        )
+                    ]
+                )
             ),
             True,
         ),
@@ -52,14 +54,17 @@ ITEM_SCHEMA = T.StructType(
 
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
-# The root element must be <rss>: an optional byte-order mark, XML
-# declaration, comments and doctype may precede it, and only comments and
-# white space may follow its end tag.
-_RSS_ROOT = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>\s*)?(<!--(?s:.*?)-->\s*)*(<!DOCTYPE[^>]*>\s*)?<rss[\s>]"
+# The root element must be <rss>. A byte-order mark, the XML declaration,
+# processing instructions, comments and a doctype (with or without an internal
+# subset) may precede it. Only comments, processing instructions and white
+# space may follow its end tag.
+_RSS_ROOT = (
+    r"^\x{FEFF}?(?:\s++|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>\[]*(?:\[(?s:.*?)\]\s*)?>)*+<rss[\s>]"
+)
 # The end test runs on the reversed body, so it is anchored and stops early
-# instead of scanning the whole document: trailing blanks and comments, then
+# instead of scanning the whole document: what may follow the end tag, then
 # the reversed end tag "</rss>".
-_RSS_END_REVERSED = r"^\s*(>--(?s:.*?)--!<\s*)*>\s*ssr/<"
+_RSS_END_REVERSED = r"^\s*(?:(?:>--(?s:.*?)--!<|>\?(?s:.*?)\?<)\s*)*>\s*ssr/<"
 
 PARSE_OK, NO_BODY, MALFORMED = "ok", "no_body", "malformed"
 
@@ -90,7 +95,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """
     staged = with_computed(docs, "_parsed", F.from_xml(F.col(body), ITEM_SCHEMA, _XML_OPTIONS))
     staged = with_computed(staged, "parse_status", _body_status(F.col(body), F.col("_parsed")))
-    items = F.when(F.col("parse_status") == PARSE_OK, F.coalesce(F.col("_parsed.channel.item"), F.array()))
+    items = F.when(F.col("parse_status") == PARSE_OK, F.flatten(F.filter(F.col("_parsed.channel.item"), lambda items: items.isNotNull())))
     return staged.select(
         *[c for c in docs.columns if c != body],
         items.alias("items"),
@@ -190,7 +195,7 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
-def _fetcher(timeout: float, max_bytes: int):
+def _fetcher(timeout: float):
     """The per-partition download function.
 
     Everything it needs is defined inside it, so it is shipped to Python
@@ -199,6 +204,8 @@ def _fetcher(timeout: float, max_bytes: int):
     columns = [f.name for f in FETCH_SCHEMA.fields]
 
     def fetch_one(url):
+        import re
+        import time
         import urllib.error
         import urllib.request
 
@@ -206,14 +213,19 @@ def _fetcher(timeout: float, max_bytes: int):
             return None, None, "missing URL"
         target = url.strip()
         if not target.lower().startswith(("http://", "https://")):
-            return None, None, f"unsupported URL scheme: {target[:80]}"
+            return None, None, f"unsupported URL scheme: {target}"
+        deadline = time.monotonic() + timeout
         req = urllib.request.Request(target, headers={"User-Agent": "newswire-feed-fetch"})
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                raw = resp.read(max_bytes + 1)
-                if len(raw) > max_bytes:
-                    return resp.status, None, f"body larger than {max_bytes} bytes"
-                charset = resp.headers.get_content_charset() or "utf-8"
+                parts = []
+                while part := resp.read1(1 << 16):
+                    parts.append(part)
+                    if time.monotonic() > deadline:
+                        raise TimeoutError(f"not complete after {timeout} seconds")
+                raw = b"".join(parts)
+                declared = re.match(rb"""\s*<\?xml[^>]*encoding=["']([\w.-]+)""", raw)
+                charset = resp.headers.get_content_charset() or (declared[1].decode() if declared else "utf-8")
                 return resp.status, raw.decode(charset, errors="replace"), None
         except urllib.error.HTTPError as exc:
             return exc.code, None, f"HTTP {exc.code}: {exc.reason}"
@@ -226,19 +238,21 @@ def _fetcher(timeout: float, max_bytes: int):
         import pandas
 
         for pdf in batches:
-            rows = []
             for feed_id, url in zip(pdf["feed_id"], pdf["url"]):
                 at = datetime.datetime.now(datetime.timezone.utc)
                 status, body, error = fetch_one(url)
-                rows.append((feed_id, url, status, body, error, pandas.Timestamp(at)))
-            yield pandas.DataFrame(rows, columns=columns)
+                # One row at a time: a task holds one body, whatever the size of the batch.
+                row = (feed_id, url, status, body, error, pandas.Timestamp(at))
+                yield pandas.DataFrame([row], columns=columns)
 
     return fetch
 
 
-def feed_fetch(feeds: DataFrame, parallelism: int | None = None, timeout: float = 10.0,
-               max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
-    """Download each feed's URL; one row per feed with body or error.
+def feed_fetch(feeds: DataFrame, parallelism: int | None = None, timeout: float = 10.0) -> DataFrame:
+    """Download each feed's URL; one row per feed with the whole body or an error.
+
+    ``timeout`` bounds the seconds that one request takes from start to end. Text is decoded by the
+    response's charset, else by the XML declaration, else as UTF-8.
 
     Fetching has side effects and Spark may recompute a plan, so callers
     should materialize the result once (``sources.feeds.materialize``) and use
@@ -246,7 +260,7 @@ def feed_fetch(feeds: DataFrame, parallelism: int | None = None, timeout: float
     """
     n = parallelism or max(1, feeds.sparkSession.sparkContext.defaultParallelism)
     spread = feeds.select(F.col("feed_id").cast("long"), F.col("url").cast("string")).repartition(n, "feed_id")
-    return spread.mapInPandas(_fetcher(timeout, max_bytes), FETCH_SCHEMA)
+    return spread.mapInPandas(_fetcher(timeout), FETCH_SCHEMA)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -83,7 +83,7 @@ class JdbcTarget:
 
     def create_table_sql(self) -> str:
         cols = ", ".join(
-            f'"{f.name}" VARCHAR(2048) NOT NULL' if f.name == self.key else f'"{f.name}" CLOB'
+            f'"{f.name}" TEXT NOT NULL' if f.name == self.key else f'"{f.name}" TEXT'
             for f in self.schema.fields
         )
         return f'CREATE TABLE {self.table} ({cols}, PRIMARY KEY ("{self.key}"))'
@@ -97,8 +97,9 @@ class JdbcTarget:
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
             meta = conn.getMetaData()
-            found = meta.getTables(None, None, self.table.upper(), None)
-            exists = bool(found.next()) or bool(meta.getTables(None, None, self.table, None).next())
+            # Databases store unquoted names in upper, lower or mixed case.
+            names = (self.table, self.table.upper(), self.table.lower())
+            exists = any(bool(meta.getTables(None, None, name, None).next()) for name in names)
             if not exists:
                 stmt = conn.createStatement()
                 stmt.execute(self.create_table_sql())

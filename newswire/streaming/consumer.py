@@ -5,9 +5,7 @@ Each micro-batch (``foreachBatch``):
 1. decodes every payload once;
 2. writes malformed and id-less messages to a reject folder;
 3. keeps the earliest valid message per id, by (topic, partition, offset);
-4. drops ids already in the target, re-reading the target's keys every batch
-   (a batch under the size limit broadcasts its own keys into that scan, so
-   the growing target is never shuffled);
+4. drops ids already in the target, re-reading the target's keys every batch;
 5. appends the rest.
 
 Stored rows are never updated, so replaying messages (a new checkpoint, or a
@@ -24,7 +22,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newswire.operators.dedup import earliest_per_key, new_rows_for_small_batch
+from newswire.operators.dedup import earliest_per_key, new_rows_by_lookup
 from newswire.operators.messages import decode_messages, valid_records
 from newswire.spec import RECORD_FIELDS
 
@@ -47,7 +45,6 @@ class InsertIfAbsent:
     progress_path: str | None = None
     key: str = "id"
     order: tuple[str, ...] = ("topic", "partition", "offset")
-    broadcast_limit: int = 500_000
     history: list = field(default_factory=list)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,11 +66,8 @@ class InsertIfAbsent:
             else:
                 counted.write.format("noop").mode("overwrite").save()
             rejected = int(read_obs.get["rejected"])
-            valid_rows = int(read_obs.get["n"]) - rejected
             first = earliest_per_key(valid_records(decoded).drop("value"), self.key, self.order)
-            new = new_rows_for_small_batch(
-                first, self.target.keys(), self.key, valid_rows, self.broadcast_limit
-            ).select(*RECORD_FIELDS)
+            new = new_rows_by_lookup(first, self.target.keys(), self.key).select(*RECORD_FIELDS)
             new = new.observe(ins_obs, F.count(F.lit(1)).alias("n"))
             self.target.append(new)
             row = (int(batch_id), int(read_obs.get["n"]), rejected, int(ins_obs.get["n"]))

@@ -179,3 +179,38 @@ def test_bom_only_body_is_malformed_not_empty(spark):
                                  "fetch_id long, feed_id long, status int, body string")
     got = {r.fetch_id: r.reason for r in src.corrupt_documents(docs).collect()}
     assert got == {1: "malformed", 2: "no_body"}
+
+
+def test_every_well_formed_rss_document_is_read(spark):
+    item = lambda i: f"<item><guid>{i}</guid></item>"
+    rss = f"<rss version='2.0'><channel>{item(1)}</channel></rss>"
+    good = {
+        "stylesheet": '<?xml version="1.0"?>\n<?xml-stylesheet href="a.xsl"?>\n' + rss,
+        "comment after the doctype": "<!DOCTYPE rss><!-- note -->" + rss,
+        "internal subset": "<!DOCTYPE rss [<!ENTITY a 'b>'>]>" + rss,
+        "instruction at the end": rss + "\n<?done now?>\n",
+    }
+    bad = {"cut off": rss[:-4], "text after the end": rss + "more", "other root": "<html></html>" + rss}
+    rows = [(name, body) for name, body in (good | bad).items()]
+    rows.append(("two channels", f"<rss><channel>{item(1)}</channel><channel>{item(2)}</channel></rss>"))
+    parsed = src.parse_documents(spark.createDataFrame(rows, "name string, body string")).collect()
+    got = {r.name: None if r["items"] is None else [i.guid for i in r["items"]] for r in parsed}
+    assert got == dict.fromkeys(good, ["1"]) | dict.fromkeys(bad) | {"two channels": ["1", "2"]}
+
+
+def test_a_large_body_is_fetched_whole_in_its_declared_encoding(monkeypatch):
+    """The response is made up for this test."""
+    import email.message
+    import io
+    import urllib.request
+
+    import pandas as pd
+
+    body = '<?xml version="1.0" encoding="ISO-8859-1"?><rss>é' + "x" * (20 << 20) + "</rss>"
+
+    class Response(io.BytesIO):
+        status, headers = 200, email.message.Message()
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: Response(body.encode("latin-1")))
+    (row,) = src._fetcher(60.0)([pd.DataFrame({"feed_id": [1], "url": ["http://feed.test/"]})])
+    assert row.body[0] == body and row.error[0] is None

@@ -144,13 +144,12 @@ def test_json_decode_permissive_rules(spark):
         assert out[i].reject_reason == "no_id"
 
 
-def test_small_batch_anti_join_matches_plain_anti_join(spark):
+def test_lookup_of_new_rows_matches_plain_anti_join(spark):
     batch = spark.createDataFrame([("a", 1), (None, 2), ("z", 3), ("z", 4), ("q", 5)], "id string, n int")
     target = spark.createDataFrame([("a",), ("q",), (None,)], "id string")
     plain = sorted((tuple(r) for r in dedup.new_rows_anti_join(batch, target).collect()), key=repr)
-    for limit in (0, 100):
-        got = dedup.new_rows_for_small_batch(batch, target, "id", 5, limit).collect()
-        assert sorted((tuple(r) for r in got), key=repr) == plain
+    got = dedup.new_rows_by_lookup(batch, target, "id").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == plain
     assert plain == sorted([(None, 2), ("z", 3), ("z", 4)], key=repr)
 
 
@@ -168,3 +167,18 @@ def test_any_script_laws_on_all_titles(spark):
     again = spark.createDataFrame([(v,) for v in anyscript.values()], "x string")
     twice = again.select(F.col("x"), transliterate.ascii_any(spark, "x").alias("y")).collect()
     assert all(r.x == r.y for r in twice)
+
+
+def test_letters_beyond_the_basic_plane_are_spelt(spark):
+    from newswire.functions.transliterate import any_script_table
+
+    table = any_script_table(spark)
+    assert (table[ord("𡃂")], table[ord("𠮟")]) == ("xie", "chi")
+
+
+def test_an_unknown_weekday_is_no_date(spark):
+    from newswire.functions.timestamps import parse_feed_timestamp
+
+    days = ["Mon", "Tuesday", "THU", "Foo", "Monkey"]
+    rows = spark.createDataFrame([(f"{d}, 03 Jun 2024 10:00:00 +0000",) for d in days], "x string")
+    assert [r[0] is not None for r in rows.select(parse_feed_timestamp("x")).collect()] == [True, True, True, False, False]

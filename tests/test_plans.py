@@ -84,5 +84,5 @@ def test_any_script_transliteration_is_ascii_and_idempotent(spark, texts):
 
 
 def test_rejects_are_written_then_read_back(spark):
-    plan = plan_text(messages.reject_bad_messages(spark, tables_dir("sf0.01")))
-    assert "rejected" in plan and "topic_messages" not in plan
+    files = messages.reject_bad_messages(spark, tables_dir("sf0.01")).inputFiles()
+    assert files and not any("topic_messages" in f for f in files)
