@@ -8,12 +8,14 @@ generator: the same seed gives the same ids on every run and every machine.
 
 from __future__ import annotations
 
-import heapq
 import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
+from heapq import heapify, heappop, heappush
+from itertools import count
+from struct import Struct
 from zlib import crc32
 
 import numpy as np
@@ -27,7 +29,8 @@ SPACE = "▁"
 #: Spaces stay with the word after them; no piece has one further in.
 WORD = re.compile(" +[^ ]*")
 #: Segmentations that a worker remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 1_500_000
+DRAWS = Struct("<16I")
 
 
 class DropoutEncoder:
@@ -41,7 +44,7 @@ class DropoutEncoder:
         every = range(pieces.get_piece_size())
         usual = [i for i in every if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
         self.ids = {pieces.id_to_piece(i): i for i in usual}
-        self.scores = {pieces.id_to_piece(i): pieces.get_score(i) for i in usual}
+        self.ranks = {pieces.id_to_piece(i): -pieces.get_score(i) for i in usual}
         self.bytes = {int(pieces.id_to_piece(i)[1:-1], 16): i for i in every if pieces.is_byte(i)}
         self.values = [b""] * len(every)
         for piece, i in self.ids.items():
@@ -54,38 +57,37 @@ class DropoutEncoder:
         self.words: list[dict[str, bytes]] = [{} for _ in range(variants)]
         self.units: list[dict[str, bytes]] = [{} for _ in range(variants)]
 
+    def _draws(self, unit: str, variant: int) -> Iterator[int]:
+        """Endless 32-bit numbers that the seed, the variant and the unit determine."""
+        key = blake2b(f"{self.seed}:{variant}:{unit}".encode("utf-8", "surrogatepass")).digest()
+        for block in count():
+            yield from DRAWS.unpack(blake2b(b"%d" % block, key=key).digest() if block else key)
+
     def _segment(self, unit: str, variant: int) -> list[int]:
-        """Process the agenda of one unit: best score first, then leftmost."""
-        key = int.from_bytes(blake2b(f"{self.seed}:{variant}:{unit}".encode("utf-8", "surrogatepass"), digest_size=4).digest())
-        symbols: list[str | None] = list(unit)
-        before, after = list(range(-1, len(unit) - 1)), list(range(1, len(unit) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(unit):
-                merged = symbols[left] + symbols[right]
-                if merged in self.scores:
-                    heapq.heappush(agenda, (-self.scores[merged], left, right, merged))
-
-        for k in range(len(unit) - 1):
-            propose(k, k + 1)
+        """Process the agenda of one unit: best score first, then leftmost.
+
+        A symbol is named by where it begins; ``after`` tells where the next one does. An entry
+        joins the symbols at ``left`` and ``right`` and is void once either has changed.
+        """
+        ranks, limit, size, draws = self.ranks, self.limit, len(unit), self._draws(unit, variant)
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        agenda = [(rank, k, k + 1, k + 2) for k in range(size - 1) if (rank := ranks.get(unit[k : k + 2])) is not None]
+        heapify(agenda)
         while agenda:
-            _, left, right, merged = heapq.heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != merged:
-                continue
-            if self.limit and crc32(b"%d,%d,%d" % (left, right, len(merged)), key) < self.limit:
+            _, left, right, end = heappop(agenda)
+            if after[left] != right or after[right] != end or (limit and next(draws) < limit):
                 continue
-            symbols[left], symbols[right] = merged, None
-            after[left] = after[right]
-            if after[right] < len(unit):
-                before[after[right]] = left
-            propose(before[left], left)
-            propose(left, after[left])
-        ids = []
-        for symbol in symbols:
+            after[left], after[right], before[end] = end, 0, left
+            if left and (rank := ranks.get(unit[before[left] : end])) is not None:
+                heappush(agenda, (rank, before[left], left, end))
+            if end < size and (rank := ranks.get(unit[left : after[end]])) is not None:
+                heappush(agenda, (rank, left, end, after[end]))
+        ids, begin = [], 0
+        while begin < size:
+            symbol, begin = unit[begin : after[begin]], after[begin]
             if symbol in self.ids:
                 ids.append(self.ids[symbol])
-            elif symbol is not None:
+            else:
                 ids += [self.bytes[b] for b in symbol.encode("utf-8", "surrogatepass")]
         return ids
 

@@ -44,6 +44,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, end_id: int) -> None:
+        # Spark runs a task on every core; threads of the library's own would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self.end = end_id.to_bytes(self.width, "little")
@@ -52,7 +54,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Each text's ids and the end id, ``width`` bytes each."""
         split = [(t or b"").split() for t in texts]
-        new = {w for words in split for w in words} - self.known.keys()
+        new = {w for words in split for w in words if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = {w for words in split for w in words}
