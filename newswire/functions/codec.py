@@ -61,7 +61,7 @@ _JSON_SPACE = " \t\n\r"
 _END_KEY = "newswire:end-of-payload"
 
 
-def _parsed(value: Column, fields: Sequence[str]) -> Column:
+def parsed_payload(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> Column:
     """The payload parsed as the first element of ``[payload,{marker}]``.
 
     One parse both reads the record and notices anything after it:
@@ -70,20 +70,22 @@ def _parsed(value: Column, fields: Sequence[str]) -> Column:
     array before the marker object, which then is not its second element.
     """
     marker = ',{"%s":"1"}]' % _END_KEY
-    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit(marker))
+    wrapped = F.concat(F.lit("["), _col(value).cast("string"), F.lit(marker))
     schema = string_schema(fields).add(_END_KEY, T.StringType())
     return F.from_json(wrapped, T.ArrayType(schema), ARRAY_DECODE_OPTIONS)
 
 
-def payload_is_object(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> Column:
+def payload_is_object(value: Column | str, fields: Sequence[str] = RECORD_FIELDS, parsed: Column | None = None) -> Column:
     """True when the payload is valid UTF-8 holding exactly one JSON object.
 
+    ``parsed`` is the payload's ``parsed_payload`` where a column holds it already.
+
     Besides the parse, the text must begin with ``{`` and end with ``}`` once
     JSON white space is trimmed (plain string tests, no regex).
     """
     value = _col(value)
     text = F.trim(value.cast("string"), F.lit(_JSON_SPACE))
-    parsed = _parsed(value, fields)
+    parsed = parsed_payload(value, fields) if parsed is None else parsed
     return (
         F.coalesce(F.is_valid_utf8(value), F.lit(False))
         & F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
@@ -93,14 +95,15 @@ def payload_is_object(value: Column | str, fields: Sequence[str] = RECORD_FIELDS
     )
 
 
-def json_decode(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> Column:
+def json_decode(value: Column | str, fields: Sequence[str] = RECORD_FIELDS, parsed: Column | None = None) -> Column:
     """Decoded record struct; every field null unless the payload is one object.
 
     The parse is the same expression as in ``payload_is_object``, so a
     projection using both evaluates it once (subexpression elimination).
     """
     value = _col(value)
-    first = F.get(_parsed(value, fields), 0)
+    parsed = parsed_payload(value, fields) if parsed is None else parsed
+    first = F.get(parsed, 0)
     record = F.struct(*[first[f].alias(f) for f in fields])
     null_record = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
-    return F.when(payload_is_object(value, fields), record).otherwise(null_record)
+    return F.when(payload_is_object(value, fields, parsed), record).otherwise(null_record)

@@ -80,3 +80,14 @@ def new_rows_by_lookup(batch: DataFrame, target: DataFrame, key: str) -> DataFra
     """
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
     return batch.join(target.select(key).join(batch_keys, key, "left_semi"), key, "left_anti")
+
+
+def latest_texts(target: DataFrame, records: DataFrame, order: Sequence[str | Column], key: str = "id") -> DataFrame:
+    """``target`` with each row replaced by the last record of its key, if there is one.
+
+    A record counts as a whole: its nulls replace stored text too. No row is added or removed.
+    """
+    values = [c for c in target.columns if c != key]
+    last = dedup_last_wins(records, key, order).select(key, F.struct(*values).alias("_last"))
+    chosen = lambda c: F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col("_last").getField(c)).alias(c)
+    return target.join(last, key, "left").select(*(key if c == key else chosen(c) for c in target.columns))

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newswire.functions.codec import json_decode, payload_is_object
+from newswire.functions.codec import json_decode, parsed_payload, payload_is_object
+from newswire.functions.columns import with_computed
 from newswire.spec import RECORD_FIELDS
 
 ENVELOPE_ID = ("topic", "partition", "offset")
@@ -25,14 +26,14 @@ def decode_messages(messages: DataFrame, carry: Sequence[str] = ENVELOPE_ID,
                     fields: Sequence[str] = RECORD_FIELDS, key: str = "id") -> DataFrame:
     """``carry`` columns, the decoded fields and ``reject_reason`` (null if valid).
 
-    The payload is parsed once: the decoded struct and the object test share
-    one ``from_json`` expression in a single projection.
+    The payload is parsed once per row, also where a later filter uses a decoded field.
     """
-    record = json_decode(F.col("value"), fields)
-    is_object = payload_is_object(F.col("value"), fields)
-    staged = messages.select(*carry, record.alias("_rec"), is_object.alias("_obj"))
-    reason = F.when(~F.col("_obj"), F.lit(MALFORMED)).when(F.col(f"_rec.{key}").isNull(), F.lit(NO_ID))
-    return staged.select(*carry, *[F.col(f"_rec.{f}").alias(f) for f in fields], reason.alias("reject_reason"))
+    staged = with_computed(messages.select(*dict.fromkeys((*carry, "value"))), "_parsed", parsed_payload("value", fields))
+    record = json_decode("value", fields, F.col("_parsed"))
+    reason = F.when(~payload_is_object("value", fields, F.col("_parsed")), F.lit(MALFORMED)).when(
+        record[key].isNull(), F.lit(NO_ID)
+    )
+    return staged.select(*carry, *[record[f].alias(f) for f in fields], reason.alias("reject_reason"))
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:
@@ -42,7 +43,5 @@ def valid_records(decoded: DataFrame) -> DataFrame:
 
 def reject_bad_messages(messages: DataFrame, carry: Sequence[str] = ENVELOPE_ID) -> DataFrame:
     """Messages the consumer cannot store, with the reason and the raw payload."""
-    is_object = payload_is_object(F.col("value"))
-    record = json_decode(F.col("value"))
-    reason = F.when(~is_object, F.lit(MALFORMED)).when(record["id"].isNull(), F.lit(NO_ID))
-    return messages.select(*carry, reason.alias("reason"), "value").where(F.col("reason").isNotNull())
+    rejected = decode_messages(messages, carry=(*carry, "value")).where(F.col("reject_reason").isNotNull())
+    return rejected.select(*carry, F.col("reject_reason").alias("reason"), "value")

@@ -56,45 +56,54 @@ def produce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.select(*RECORD_FIELDS)
 
 
-def consume_topics(spark: SparkSession, tables_dir: str, name: str, topics: list[str] | None,
-                   max_files_per_trigger: int | None = None) -> tuple[ParquetTarget, consumer.InsertIfAbsent]:
+def consume_topics(spark: SparkSession, tables_dir: str, name: str, topics: list[str] | None) -> ParquetTarget:
     """Stream the given topics of the log into a target seeded with stored articles."""
     work = work_dir(spark, name)
     store = _topics_with_log(spark, tables_dir, work, topics)
     target = target_copy(spark, tables_dir, work)
-    step = consumer.consume(
-        store.stream(topics, max_files_per_trigger), target, f"{work}/checkpoint",
-        reject_path=f"{work}/rejects", progress_path=f"{work}/progress",
-    )
-    return target, step
+    consumer.consume(store.stream(topics), target, f"{work}/checkpoint", reject_path=f"{work}/rejects")
+    return target
+
+
+def consume_as_it_grows(spark: SparkSession, tables_dir: str, name: str, topic: str, slices: int = 4) -> tuple[ParquetTarget, str]:
+    """Load a topic that grows by ``slices`` ranges of rising offset, draining it after each.
+
+    Returns the target and the folder of the progress rows.
+    """
+    work = work_dir(spark, name)
+    log = read_table(spark, tables_dir, "topic_messages").where(F.col("topic") == topic)
+    low, high = log.agg(F.min("offset"), F.max("offset")).first()
+    store, target = FileTopics(spark, f"{work}/topics"), target_copy(spark, tables_dir, work)
+    if low is None:
+        raise ValueError(f"topic {topic} has no messages")
+    edges = [low + (high + 1 - low) * k // slices for k in range(slices + 1)]
+    for begin, end in zip(edges, edges[1:]):
+        store.load_log(log.where((F.col("offset") >= begin) & (F.col("offset") < end)))
+        consumer.consume(store.stream([topic]), target, f"{work}/checkpoint",
+                         reject_path=f"{work}/rejects", progress_path=f"{work}/progress")
+    return target, f"{work}/progress"
 
 
 def consume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming consumer of topic feed_business; returns the target afterwards."""
-    target, _ = consume_topics(spark, tables_dir, "consume", ["feed_business"])
-    return target.scan()
+    return consume_topics(spark, tables_dir, "consume", ["feed_business"]).scan()
 
 
 def consume_all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One consumer subscribed to every topic, loading one shared target."""
-    target, _ = consume_topics(spark, tables_dir, "consume-all", None)
-    return target.scan()
+    return consume_topics(spark, tables_dir, "consume-all", None).scan()
 
 
 def stream_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-batch insert-if-absent load over topic feed_latest, file by file."""
-    target, _ = consume_topics(spark, tables_dir, "insert-if-absent", ["feed_latest"], max_files_per_trigger=1)
+    """The per-batch insert-if-absent load over topic feed_latest, in several batches."""
+    target, _ = consume_as_it_grows(spark, tables_dir, "insert-if-absent", "feed_latest")
     return target.scan()
 
 
 def consume_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch counts of the consumer: rows read, rejected, inserted."""
-    work = work_dir(spark, "consume-progress")
-    store = _topics_with_log(spark, tables_dir, work, ["feed_business"])
-    target = target_copy(spark, tables_dir, work)
-    consumer.consume(store.stream(["feed_business"], 1), target, f"{work}/checkpoint",
-                     reject_path=f"{work}/rejects", progress_path=f"{work}/progress")
-    return spark.read.schema(consumer.PROGRESS_SCHEMA).parquet(f"{work}/progress")
+    _, progress = consume_as_it_grows(spark, tables_dir, "consume-progress", "feed_business")
+    return spark.read.schema(consumer.PROGRESS_SCHEMA).parquet(progress)
 
 
 def parquet_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +207,7 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to feed_latest from the earliest offset; the messages as read."""
     work = work_dir(spark, "topic-scan")
-    store = _topics_with_log(spark, tables_dir, work, None)
+    store = _topics_with_log(spark, tables_dir, work, ["feed_latest"])
     consumer.drain_to_parquet(store.stream(["feed_latest"]), f"{work}/sink", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink")
 

@@ -99,7 +99,30 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target table read in full (file splits read in parallel)."""
-    return seeded_target(spark, tables_dir, "target-scan").scan()
+    return ParquetTarget(spark, f"{tables_dir}/stored_articles.parquet").scan()
+
+
+def table_ensure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the target, fill it and ensure it again, which leaves its rows alone."""
+    target = ParquetTarget(spark, f"{work_dir(spark, 'table-ensure')}/target").ensure()
+    target.append(read_table(spark, tables_dir, "stored_articles"))
+    return target.ensure().scan()
+
+
+def edited_article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text version of the stored articles on each topic, at its first offset."""
+    decoded = messages.decode_messages(_messages(spark, tables_dir))
+    return reports.article_versions(decoded, read_table(spark, tables_dir, "stored_articles"))
+
+
+def refresh_edited_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target with each article's latest text, written beside the old one as a whole."""
+    target = seeded_target(spark, tables_dir, "refresh")
+    order = ("timestamp", *ENVELOPE_ID)
+    valid = messages.valid_records(messages.decode_messages(_messages(spark, tables_dir), carry=order))
+    refreshed = ParquetTarget(spark, f"{target.path}-refreshed")
+    refreshed.append(dedup.latest_texts(target.scan(), valid, order))
+    return refreshed.scan()
 
 
 def target_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,3 +232,23 @@ REPEATED_PAYLOADS_SQL = """
 WITH p AS (SELECT topic, value, count(*) AS n FROM topic_messages WHERE value IS NOT NULL GROUP BY topic, value)
 SELECT topic, count(*) AS payloads, sum(n - 1) AS repeats FROM p WHERE n > 1 GROUP BY topic
 """
+
+ARTICLE_VERSIONS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, id, title, link, published, description
+                                   ORDER BY "partition", "offset") AS rn FROM x WHERE id IS NOT NULL)
+SELECT n.topic, n."partition", n."offset", n.id, n.title, n.link, n.published, n.description,
+       n.title IS NOT DISTINCT FROM s.title AND n.link IS NOT DISTINCT FROM s.link
+         AND n.published IS NOT DISTINCT FROM s.published AND n.description IS NOT DISTINCT FROM s.description AS is_stored
+FROM n JOIN stored_articles s ON n.id = s.id WHERE rn = 1
+"""
+
+LATEST_TEXTS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM x WHERE id IS NOT NULL)
+SELECT s.id, CASE WHEN n.id IS NULL THEN s.title ELSE n.title END, CASE WHEN n.id IS NULL THEN s.link ELSE n.link END,
+       CASE WHEN n.id IS NULL THEN s.published ELSE n.published END,
+       CASE WHEN n.id IS NULL THEN s.description ELSE n.description END
+FROM stored_articles s LEFT JOIN n ON n.id = s.id AND n.rn = 1
+"""

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -102,12 +103,14 @@ def produce(documents: DataFrame, cursor_store: CursorStore, topics, topic: str,
             after_publish: Callable[[object], None] | None = None) -> ProduceResult:
     """Run the producer once over ``documents`` (one poll).
 
-    Every document is parsed once into ``work/parsed``; corrupt documents are
-    reported from that copy (``result.corrupt``) and never fail the run.
+    Every document is parsed once, into a new folder under ``work``; corrupt documents
+    are reported from that copy (``result.corrupt``) and never fail the run. A run that
+    failed can be repeated with the same ``work``.
     """
     spark = documents.sparkSession
-    parse_documents(documents).write.mode("errorifexists").parquet(f"{work}/parsed")
-    entries, corrupt = parse_poll_parsed(spark.read.parquet(f"{work}/parsed"))
+    parsed = f"{work}/parsed-{uuid4().hex[:12]}"
+    parse_documents(documents).write.parquet(parsed)
+    entries, corrupt = parse_poll_parsed(spark.read.parquet(parsed))
     result = produce_entries(entries, cursor_store, topics, topic, roles, after_publish)
     result.corrupt = corrupt
     return result

@@ -64,15 +64,11 @@ class FileTopics:
     def load_log(self, messages: DataFrame) -> None:
         """Store an existing message log (envelope columns) as-is, offsets kept.
 
-        Files are hash-split by (topic, partition) into ``partitions`` tasks
-        and ordered by offset, as a broker keeps them, so a stream limited to
-        a few files per trigger reads the log in several micro-batches.
+        Every task writes what it reads; nothing is shuffled. To read a log in several
+        micro-batches, load it in slices of rising offset and drain the stream after each.
         """
         self._next_offset.clear()
-        log = messages.select(*ENVELOPE_COLUMNS).repartition(self.partitions, "topic", "partition").sortWithinPartitions(
-            "topic", "partition", "offset"
-        )
-        log.write.mode("append").partitionBy("topic").parquet(self.root)
+        messages.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("topic").parquet(self.root)
 
     def publish(self, rows: DataFrame, topic: str | None = None) -> PublishReport:
         """Append ``key``/``value`` rows (and ``topic`` unless given) as messages.
@@ -129,11 +125,9 @@ class FileTopics:
             return reader.parquet(self.root).select(*ENVELOPE_COLUMNS)
         return reader.parquet(*[self._path(t) for t in topics]).select(*ENVELOPE_COLUMNS)
 
-    def stream(self, topics: Sequence[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Streaming read from the earliest message; new files arrive as batches."""
         reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if topics is not None and len(topics) == 1:
             df = reader.load(self._path(topics[0])).drop("topic").withColumn("topic", F.lit(topics[0]))
             return df.select(*ENVELOPE_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newswire.operators import messages as message_ops
 from newswire.plans import entries, feeds, jobs, messages
-from newswire.plans.produce import produce_entries, parse_poll
+from newswire.plans.produce import parse_poll, produce, produce_entries
 from newswire.session import read_table, work_dir
 from newswire.sources.cursors import CursorStore
 from newswire.sources.topics import FileTopics
@@ -166,3 +166,29 @@ def test_produce_stream_publishes_new_entries(spark):
     # All documents arrive in one micro-batch here, so the stream is one poll.
     streamed = sorted((tuple(r)[3:] for r in jobs.produce_stream(spark, folder).collect()), key=repr)
     assert streamed == rows_of(jobs.produce(spark, folder))
+
+
+def test_a_failed_producer_run_repeats_in_the_same_folder(spark, tmp_path):
+    folder, topics = tables_dir("sf0.01"), FileTopics(spark, f"{tmp_path}/topics")
+    cursors = CursorStore.create(spark, f"{tmp_path}/cursors", read_table(spark, folder, "feed_cursors"))
+    documents = read_table(spark, folder, "feed_documents")
+
+    def fail(_report):
+        raise RuntimeError("publish log unreachable")
+
+    with pytest.raises(RuntimeError):
+        produce(documents, cursors, topics, "feed_entries", f"{tmp_path}/run", after_publish=fail)
+    again = produce(documents, cursors, topics, "feed_entries", f"{tmp_path}/run")
+    assert topics.scan(["feed_entries"]).count() == 2 * again.messages > 0
+
+
+def test_a_growing_topic_stores_the_lowest_offset_of_each_id(spark):
+    folder = tables_dir("sf0.01")
+    log = read_table(spark, folder, "topic_messages").where("topic = 'feed_latest'")
+    first = {}
+    for m in message_ops.valid_records(message_ops.decode_messages(log)).orderBy("partition", "offset").collect():
+        first.setdefault(m.id, {}).setdefault(m.partition, m[3:])
+    stored = {r.id for r in read_table(spark, folder, "stored_articles").collect()}
+    loaded = {r.id: tuple(r) for r in jobs.stream_insert_if_absent(spark, folder).collect() if r.id not in stored}
+    assert loaded.keys() == first.keys() - stored
+    assert all(row in first[i].values() for i, row in loaded.items())

@@ -86,3 +86,9 @@ def test_any_script_transliteration_is_ascii_and_idempotent(spark, texts):
 def test_rejects_are_written_then_read_back(spark):
     files = messages.reject_bad_messages(spark, tables_dir("sf0.01")).inputFiles()
     assert files and not any("topic_messages" in f for f in files)
+
+
+def test_a_payload_is_parsed_once_even_behind_a_filter(spark):
+    plan = messages.earliest_message_per_key(spark, tables_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
