@@ -77,10 +77,8 @@ def unstored_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_new_rows_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed_latest messages that may carry a new id.
 
-    Compares 64-bit fingerprints of ids instead of the ids themselves, so the
-    join moves 8-byte keys only; a message is dropped only when its
-    fingerprint equals a stored id's (for a new id, a chance of about
-    stored ids / 2^64).
+    Compares 96-bit fingerprints of ids instead of the ids themselves; a new id is lost
+    only when both of its hashes equal those of one stored id.
     """
     valid = messages.valid_records(messages.decode_messages(_messages(spark, tables_dir, "feed_latest")))
     return dedup.fingerprint_prefilter(valid.select(*ENVELOPE_ID, "id"),
