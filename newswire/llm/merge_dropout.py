@@ -9,130 +9,223 @@ generator: the same seed gives the same ids on every run and every machine.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
 from heapq import heapify, heappop, heappush
 from itertools import count
-from struct import Struct
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from newswire.llm.words import mix
+
 #: SentencePiece writes a space as this character.
 SPACE = "▁"
 #: Spaces stay with the word after them; no piece has one further in.
 WORD = re.compile(" +[^ ]*")
 #: Segmentations that a worker remembers; beyond that it starts anew.
 REMEMBERED = 1_500_000
-DRAWS = Struct("<16I")
+#: Units up to this long are segmented many at a time.
+SHORT = 48
+#: Symbols of the units that are segmented together: few enough for the processor's cache.
+TOGETHER = 1 << 15
+#: Spreads the numbers of one unit's draws, and the places of its characters.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+class PairTable:
+    """Looks up values of pairs of small numbers."""
+
+    def __init__(self, values: dict[tuple[int, int], int], size: int, missing: int) -> None:
+        keys = np.array([a * size + b for a, b in values] + [size * size])
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], np.array([*values.values(), missing], np.int32)[order]
+        self.size, self.missing = size, np.int32(missing)
+
+    def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        keys = a.astype(np.int64) * self.size + b
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.values[at], self.missing)
 
 
 class DropoutEncoder:
     """Encodes with a SentencePiece BPE model that falls back to bytes.
 
     Each word has ``variants`` segmentations per seed, which its occurrences take in turn.
+    Every character within a piece must be a piece itself, as the library's trainer sees to.
     """
 
     def __init__(self, model: str, dropout: float, seed: int, variants: int) -> None:
         pieces = SentencePieceProcessor(model_file=model)
-        every = range(pieces.get_piece_size())
-        usual = [i for i in every if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
-        self.ids = {pieces.id_to_piece(i): i for i in usual}
-        self.ranks = {pieces.id_to_piece(i): -pieces.get_score(i) for i in usual}
-        self.bytes = {int(pieces.id_to_piece(i)[1:-1], 16): i for i in every if pieces.is_byte(i)}
-        self.values = [b""] * len(every)
-        for piece, i in self.ids.items():
-            self.values[i] = piece.replace(SPACE, " ").encode()
+        size = pieces.get_piece_size()
+        usual = [i for i in range(size) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
+        ids = {pieces.id_to_piece(i): i for i in usual}
+        self.bytes = {int(pieces.id_to_piece(i)[1:-1], 16): i for i in range(size) if pieces.is_byte(i)}
+        values = [b""] * size
+        for piece, i in ids.items():
+            values[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
-            self.values[i] = bytes([value])
+            values[i] = bytes([value])
+        self.values = pa.array(values, pa.binary())
+        #: ``size`` stands for a character without a piece, and for no merge; it ranks last.
+        self.none = size
+        self.ranks = np.full(size + 1, size, np.int32)
+        self.ranks[usual] = np.unique([-pieces.get_score(i) for i in usual], return_inverse=True)[1]
+        self.characters = np.full(0x110000, size, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        # A space mark in the text itself is spelt in bytes, or it would decode to a space.
+        self.characters[[ord(" "), ord(SPACE)]] = ids[SPACE], size
+        self.pairs = {
+            (ids[p[:k]], ids[p[k:]]): i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
+        }
+        self.merged = PairTable(self.pairs, size + 1, size)
         #: Neighbours within some piece. No merge joins others, so texts fall apart between them.
-        self.joined = {p[k : k + 2] for p in self.ids for k in range(len(p) - 1)}
-        self.limit, self.seed, self.variants = int(dropout * 2**32), seed, variants
+        self.joined = PairTable({(ids[p[k]], ids[p[k + 1]]): 1 for p in ids for k in range(len(p) - 1)}, size + 1, 0)
+        self.limit, self.seed, self.variants = np.uint64(dropout * 2**32), seed, variants
         self.words: list[dict[str, bytes]] = [{} for _ in range(variants)]
-        self.units: list[dict[str, bytes]] = [{} for _ in range(variants)]
 
-    def _draws(self, unit: str, variant: int) -> Iterator[int]:
-        """Endless 32-bit numbers that the seed, the variant and the unit determine."""
-        key = blake2b(f"{self.seed}:{variant}:{unit}".encode("utf-8", "surrogatepass")).digest()
-        for block in count():
-            yield from DRAWS.unpack(blake2b(b"%d" % block, key=key).digest() if block else key)
+    def _skipped(self, keys: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
+        """Whether units skip the merge that comes up as their ``turn``-th."""
+        return mix(keys + np.multiply(turn, STEP, dtype=np.uint64, casting="unsafe")) >> np.uint64(32) < self.limit
 
-    def _segment(self, unit: str, variant: int) -> list[int]:
-        """Process the agenda of one unit: best score first, then leftmost.
+    def _segment_short(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> None:
+        """Process the agendas of many units side by side, one merge of each at a time.
 
-        A symbol is named by where it begins; ``after`` tells where the next one does. An entry
-        joins the symbols at ``left`` and ``right`` and is void once either has changed.
+        ``symbols`` holds all units' characters. In the end each piece stands where it begins,
+        and -1 where another character of it was. Each row of the table is one unit, closed by a
+        symbol that joins nothing. ``best`` ranks the merge of a symbol with the next one, ``into``
+        is its outcome; ``before`` and ``after`` tell where the neighbours are.
         """
-        ranks, limit, size, draws = self.ranks, self.limit, len(unit), self._draws(unit, variant)
+        width = int(sizes.max()) + 1
+        columns = np.arange(width)
+        inside = (columns < sizes[:, None]).ravel()
+        places = (starts[:, None] + columns).ravel()[inside]
+        table = np.full(len(starts) * width, self.none, np.int32)
+        table[inside] = symbols[places]
+        into = np.full_like(table, self.none)
+        into[:-1] = self.merged(table[:-1], table[1:])
+        best = self.ranks[into]
+        before, after = np.arange(len(table)) - 1, np.arange(len(table)) + 1
+        rows = np.arange(len(starts))
+        for turn in count():
+            left = rows * width + best.reshape(-1, width)[rows].argmin(1)
+            going = best[left] < self.none
+            rows, left = rows[going], left[going]
+            if not len(rows):
+                break
+            skipped = self._skipped(keys[rows], turn)
+            best[left[skipped]] = self.none
+            left = left[~skipped]
+            right = after[left]
+            end = after[right]
+            table[left], table[right], best[right] = into[left], -1, self.none
+            after[left], before[end] = end, left
+            changed = np.concatenate((left, before[left]))
+            into[changed] = self.merged(table[changed], table[np.concatenate((end, left))])
+            best[changed] = self.ranks[into[changed]]
+        symbols[places] = table[inside]
+
+    def _segment_long(self, symbols: np.ndarray, key: np.ndarray) -> None:
+        """The same for one unit of any length, whose agenda is a heap: best rank first, then leftmost.
+
+        An entry joins the symbols at ``left`` and ``right`` and is void once either has changed.
+        """
+        size, table = len(symbols), symbols.tolist()
         before, after = list(range(-1, size)), list(range(1, size + 1))
-        agenda = [(rank, k, k + 1, k + 2) for k in range(size - 1) if (rank := ranks.get(unit[k : k + 2])) is not None]
+        turns = (skip for first in count(0, 4096) for skip in self._skipped(key, np.arange(first, first + 4096)).tolist())
+        into = self.merged(symbols[:-1], symbols[1:])
+        agenda = [(rank, k, k + 1, k + 2, i) for k, (rank, i) in enumerate(zip(self.ranks[into].tolist(), into.tolist())) if i != self.none]
         heapify(agenda)
         while agenda:
-            _, left, right, end = heappop(agenda)
-            if after[left] != right or after[right] != end or (limit and next(draws) < limit):
+            _, left, right, end, piece = heappop(agenda)
+            if after[left] != right or after[right] != end or next(turns):
                 continue
+            table[left], table[right] = piece, -1
             after[left], after[right], before[end] = end, 0, left
-            if left and (rank := ranks.get(unit[before[left] : end])) is not None:
-                heappush(agenda, (rank, before[left], left, end))
-            if end < size and (rank := ranks.get(unit[left : after[end]])) is not None:
-                heappush(agenda, (rank, left, end, after[end]))
-        ids, begin = [], 0
-        while begin < size:
-            symbol, begin = unit[begin : after[begin]], after[begin]
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:
-                ids += [self.bytes[b] for b in symbol.encode("utf-8", "surrogatepass")]
-        return ids
-
-    def _word(self, word: str, variant: int) -> bytes:
-        """A word's ids; only what has not been met is segmented."""
-        cuts = [0, *(k + 1 for k in range(len(word) - 1) if word[k : k + 2] not in self.joined), len(word)]
-        if len(cuts) == 2:
-            return array("i", self._segment(word, variant)).tobytes()
-        ids, units = [], self.units[variant]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            unit = word[a:b]
-            if unit not in units:
-                if len(units) >= REMEMBERED // self.variants:
-                    units.clear()
-                units[unit] = array("i", self._segment(unit, variant)).tobytes()
-            ids.append(units[unit])
-        return b"".join(ids)
+            for a, b in ((before[left], left), (left, end)):
+                if a >= 0 and b < size and (i := self.pairs.get((table[a], table[b]))) is not None:
+                    heappush(agenda, (int(self.ranks[i]), a, b, after[b], i))
+        symbols[:] = table
+
+    def _segment(self, words: list[str], variant: int) -> list[bytes]:
+        """The ids of each word, 32 bits each."""
+        text = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbols, ends = self.characters[text], np.cumsum([len(w) for w in words])
+        begins = np.ones(len(text), dtype=bool)
+        begins[1:] = self.joined(symbols[:-1], symbols[1:]) == 0
+        begins[ends[:-1]] = True
+        starts = np.flatnonzero(begins)
+        sizes = np.diff(starts, append=len(text))
+        # A unit's draws depend on its characters, the variant and the seed only.
+        place = np.arange(len(text)) - np.repeat(starts, sizes)
+        salt = np.frombuffer(blake2b(f"{self.seed}:{variant}".encode(), digest_size=8).digest(), np.uint64)
+        keys = mix(np.add.reduceat(mix((text + salt) ^ (place.astype(np.uint64) * STEP)), starts))
+        order = np.argsort(sizes, kind="stable")
+        order = order[sizes[order] > 1]
+        short = order[sizes[order] <= SHORT]
+        # Only units of about the same length share a table.
+        table = sizes[short] // 4 + SHORT * (np.cumsum(sizes[short]) // TOGETHER)
+        for units in np.split(short, np.flatnonzero(np.diff(table)) + 1):
+            if len(units):
+                self._segment_short(symbols, starts[units], sizes[units], keys[units])
+        for unit in order[len(short) :]:
+            self._segment_long(symbols[starts[unit] : starts[unit] + sizes[unit]], keys[unit : unit + 1])
+        # Up to four ids begin at a character: its piece, or the bytes of one that has none.
+        ids = np.full((len(text), 4), -1, np.int32)
+        ids[:, 0] = symbols
+        strange, which = np.unique(text[symbols == self.none], return_inverse=True)
+        spelt = [[self.bytes[b] for b in chr(c).encode("utf-8", "surrogatepass")] for c in strange]
+        ids[symbols == self.none] = np.array([s + [-1] * (4 - len(s)) for s in spelt], np.int32).reshape(-1, 4)[which]
+        cuts = (4 * np.concatenate(([0], np.cumsum((ids >= 0).sum(1))[ends - 1]))).tolist()
+        packed = ids[ids >= 0].tobytes()
+        return [packed[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
     def encode(self, text: str, first: int = 0) -> list[int]:
         """The ids of a text; ``first`` is the variant that its first word takes."""
-        return array("i", self.encode_packed(text, first)).tolist()
-
-    def encode_packed(self, text: str, first: int = 0) -> bytes:
-        """The same ids, 32 bits each."""
-        if not text:
-            return b""
-        ids: list[bytes] = []
-        for k, word in enumerate(WORD.findall(f" {text}"), first):
-            variant = k % self.variants
-            known = self.words[variant]
-            if word not in known:
-                if len(known) >= REMEMBERED // self.variants:
-                    known.clear()
-                # A space mark in the text itself is spelt in bytes, or it would decode to a space.
-                plain, *marked = word.split(SPACE)
-                mark = array("i", [self.bytes[b] for b in SPACE.encode()]).tobytes()
-                known[word] = self._word(plain.replace(" ", SPACE), variant) + b"".join(
-                    mark + (self._word(part, variant) if part else b"") for part in marked
-                )
-            ids.append(known[word])
-        return b"".join(ids)
+        return np.frombuffer(self.encode_packed([text], [first])[0], np.int32).tolist()
+
+    def encode_packed(self, texts: list[str], firsts: list[int]) -> list[bytes]:
+        """The same for many texts, 32 bits for each id."""
+        split = [WORD.findall(f" {text}") if text else [] for text in texts]
+        coded: list[list[bytes]] = [[b""] * len(words) for words in split]
+        for variant, known in enumerate(self.words):
+            begins = [(variant - first) % self.variants for first in firsts]
+            met = set().union(*(words[b :: self.variants] for words, b in zip(split, begins)))
+            new = met.difference(known)
+            if len(known) + len(new) > REMEMBERED // self.variants:
+                known.clear()
+                new = met
+            if new:
+                listed = list(new)
+                known.update(zip(listed, self._segment(listed, variant)))
+            for ids, words, b in zip(coded, split, begins):
+                ids[b :: self.variants] = map(known.__getitem__, words[b :: self.variants])
+        return [b"".join(ids) for ids in coded]
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, to the last white space."""
-        return b"".join(map(self.values.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+        return self.decode_many(pa.array([ids], pa.list_(pa.int32())))[0].as_py().decode("utf-8", "surrogatepass")
+
+    def decode_many(self, tokens: pa.ListArray) -> pa.Array:
+        """The same for many texts, as UTF-8; a null or empty list gives an empty text."""
+        sizes = pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False)
+        values = self.values.take(tokens.flatten())
+        if not len(values):
+            return pa.array([b""] * len(tokens), pa.binary())
+        # The values lie end to end, so each text is a range of their bytes, after the space put before it.
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[np.concatenate(([0], np.cumsum(sizes)))]
+        kept = np.delete(np.frombuffer(data, np.uint8)[: bounds[-1]], bounds[:-1][sizes > 0])
+        bounds = (bounds - np.concatenate(([0], np.cumsum(sizes > 0)))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(bounds), pa.py_buffer(kept)])
 
 
 @cache
@@ -145,7 +238,8 @@ def _encode(batches: Iterator[pa.RecordBatch], options: tuple) -> Iterator[pa.Re
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.slice(first, 256)
-            ids = [np.frombuffer(encoder.encode_packed(t or "", crc32(str(i).encode())), np.int32) for i, t in zip(part.column("id").to_pylist(), part.column("text").to_pylist())]
+            firsts = [crc32(str(i).encode()) for i in part.column("id").to_pylist()]
+            ids = [np.frombuffer(t, np.int32) for t in encoder.encode_packed([t or "" for t in part.column("text").to_pylist()], firsts)]
             ends = np.cumsum([0, *map(len, ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([part.column("id"), tokens], ["id", "tokens"])
@@ -156,8 +250,8 @@ def _decode(batches: Iterator[pa.RecordBatch], options: tuple) -> Iterator[pa.Re
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.slice(first, 256)
-            texts = [encoder.decode(t or []) for t in part.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("tokens"), pa.array(texts)], ["id", "tokens", "text"])
+            texts = encoder.decode_many(part.column("tokens")).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("tokens"), texts], ["id", "tokens", "text"])
 
 
 def encode_with_dropout(

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from newswire.llm import merge_dropout
 from newswire.llm.merge_dropout import DropoutEncoder, decode_tokens, encode_with_dropout
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -25,6 +26,13 @@ def test_every_text_comes_back(text):
         assert PLAIN.encode(text) == OWN.encode(text)
 
 
+def test_long_and_short_words_follow_the_same_rules(monkeypatch):
+    text = "Internationalisation of misunderstandings, heißen Überraschungen 和平 " * 5 + "ab" * 20
+    together = DropoutEncoder(MODEL, 0.3, 1, 4).encode(text)
+    monkeypatch.setattr(merge_dropout, "SHORT", 1)
+    assert DropoutEncoder(MODEL, 0.3, 1, 4).encode(text) == together
+
+
 def test_a_table_is_encoded_alike_each_time_and_in_several_ways(spark):
     rows = [(1, "international understanding " * 50), (2, None), (3, ""), (None, " a▁b "), (4, "x" * 20_000), (1, "again")]
     docs = spark.createDataFrame([(t, i, 0) for i, t in rows], "text string, doc_id long, tokens int")
