@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from hashlib import blake2b
 from heapq import heapify, heappop, heappush
 from itertools import count
@@ -30,7 +30,7 @@ SPACE = "▁"
 #: Spaces stay with the word after them; no piece has one further in.
 WORD = re.compile(" +[^ ]*")
 #: Segmentations that a worker remembers; beyond that it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 #: Units up to this long are segmented many at a time.
 SHORT = 48
 #: Symbols of the units that are segmented together: few enough for the processor's cache.
@@ -53,6 +53,11 @@ class PairTable:
         at = np.searchsorted(self.keys, keys)
         return np.where(self.keys[at] == keys, self.values[at], self.missing)
 
+    @cached_property
+    def single(self) -> dict[int, int]:
+        """The same for one pair at a time, by ``a * size + b``."""
+        return dict(zip(self.keys[:-1].tolist(), self.values[:-1].tolist()))
+
 
 class DropoutEncoder:
     """Encodes with a SentencePiece BPE model that falls back to bytes.
@@ -83,10 +88,10 @@ class DropoutEncoder:
                 self.characters[ord(piece)] = i
         # A space mark in the text itself is spelt in bytes, or it would decode to a space.
         self.characters[[ord(" "), ord(SPACE)]] = ids[SPACE], size
-        self.pairs = {
+        pairs = {
             (ids[p[:k]], ids[p[k:]]): i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
         }
-        self.merged = PairTable(self.pairs, size + 1, size)
+        self.merged = PairTable(pairs, size + 1, size)
         #: Neighbours within some piece. No merge joins others, so texts fall apart between them.
         self.joined = PairTable({(ids[p[k]], ids[p[k + 1]]): 1 for p in ids for k in range(len(p) - 1)}, size + 1, 0)
         self.limit, self.seed, self.variants = np.uint64(dropout * 2**32), seed, variants
@@ -138,7 +143,7 @@ class DropoutEncoder:
 
         An entry joins the symbols at ``left`` and ``right`` and is void once either has changed.
         """
-        size, table = len(symbols), symbols.tolist()
+        size, table, pairs = len(symbols), symbols.tolist(), self.merged.single
         before, after = list(range(-1, size)), list(range(1, size + 1))
         turns = (skip for first in count(0, 4096) for skip in self._skipped(key, np.arange(first, first + 4096)).tolist())
         into = self.merged(symbols[:-1], symbols[1:])
@@ -151,7 +156,7 @@ class DropoutEncoder:
             table[left], table[right] = piece, -1
             after[left], after[right], before[end] = end, 0, left
             for a, b in ((before[left], left), (left, end)):
-                if a >= 0 and b < size and (i := self.pairs.get((table[a], table[b]))) is not None:
+                if a >= 0 and b < size and (i := pairs.get(table[a] * self.merged.size + table[b])) is not None:
                     heappush(agenda, (int(self.ranks[i]), a, b, after[b], i))
         symbols[:] = table
 
