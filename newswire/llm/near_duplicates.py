@@ -57,13 +57,11 @@ def fewest_matches(percent: int, compared: int, miss: float) -> int:
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
-    """Per text, the hashes of its shingles with repeats; a shorter text is one shingle."""
-    windows = words.window_hashes(size)
-    for a, b in zip(words.bounds[:-1], words.bounds[1:]):
-        if b - a >= size:
-            yield windows[a : b - size + 1]
-        else:
-            yield mix(np.cumsum(words.hashes[a:b] * np.uint64(3))[-1:] + np.uint64(b - a)) if b > a else words.hashes[:0]
+    """Per text, the hashes of its shingles with repeats; a shorter text is one shingle of all its words in order."""
+    lengths = np.minimum(np.diff(words.bounds), size).tolist()
+    windows = {n: words.window_hashes(n) for n in set(lengths) - {0}}
+    for a, b, n in zip(words.bounds[:-1], words.bounds[1:], lengths):
+        yield windows[n][a : b - n + 1] if n else words.hashes[:0]
 
 
 def _sign(batches: Iterator[pa.RecordBatch], size: int, hashes: int) -> Iterator[pa.RecordBatch]:

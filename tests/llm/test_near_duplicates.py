@@ -51,6 +51,7 @@ def test_groups_equal_those_of_all_pairs(spark, percent, block_rows):
         words = texts[base].split()
         texts += [mutated(rng, words, rng.randrange(5)) for _ in range(25)]
     texts += [texts[0], texts[0].upper(), texts[0].replace(" ", "\n\t"), None, "", " \n", "one two", "ONE  two", "one", "é a b c d"]
+    texts += ["dog bites man", "man bites dog", "Dog bites\nman", "a b c d", "d c b a", "two one"]
     rows = list(zip(rng.sample(range(10_000), len(texts)), texts))
     docs = spark.createDataFrame([(t, i, "z") for i, t in rows], "text string, doc_id long, component_id string")
     got = {r.id: r for r in nd.near_duplicates(docs, percent=percent, block_rows=block_rows).collect()}
