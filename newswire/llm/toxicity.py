@@ -6,10 +6,11 @@ Words are compared with a few landmark words only (Nyström): the kernel matrix
 landmarks turns these similarities into features in which a linear support vector
 machine works like one with the full kernel.
 
-Labels are known for whole texts, and a text is as toxic as its worst word. The witness of
-a toxic text is the word that is most over-represented in toxic texts. The machine is
-fitted to witnesses against the words of clean texts, and the score of a text's worst word
-is then calibrated to a chance.
+Labels are known for whole texts, and a text is as toxic as its worst word. Insults are all
+words that toxic texts hold more often than chance explains; the witness of a toxic text is
+its most telling insult. The machine is fitted to witnesses against the words of clean texts.
+It judges the words that training did not settle, such as disguised insults. The score of a
+text's worst word is then calibrated to a chance.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ PIECE = 20
 SPACED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~«»“”„’…"
 REMEMBERED_WORDS = 1_500_000
+#: Chance gives fewer than one word in a thousand this much evidence of being an insult.
+LEAST_EVIDENCE = 7.0
 
 
 def words_of(text: str | None) -> set[str]:
@@ -80,6 +83,8 @@ class ToxicityModel:
         self.weights, self.bias, self.floor = np.zeros(self.map.shape[1]), 0.0, -1.0
         self.slope, self.shift = 1.0, 0.0
         self.insults: list[str] = []
+        #: Margins of words that training has settled: insults and frequent words of clean texts.
+        self.settled: dict[str, float] = {}
         self.known: dict[str, float] = {}
 
     def features(self, words: list[str]) -> np.ndarray:
@@ -90,38 +95,50 @@ class ToxicityModel:
             out.append(kernel(some, self.landmarks) / (np.sqrt(kernel(some)) * self.norms) @ self.map)
         return np.concatenate(out)
 
-    def margins(self, words: list[str]) -> np.ndarray:
-        """Distance to the machine's boundary, at least ``floor``.
-
-        A word without three quarters of the letters of any insult is at the floor; its kernel is not computed.
-        """
+    def near(self, words: list[str]) -> np.ndarray:
+        """Which words hold three quarters of the letters of some insult; only these can be one in disguise."""
         codes = _codes(words, PIECE) if words else np.zeros((0, PIECE), np.int32)
         held = {c: (codes == ord(c)).any(1) for c in {c for w in self.insults for c in w}}
         near = np.zeros(len(words), dtype=bool)
         for insult in self.insults:
             near |= sum(held[c].astype(int) for c in set(insult)) >= 0.75 * len(set(insult))
-        out = np.full(len(words), self.floor)
-        chosen = np.flatnonzero(near)
+        return near
+
+    def margins(self, words: list[str]) -> np.ndarray:
+        """Distance to the machine's boundary, at least ``floor``.
+
+        Settled words have theirs from training, words unlike any insult are at the floor; no kernel is computed for them.
+        """
+        out = np.array([self.settled.get(w, self.floor) for w in words])
+        chosen = np.flatnonzero(self.near(words) & np.array([w not in self.settled for w in words], dtype=bool))
         out[chosen] = np.maximum(self.features([words[k] for k in chosen]) @ self.weights + self.bias, self.floor)
         return out
 
-    def fit(self, witnesses: list[str], clean: list[str], steps: int = 500) -> None:
-        """Linear support vector machine by subgradient steps; both classes weigh the same."""
+    def fit(self, witnesses: list[str], clean: list[str], steps: int = 1500) -> None:
+        """Linear support vector machine by subgradient steps; clean words weigh four times as much as witnesses."""
         x = self.features(witnesses + clean).astype(float)
         y = np.repeat([1.0, -1.0], [len(witnesses), len(clean)])
-        share = np.repeat([0.5 / max(1, len(witnesses)), 0.5 / max(1, len(clean))], [len(witnesses), len(clean)])
+        share = np.repeat([0.2 / max(1, len(witnesses)), 0.8 / max(1, len(clean))], [len(witnesses), len(clean)])
         w, b = np.zeros(x.shape[1]), 0.0
         for step in range(steps):
             wrong = share * y * (y * (x @ w + b) < 1)
-            rate = 5 / (1 + step / 50)
+            rate = 20 / (1 + step / 100)
             w, b = w + rate * (wrong @ x - 1e-4 * w), b + rate * wrong.sum()
         self.weights, self.bias = w, b
 
-    def calibrate(self, texts: list[str], toxic: np.ndarray) -> None:
-        """Logistic regression of the label on the worst word's margin."""
-        self.slope, self.shift = 1.0, 0.0
-        chance = np.clip(self.score(texts), 1e-9, 1 - 1e-9)
-        worst = np.log(chance / (1 - chance))
+    def calibrate(self, texts: list[str], toxic: np.ndarray, usual: list[str], alarms: float) -> None:
+        """Logistic regression of the label on the worst word's margin.
+
+        Before that, the machine's boundary moves to where a share of ``alarms`` of the clean texts
+        has a word beyond it that is neither an insult nor one of the ``usual`` words.
+        """
+        self.settled = dict.fromkeys([*usual, *self.insults], self.floor)
+        clean = self.worst([t for t, x in zip(texts, toxic) if not x])
+        if len(clean):
+            self.bias -= max(0.0, float(np.quantile(clean, 1 - alarms, method="higher")))
+        self.settled.update(dict.fromkeys(self.insults, 1.0))
+        self.known.clear()
+        worst = self.worst(texts)
         a, c = 1.0, 0.0
         for _ in range(5000):
             error = toxic - 1 / (1 + np.exp(-(a * worst + c)))
@@ -130,6 +147,10 @@ class ToxicityModel:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Chance of label 1 per text, from its worst word."""
+        return 1 / (1 + np.exp(-(self.slope * self.worst(texts) + self.shift)))
+
+    def worst(self, texts: list[str | None]) -> np.ndarray:
+        """The highest margin of any word, per text."""
         bags = [words_of(t) for t in texts]
         new = list({w for bag in bags for w in bag} - self.known.keys())
         if len(self.known) + len(new) > REMEMBERED_WORDS:
@@ -141,40 +162,88 @@ class ToxicityModel:
         pieces.sort(key=lambda p: len(p[1]))
         for (word, _), value in zip(pieces, self.margins([p for _, p in pieces])):
             self.known[word] = max(self.known.get(word, -np.inf), float(value))
-        worst = np.array([max(map(self.known.__getitem__, bag), default=self.floor) for bag in bags])
-        return 1 / (1 + np.exp(-(self.slope * worst + self.shift)))
+        return np.array([max(map(self.known.__getitem__, bag), default=self.floor) for bag in bags])
+
+
+def evidence(bags: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+    """How much speaks against chance, for each word whose texts are mostly toxic.
+
+    It is a log-likelihood ratio: chance alone gives a word ``e`` or more with at most ``exp(-e)``.
+    """
+    seen = Counter(w for bag in bags for w in bag)
+    bad = Counter(w for bag, t in zip(bags, toxic) if t for w in bag)
+    rate = toxic.mean() if len(toxic) else 0.0
+    found = {}
+    for word, n in bad.items():
+        share = n / seen[word]
+        if share > max(rate, 0.5):
+            rest = (1 - share) * np.log((1 - share) / (1 - rate)) if share < 1 else 0.0
+            found[word] = float(seen[word] * (share * np.log(share / rate) + rest))
+    return found
+
+
+def find_insults(bags: list[set[str]], toxic: np.ndarray, alarms: float) -> dict[str, float]:
+    """All words that mark toxic texts, with their evidence.
+
+    The evidence they need is what a share of ``alarms`` of the clean texts exceeds in a quarter
+    of the rows, judged by the words of the others, and at least ``LEAST_EVIDENCE``.
+    """
+    apart = np.arange(len(bags)) % 4 == 0
+    others = evidence([b for b, x in zip(bags, apart) if not x], toxic[~apart])
+    worst = [max((others.get(w, 0.0) for w in bag), default=0.0) for bag, x, t in zip(bags, apart, toxic) if x and not t]
+    level = max(LEAST_EVIDENCE, np.quantile(worst, 1 - alarms, method="higher") if worst else 0.0)
+    return {w: e for w, e in evidence(bags, toxic).items() if e > level}
+
+
+def unlike(words: list[str], most: int) -> list[str]:
+    """Up to ``most`` of the words, each the least like those before it; the rest resemble one of them."""
+    norms = np.sqrt(kernel(words)[:, 0]) if words else np.empty(0)
+    chosen, left = [], np.ones(len(words))
+    parts = np.zeros((len(words), most))
+    for k in range(min(most, len(words))):
+        best = int(left.argmax())
+        if left[best] < 0.01:
+            break
+        likeness = kernel(words, [words[best]])[:, 0] / (norms * norms[best])
+        parts[:, k] = (likeness - parts @ parts[best]) / np.sqrt(left[best])
+        left = left - parts[:, k] ** 2
+        chosen.append(words[best])
+    return chosen
+
+
+def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int, clean_words: int, calibration_rows: int, alarms: float) -> ToxicityModel:
+    """The model for labelled texts; see ``train_toxicity``."""
+    bags = [{w[:PIECE] for w in words_of(t)} for t in texts]
+    seen = Counter(w for bag in bags for w in bag)
+    found = find_insults(bags, toxic, alarms)
+    insults = sorted(found, key=lambda w: (-found[w], w))
+    usual = [w for w, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0])) if w not in found]
+    model = ToxicityModel([*unlike(insults, landmarks // 2), *usual[: landmarks // 2]] or ["none"])
+    model.insults = insults
+    witnesses = [max(held, key=lambda w: (found[w], w)) for bag, t in zip(bags, toxic) if t and (held := bag & found.keys())]
+    if witnesses:
+        model.fit(witnesses, [w for w, x in zip(usual, model.near(usual)) if x][:clean_words])
+    if texts:
+        model.calibrate(texts[:calibration_rows], toxic[:calibration_rows], usual[:clean_words], alarms)
+    return model
 
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 6000, landmarks: int = 24, clean_words: int = 20_000, calibration_rows: int = 2000,
+    sample_rows: int = 6000, landmarks: int = 24, clean_words: int = 20_000, calibration_rows: int = 2000, alarms: float = 0.02,
 ) -> ToxicityModel:
     """Fit on at most ``sample_rows`` labelled rows, chosen by a hash of their id.
 
-    Landmarks are the words that tell toxic texts from clean ones best, and as many frequent
-    words. ``clean_words`` bounds the words of clean texts that the machine sees, the most frequent first,
+    Every word that marks toxic texts counts as an insult; ``alarms`` is the share of clean texts that
+    may hold one. Landmarks are the insults that are least like each other, and as many frequent
+    words. ``clean_words`` bounds the words of clean texts that the machine sees and that are settled, the most frequent first,
     and ``calibration_rows`` the texts that scores are calibrated on. Rows without label, id
     or text are left out. Without a word that marks toxic texts, every text gets their share as its score.
     """
     chosen = labels.where(F.col(label_col).isNotNull()).select(id_col, label_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
     rows = docs.select(id_col, text_col).where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), id_col).toPandas()
     rows = rows.sort_values([id_col, text_col], ignore_index=True)
-    bags = [{w[:PIECE] for w in words_of(t)} for t in rows[text_col]]
-    toxic = rows[label_col].to_numpy().astype(float)
-    seen = Counter(w for bag in bags for w in bag)
-    bad = Counter(w for bag, t in zip(bags, toxic) if t for w in bag)
-    rate = toxic.mean() if len(toxic) else 0.0
-    surplus = {w: (n - rate * seen[w]) / np.sqrt(seen[w] * rate * (1 - rate) + 1e-9) for w, n in bad.items() if n > 1}
-    insults = sorted((w for w in surplus if surplus[w] > 4), key=lambda w: (-surplus[w], w))[: landmarks // 2]
-    usual = [w for w, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0])) if surplus.get(w, 0) <= 4]
-    model = ToxicityModel([*insults, *usual[: landmarks // 2]] or ["none"])
-    model.insults = insults
-    witnesses = [max(found, key=lambda w: (surplus[w], w)) for bag, t in zip(bags, toxic) if t and (found := bag & set(insults))]
-    if witnesses:
-        model.fit(witnesses, usual[:clean_words])
-    if len(rows):
-        model.calibrate(rows[text_col].tolist()[:calibration_rows], toxic[:calibration_rows])
-    return model
+    return fit_toxicity(rows[text_col].tolist(), rows[label_col].to_numpy().astype(float), landmarks, clean_words, calibration_rows, alarms)
 
 
 _models: dict[bytes, ToxicityModel] = {}
@@ -197,5 +266,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    key = model.weights.tobytes() + repr(model.landmarks).encode()
+    key = model.weights.tobytes() + repr((model.bias, model.landmarks, model.insults)).encode()
     return rows.mapInArrow(lambda batches: _score(batches, key, model), f"id {kind}, score double")

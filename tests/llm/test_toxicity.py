@@ -43,3 +43,17 @@ def test_learns_insults_and_finds_disguised_ones(spark):
     assert score_toxicity(table.limit(0), model).count() == 0
     nothing = train_toxicity(table.limit(0).select("doc_id", "text"), table.limit(0))
     assert 0 <= nothing.score(["any"])[0] <= 1
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    rng = random.Random(8)
+    usual = [f"{a}{b}" for a in ("ta", "mi", "ro", "len", "su") for b in ("der", "so", "vin", "ket")]
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxyzaeiou", k=9)) for _ in range(40)]
+    rows = []
+    for i in range(1600):
+        words = rng.choices(usual, k=20)
+        rows.append((i, " ".join([*words, insults[i // 4 % 40]] if i % 4 == 0 else words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert (model.score([f"tader {w} miso" for w in insults]) >= 0.5).all()
+    assert (model.score([f"{w} miso" for w in usual]) < 0.5).all()
