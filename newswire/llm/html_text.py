@@ -4,6 +4,10 @@ Every block of text gives points for its length and its commas. The points go to
 parent in full and to farther ancestors in falling shares, discounted by the share of the text
 that is link text. The container with the most points holds the article, with those of
 its siblings that score well or are plain paragraphs.
+
+Menus, advertisements and the like are left out by the names they bear, and so are forms.
+Wrappers of a whole page match too ("has-sidebar"), so an element around the article or with
+most of the page's paragraph text stays and only scores lower.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of an article.
 SKIPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea option svg math iframe object canvas "
+    "script style noscript template head title nav footer aside button select textarea option svg math iframe object canvas "
     "audio video dialog menu".split()
 )
 BLOCKS = frozenset(
@@ -38,10 +42,10 @@ ASIDE = re.compile(
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skipped", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "children", "skipped", "doubtful", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool = False) -> None:
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.tag, self.parent, self.skipped, self.doubtful = tag, parent, skipped, False
         self.children: list[Node | str] = []
         self.points, self.length, self.linked = 0.0, 0, 0
 
@@ -72,7 +76,8 @@ class _Tree(HTMLParser):
         about = tag == "header" and not self._inside("article")
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         aside = bool(named) and tag not in ("html", "body", "article", "main") and bool(ASIDE.search(named))
-        node = Node(tag, self.open, self.open.skipped or tag in SKIPPED or about or hidden or aside)
+        node = Node(tag, self.open, self.open.skipped or tag in SKIPPED or about or hidden)
+        node.doubtful = aside or tag == "form"
         self.open.children.append(node)
         self.open = node
 
@@ -93,6 +98,35 @@ class _Tree(HTMLParser):
             self.open.children.append(data)
 
 
+def _skip_surroundings(top: Node) -> None:
+    """Skip doubtful elements, but for those around the longest article and those with most of the paragraph text."""
+    order, paragraphs = [top], set()
+    for node in order:
+        for child in node.children:
+            if isinstance(child, Node) and not child.skipped:
+                order.append(child)
+                if node in paragraphs or child.tag in ("p", "pre", "blockquote"):
+                    paragraphs.add(child)
+    prose = dict.fromkeys(order, 0)
+    for node in reversed(order):
+        if node in paragraphs or not paragraphs:
+            prose[node] += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        if node.parent:
+            prose[node.parent] += prose[node]
+    articles = [n for n in order if n.tag == "article"] or [n for n in order if n.tag == "main"]
+    heart = max(articles, key=prose.__getitem__, default=top)
+    around, node = set(), heart.parent
+    while node:
+        around.add(node)
+        node = node.parent
+    inside = {heart}
+    for node in order:
+        if node.parent in inside:
+            inside.add(node)
+        if node.doubtful and node not in around:
+            node.skipped = node not in inside or 2 * prose[node] <= prose[heart]
+
+
 def _blocks(top: Node) -> Iterator[tuple[Node, str, int]]:
     """``(container, text, length of link text)`` for each block below ``top``, in page order."""
     text: list[str] = []
@@ -131,6 +165,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _skip_surroundings(tree.root)
     blocks = list(_blocks(tree.root))
     scored: dict[int, Node] = {}
     for block, text, linked in blocks:
@@ -143,7 +178,7 @@ def main_text(html: str | None) -> str:
             node, share = node.parent, share / 2
     if not scored:
         return ""
-    worth = lambda n: n.points * (1 - n.linked / max(1, n.length))
+    worth = lambda n: n.points * (1 - n.linked / max(1, n.length)) * (0.6 if n.doubtful else 1)
     best = max(scored.values(), key=worth)
     node: Node | None = best
     while node:  # a section of an article stands for the article

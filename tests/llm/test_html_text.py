@@ -22,6 +22,16 @@ def test_scores_find_the_container_without_an_article_element():
     assert main_text(page) == "\n\n".join(["Title", *[PARAGRAPH] * 5, "End."])
 
 
+def test_wrappers_of_the_whole_page_stay_whatever_their_names():
+    side = '<div class="sidebar"><p>Read this, too.</p></div>'
+    article = f"<h1>Title</h1>{f'<p>{PARAGRAPH}</p>' * 3}"
+    want = "\n\n".join(["Title", *[PARAGRAPH] * 3])
+    assert main_text(f'<body><div class="content-sidebar-wrap"><main>{article}</main>{side}</div></body>') == want
+    assert main_text(f'<body><div id="page" class="site has-sidebar"><div>{article}</div>{side}</div></body>') == want
+    assert main_text(f'<body><form><select><option>A</select><div>{article}</div><button>Go</button></form>{side}</body>') == want
+    assert main_text(f'<body><article><div class="social share">{article}</div></article><div class="related"><article><p>Other.</p></article></div>') == want
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>cut off <b>he", "<div>" * 3000 + "deep" + "</div>" * 3000, "<script>x", "&#0;&bogus; <p", "<p>" + "long, " * 50_000]
     table = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id int, html string, text string")
