@@ -3,7 +3,8 @@
 Byte-pair encoding merges the neighbouring symbols whose merged piece ranks best, again
 and again. Dropout skips a candidate merge with a set chance, so that a model meets the
 same word in several segmentations. Here a keyed hash decides instead of a random
-generator: the same seed gives the same ids on every run and every machine.
+generator: the same seed gives the same ids on every run and every machine. The key holds
+the document and the word's place in it, so every occurrence of a word draws its own merges.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from collections.abc import Iterator
 from functools import cache, cached_property
 from hashlib import blake2b
 from heapq import heapify, heappop, heappush
-from itertools import count
-from zlib import crc32
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from newswire.llm.words import mix
 SPACE = "▁"
 #: Spaces stay with the word after them; no piece has one further in.
 WORD = re.compile(" +[^ ]*")
-#: Segmentations that a worker remembers; beyond that it starts anew.
+#: Words whose usual segmentation a worker remembers; beyond that it starts anew.
 REMEMBERED = 600_000
 #: Units up to this long are segmented many at a time.
 SHORT = 48
@@ -62,11 +62,11 @@ class PairTable:
 class DropoutEncoder:
     """Encodes with a SentencePiece BPE model that falls back to bytes.
 
-    Each word has ``variants`` segmentations per seed, which its occurrences take in turn.
+    Each occurrence of a word draws its own merges. One that skips none takes the word's usual ids.
     Every character within a piece must be a piece itself, as the library's trainer sees to.
     """
 
-    def __init__(self, model: str, dropout: float, seed: int, variants: int) -> None:
+    def __init__(self, model: str, dropout: float, seed: int) -> None:
         pieces = SentencePieceProcessor(model_file=model)
         size = pieces.get_piece_size()
         usual = [i for i in range(size) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
@@ -94,14 +94,16 @@ class DropoutEncoder:
         self.merged = PairTable(pairs, size + 1, size)
         #: Neighbours within some piece. No merge joins others, so texts fall apart between them.
         self.joined = PairTable({(ids[p[k]], ids[p[k + 1]]): 1 for p in ids for k in range(len(p) - 1)}, size + 1, 0)
-        self.limit, self.seed, self.variants = np.uint64(dropout * 2**32), seed, variants
-        self.words: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        self.limit = np.uint64(dropout * 2**32)
+        self.salt = np.frombuffer(blake2b(str(seed).encode(), digest_size=8).digest(), np.uint64)
+        #: The usual ids of a word and how many merges lead to them; -1 if several of its units have merges.
+        self.words: dict[str, tuple[bytes, int]] = {}
 
     def _skipped(self, keys: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
         """Whether units skip the merge that comes up as their ``turn``-th."""
         return mix(keys + np.multiply(turn, STEP, dtype=np.uint64, casting="unsafe")) >> np.uint64(32) < self.limit
 
-    def _segment_short(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> None:
+    def _segment_short(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray | None) -> None:
         """Process the agendas of many units side by side, one merge of each at a time.
 
         ``symbols`` holds all units' characters. In the end each piece stands where it begins,
@@ -126,7 +128,7 @@ class DropoutEncoder:
             rows, left = rows[going], left[going]
             if not len(rows):
                 break
-            skipped = self._skipped(keys[rows], turn)
+            skipped = np.zeros(len(rows), dtype=bool) if keys is None else self._skipped(keys[rows], turn)
             best[left[skipped]] = self.none
             left = left[~skipped]
             right = after[left]
@@ -138,14 +140,14 @@ class DropoutEncoder:
             best[changed] = self.ranks[into[changed]]
         symbols[places] = table[inside]
 
-    def _segment_long(self, symbols: np.ndarray, key: np.ndarray) -> None:
+    def _segment_long(self, symbols: np.ndarray, key: np.ndarray | None) -> None:
         """The same for one unit of any length, whose agenda is a heap: best rank first, then leftmost.
 
         An entry joins the symbols at ``left`` and ``right`` and is void once either has changed.
         """
         size, table, pairs = len(symbols), symbols.tolist(), self.merged.single
         before, after = list(range(-1, size)), list(range(1, size + 1))
-        turns = (skip for first in count(0, 4096) for skip in self._skipped(key, np.arange(first, first + 4096)).tolist())
+        turns = repeat(False) if key is None else (skip for first in count(0, 4096) for skip in self._skipped(key, np.arange(first, first + 4096)).tolist())
         into = self.merged(symbols[:-1], symbols[1:])
         agenda = [(rank, k, k + 1, k + 2, i) for k, (rank, i) in enumerate(zip(self.ranks[into].tolist(), into.tolist())) if i != self.none]
         heapify(agenda)
@@ -160,8 +162,8 @@ class DropoutEncoder:
                     heappush(agenda, (int(self.ranks[i]), a, b, after[b], i))
         symbols[:] = table
 
-    def _segment(self, words: list[str], variant: int) -> list[bytes]:
-        """The ids of each word, 32 bits each."""
+    def _segment(self, words: list[str], drawn: np.ndarray | None = None) -> tuple[list[bytes], list[int]]:
+        """The ids of each word, 32 bits each, and its merges as in ``self.words``; without ``drawn`` keys none is skipped."""
         text = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         symbols, ends = self.characters[text], np.cumsum([len(w) for w in words])
         begins = np.ones(len(text), dtype=bool)
@@ -169,10 +171,11 @@ class DropoutEncoder:
         begins[ends[:-1]] = True
         starts = np.flatnonzero(begins)
         sizes = np.diff(starts, append=len(text))
-        # A unit's draws depend on its characters, the variant and the seed only.
-        place = np.arange(len(text)) - np.repeat(starts, sizes)
-        salt = np.frombuffer(blake2b(f"{self.seed}:{variant}".encode(), digest_size=8).digest(), np.uint64)
-        keys = mix(np.add.reduceat(mix((text + salt) ^ (place.astype(np.uint64) * STEP)), starts))
+        # Only units with merges are numbered within their word.
+        owner = np.searchsorted(ends, starts, side="right")
+        merging = np.bincount(owner[sizes > 1], minlength=len(words))
+        number = np.cumsum(sizes > 1) - 1 - (np.cumsum(merging) - merging)[owner]
+        keys = None if drawn is None else mix(drawn[owner] + number.astype(np.uint64) * self.salt)
         order = np.argsort(sizes, kind="stable")
         order = order[sizes[order] > 1]
         short = order[sizes[order] <= SHORT]
@@ -180,40 +183,59 @@ class DropoutEncoder:
         table = sizes[short] // 4 + SHORT * (np.cumsum(sizes[short]) // TOGETHER)
         for units in np.split(short, np.flatnonzero(np.diff(table)) + 1):
             if len(units):
-                self._segment_short(symbols, starts[units], sizes[units], keys[units])
+                self._segment_short(symbols, starts[units], sizes[units], None if keys is None else keys[units])
         for unit in order[len(short) :]:
-            self._segment_long(symbols[starts[unit] : starts[unit] + sizes[unit]], keys[unit : unit + 1])
+            self._segment_long(symbols[starts[unit] : starts[unit] + sizes[unit]], None if keys is None else keys[unit : unit + 1])
         # Up to four ids begin at a character: its piece, or the bytes of one that has none.
         ids = np.full((len(text), 4), -1, np.int32)
         ids[:, 0] = symbols
+        merges = np.where(merging > 1, -1, np.add.reduceat(symbols < 0, ends - np.diff(ends, prepend=0)))
         strange, which = np.unique(text[symbols == self.none], return_inverse=True)
         spelt = [[self.bytes[b] for b in chr(c).encode("utf-8", "surrogatepass")] for c in strange]
         ids[symbols == self.none] = np.array([s + [-1] * (4 - len(s)) for s in spelt], np.int32).reshape(-1, 4)[which]
         cuts = (4 * np.concatenate(([0], np.cumsum((ids >= 0).sum(1))[ends - 1]))).tolist()
         packed = ids[ids >= 0].tobytes()
-        return [packed[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        return [packed[a:b] for a, b in zip(cuts[:-1], cuts[1:])], merges.tolist()
 
-    def encode(self, text: str, first: int = 0) -> list[int]:
-        """The ids of a text; ``first`` is the variant that its first word takes."""
-        return np.frombuffer(self.encode_packed([text], [first])[0], np.int32).tolist()
+    def encode(self, text: str, document: int = 0) -> list[int]:
+        """The ids of a text; ``document`` is a number that its draws depend on."""
+        return np.frombuffer(self.encode_packed([text], [document])[0], np.int32).tolist()
 
-    def encode_packed(self, texts: list[str], firsts: list[int]) -> list[bytes]:
+    def encode_packed(self, texts: list[str], documents: list[int]) -> list[bytes]:
         """The same for many texts, 32 bits for each id."""
         split = [WORD.findall(f" {text}") if text else [] for text in texts]
-        coded: list[list[bytes]] = [[b""] * len(words) for words in split]
-        for variant, known in enumerate(self.words):
-            begins = [(variant - first) % self.variants for first in firsts]
-            met = set().union(*(words[b :: self.variants] for words, b in zip(split, begins)))
-            new = met.difference(known)
-            if len(known) + len(new) > REMEMBERED // self.variants:
-                known.clear()
-                new = met
-            if new:
-                listed = list(new)
-                known.update(zip(listed, self._segment(listed, variant)))
-            for ids, words, b in zip(coded, split, begins):
-                ids[b :: self.variants] = map(known.__getitem__, words[b :: self.variants])
-        return [b"".join(ids) for ids in coded]
+        words = list(chain.from_iterable(split))
+        if not words:
+            return [b""] * len(texts)
+        new = set(words).difference(self.words)
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words.clear()
+            new = set(words)
+        if new:
+            listed = list(new)
+            self.words.update(zip(listed, zip(*self._segment(listed))))
+        coded, merges = map(list, zip(*map(self.words.__getitem__, words)))
+        if self.limit:
+            sizes = np.array([len(w) for w in split])
+            place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            drawn = mix(np.repeat(mix(np.array(documents, np.uint64) + self.salt), sizes) + place.astype(np.uint64) * STEP)
+            merges = np.array(merges)
+            varied, keys = merges < 0, mix(drawn)
+            left = np.flatnonzero(merges > 0)
+            for turn in count():
+                left = left[merges[left] > turn]
+                if not len(left):
+                    break
+                skipped = self._skipped(keys[left], turn)
+                varied[left[skipped]] = True
+                left = left[~skipped]
+            chosen = np.flatnonzero(varied)
+            for some in np.split(chosen, range(50_000, len(chosen), 50_000)):
+                if len(some):
+                    for k, ids in zip(some.tolist(), self._segment([words[k] for k in some], drawn[some])[0]):
+                        coded[k] = ids
+        ends = np.cumsum([len(w) for w in split]).tolist()
+        return [b"".join(coded[a:b]) for a, b in zip([0, *ends], ends)]
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, to the last white space."""
@@ -234,8 +256,8 @@ class DropoutEncoder:
 
 
 @cache
-def _encoder(model: str, dropout: float, seed: int, variants: int) -> DropoutEncoder:
-    return DropoutEncoder(model, dropout, seed, variants)
+def _encoder(model: str, dropout: float, seed: int) -> DropoutEncoder:
+    return DropoutEncoder(model, dropout, seed)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], options: tuple) -> Iterator[pa.RecordBatch]:
@@ -243,8 +265,8 @@ def _encode(batches: Iterator[pa.RecordBatch], options: tuple) -> Iterator[pa.Re
     for batch in batches:
         for first in range(0, len(batch), 256):
             part = batch.slice(first, 256)
-            firsts = [crc32(str(i).encode()) for i in part.column("id").to_pylist()]
-            ids = [np.frombuffer(t, np.int32) for t in encoder.encode_packed([t or "" for t in part.column("text").to_pylist()], firsts)]
+            documents = [int.from_bytes(blake2b(str(i).encode(), digest_size=8).digest()) for i in part.column("id").to_pylist()]
+            ids = [np.frombuffer(t, np.int32) for t in encoder.encode_packed([t or "" for t in part.column("text").to_pylist()], documents)]
             ends = np.cumsum([0, *map(len, ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([part.column("id"), tokens], ["id", "tokens"])
@@ -260,7 +282,7 @@ def _decode(batches: Iterator[pa.RecordBatch], options: tuple) -> Iterator[pa.Re
 
 
 def encode_with_dropout(
-    docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 0, variants: int = 4
+    docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """``(id, tokens)`` per row of ``docs``: the text's ids under merge dropout.
 
@@ -269,12 +291,12 @@ def encode_with_dropout(
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(lambda batches: _encode(batches, (model, dropout, seed, variants)), f"id {kind}, tokens array<int>")
+    return rows.mapInArrow(lambda batches: _encode(batches, (model, dropout, seed)), f"id {kind}, tokens array<int>")
 
 
 def decode_tokens(encoded: DataFrame, model: str) -> DataFrame:
     """``(id, tokens, text)`` for ``(id, tokens)``: the texts that were encoded."""
     kind = encoded.schema["id"].dataType.simpleString()
     return encoded.select("id", "tokens").mapInArrow(
-        lambda batches: _decode(batches, (model, 0.0, 0, 1)), f"id {kind}, tokens array<int>, text string"
+        lambda batches: _decode(batches, (model, 0.0, 0)), f"id {kind}, tokens array<int>, text string"
     )

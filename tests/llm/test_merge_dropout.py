@@ -12,7 +12,7 @@ from newswire.llm import merge_dropout
 from newswire.llm.merge_dropout import DropoutEncoder, decode_tokens, encode_with_dropout
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-PLAIN, DROPPED = DropoutEncoder(MODEL, 0.0, 0, 1), DropoutEncoder(MODEL, 0.3, 1, 4)
+PLAIN, DROPPED = DropoutEncoder(MODEL, 0.0, 0), DropoutEncoder(MODEL, 0.3, 1)
 OWN = SentencePieceProcessor(model_file=MODEL)
 TEXTS = st.text(st.one_of(st.sampled_from(" \t\nabethTHE.*-é和🙂"), st.characters(exclude_categories=["Cs"])), max_size=60)
 
@@ -28,9 +28,19 @@ def test_every_text_comes_back(text):
 
 def test_long_and_short_words_follow_the_same_rules(monkeypatch):
     text = "Internationalisation of misunderstandings, heißen Überraschungen 和平 " * 5 + "ab" * 20
-    together = DropoutEncoder(MODEL, 0.3, 1, 4).encode(text)
+    together = DropoutEncoder(MODEL, 0.3, 1).encode(text)
     monkeypatch.setattr(merge_dropout, "SHORT", 1)
-    assert DropoutEncoder(MODEL, 0.3, 1, 4).encode(text) == together
+    assert DropoutEncoder(MODEL, 0.3, 1).encode(text) == together
+
+
+def test_every_occurrence_of_a_word_draws_its_own_merges():
+    forms = {tuple(DROPPED.encode("misunderstanding", document)) for document in range(300)}
+    assert len(forms) > 10
+    encoder = DropoutEncoder(MODEL, 0.1, 0)
+    usual = sum(encoder.encode("understanding", d) == OWN.encode("understanding") for d in range(2000))
+    merges = len(" understanding") - len(OWN.encode("understanding"))
+    # A skipped merge can still be made up for by others.
+    assert 0.9**merges - 0.05 < usual / 2000 < 0.95
 
 
 def test_a_table_is_encoded_alike_each_time_and_in_several_ways(spark):
