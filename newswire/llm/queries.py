@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from newswire.llm.html_text import extract_main_text
 from newswire.llm.line_dedup import drop_shared_lines
 from newswire.llm.merge_dropout import decode_tokens, encode_with_dropout
+from newswire.llm.merkle import fold_proof, merkle_manifest, proof_digest, row_digest
 from newswire.llm.mixing import mix_sources
 from newswire.llm.near_duplicates import near_duplicates
 from newswire.llm.neighbours import nearest_neighbours
 from newswire.llm.quality import quality_rules
 from newswire.llm.repeated_passages import remove_repeated_passages
+from newswire.llm.text import lower_ascii
 from newswire.llm.token_files import read_token_files, write_token_files
 from newswire.llm.toxicity import score_toxicity, train_toxicity
 from newswire.session import read_table, work_dir
@@ -88,3 +90,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents' Merkle manifest, checked against a copy in which a third of the rows lost its capitals."""
+    documents = read_table(spark, tables_dir, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    rows = documents.select(
+        "doc_id", "lang", row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        row_digest("doc_id", "source", "lang", "n_chars", changed).alias("found_leaf"),
+    )
+    folded = merkle_manifest(rows).withColumn("folded_root", fold_proof(F.col("found_leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
