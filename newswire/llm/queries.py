@@ -14,6 +14,7 @@ from newswire.llm.merkle import fold_proof, merkle_manifest, proof_digest, row_d
 from newswire.llm.mixing import mix_sources
 from newswire.llm.near_duplicates import near_duplicates
 from newswire.llm.neighbours import nearest_neighbours
+from newswire.llm.phrases import collocations
 from newswire.llm.quality import quality_rules
 from newswire.llm.repeated_passages import remove_repeated_passages
 from newswire.llm.text import lower_ascii
@@ -105,3 +106,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language's documents."""
+    return collocations(read_table(spark, tables_dir, "documents"))
