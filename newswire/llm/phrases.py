@@ -19,14 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newswire.llm.bit_map import bit_map, may_hold
 from newswire.llm.storage import stored
 from newswire.llm.words import Words, mix, scan_words
 
 LONGEST = 4
-#: Texts counted at a time; more find more repeats before the shuffle.
-CHUNK_BYTES = 1 << 22
-#: Bits of the map of phrases that stayed (16 MiB), whatever the size of the corpus.
-MAP_BITS = 27
+#: Texts counted at a time.
+CHUNK_BYTES = 1 << 20
 
 #: Lower case for A to Z, one space for a tab, and a line feed for whatever ends a piece.
 _READ_AS = np.arange(256, dtype=np.uint8)
@@ -53,11 +52,6 @@ def _phrases(words: Words, languages: np.ndarray, size: int) -> tuple[np.ndarray
     return begins, mix(words.window_hashes(size)[begins] ^ keys)
 
 
-def _stays(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys >> np.uint64(64 - MAP_BITS)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _language_keys(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).view(np.uint64)
 
@@ -71,7 +65,7 @@ def _mine(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], shards: int
             if pairs:
                 begins, keys = _phrases(words, languages, 2)
                 stayed = np.zeros(len(words.hashes) + LONGEST, bool)
-                stayed[begins] = _stays(pairs.value, keys)
+                stayed[begins] = may_hold(pairs.value, keys)
             for size in sizes:
                 begins, keys = _phrases(words, languages, size)
                 if pairs:
@@ -90,7 +84,7 @@ def _count(batches: Iterator[pa.RecordBatch], candidates) -> Iterator[pa.RecordB
             data = words.data.tobytes()
             for size in range(1, LONGEST + 1):
                 begins, keys = _phrases(words, languages, size)
-                begins, keys = begins[stay := _stays(candidates.value, keys)], keys[stay]
+                begins, keys = begins[stay := may_hold(candidates.value, keys)], keys[stay]
                 _, at, counts = np.unique(keys, return_index=True, return_counts=True)
                 first = begins[at]
                 spans = zip(words.starts[first].tolist(), words.ends[first + size - 1].tolist())
@@ -110,16 +104,6 @@ def _counted(names: list[str], size: int, phrases: list[bytes], counts: np.ndarr
     )
 
 
-def _bit_map(keys: DataFrame) -> np.ndarray:
-    """A map with one bit set per key, put together by Spark; its size does not depend on the keys."""
-    place = F.shiftrightunsigned("key", 64 - MAP_BITS)
-    cells = keys.select(F.shiftright(place, 6).alias("cell"), (place % 64).cast("int").alias("bit"))
-    found = cells.groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    bits = np.zeros(1 << MAP_BITS - 6, np.uint64)
-    bits[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
-
-
 def frequent_phrases(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = 30, shards: int = 5,
 ) -> DataFrame:
@@ -134,7 +118,7 @@ def frequent_phrases(
 
     def mined(sizes: tuple[int, ...], pairs=None) -> np.ndarray:
         counts = texts.mapInArrow(lambda batches: _mine(batches, sizes, shards, pairs), "key long, shard int, n long")
-        return _bit_map(counts.groupBy("key", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= share))
+        return bit_map(counts.groupBy("key", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= share).select("key"))
 
     short = mined((1, 2))
     candidates = broadcast(short | mined((3, 4), broadcast(short)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newswire.llm.html_text import extract_main_text
+from newswire.llm.jaccard_join import similar_texts
 from newswire.llm.line_dedup import drop_shared_lines
 from newswire.llm.merge_dropout import decode_tokens, encode_with_dropout
 from newswire.llm.merkle import fold_proof, merkle_manifest, proof_digest, row_digest
@@ -111,3 +112,9 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 most telling phrases of each language's documents."""
     return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents joined by 85 % similarity of their four-word shingles, without missing a link."""
+    found = similar_texts(read_table(spark, tables_dir, "documents"), percent=85, shingle=4)
+    return found.withColumnRenamed("id", "doc_id")
