@@ -61,6 +61,32 @@ _JSON_SPACE = " \t\n\r"
 _END_KEY = "newswire:end-of-payload"
 
 
+# The JSON parser reads fractions as doubles, which changes their digits. Payloads that have some are
+# parsed with every number as a text that starts with this mark, which comes off afterwards.
+_NUMBER_MARK = "\x01#"
+_ESCAPED_MARK = "\\u0001#"
+_HAS_FRACTION = r"[:\[,]\s*+(?:-0|-?[0-9]++[.eE])"
+# From the end of the match before: whole strings and other text, then a number.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,\]}])"
+)
+
+
+def _numbers_as_text(text: Column) -> Column:
+    marked = F.regexp_replace(text, _NEXT_NUMBER, '$1"\\' + _ESCAPED_MARK + '$2"')
+    return F.when(text.rlike(_HAS_FRACTION), marked).otherwise(text)
+
+
+def _with_own_digits(value: Column) -> Column:
+    """A decoded field with its numbers as they were sent."""
+    inner = F.regexp_replace(value, '"\\' + _ESCAPED_MARK + '([^"]*)"', "$1")
+    return (
+        F.when(value.startswith(_NUMBER_MARK), F.substring(value, len(_NUMBER_MARK) + 1, 2**31 - 1))
+        .when(value.contains('"' + _ESCAPED_MARK), inner).otherwise(value)
+    )
+
+
 def parsed_payload(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -> Column:
     """The payload parsed as the first element of ``[payload,{marker}]``.
 
@@ -70,7 +96,7 @@ def parsed_payload(value: Column | str, fields: Sequence[str] = RECORD_FIELDS) -
     array before the marker object, which then is not its second element.
     """
     marker = ',{"%s":"1"}]' % _END_KEY
-    wrapped = F.concat(F.lit("["), _col(value).cast("string"), F.lit(marker))
+    wrapped = F.concat(F.lit("["), _numbers_as_text(_col(value).cast("string")), F.lit(marker))
     schema = string_schema(fields).add(_END_KEY, T.StringType())
     return F.from_json(wrapped, T.ArrayType(schema), ARRAY_DECODE_OPTIONS)
 
@@ -104,6 +130,6 @@ def json_decode(value: Column | str, fields: Sequence[str] = RECORD_FIELDS, pars
     value = _col(value)
     parsed = parsed_payload(value, fields) if parsed is None else parsed
     first = F.get(parsed, 0)
-    record = F.struct(*[first[f].alias(f) for f in fields])
+    record = F.struct(*[_with_own_digits(first[f]).alias(f) for f in fields])
     null_record = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
     return F.when(payload_is_object(value, fields, parsed), record).otherwise(null_record)

@@ -134,7 +134,10 @@ def _broadcast_table(spark: SparkSession):
 
 
 def ascii_any(spark: SparkSession, c: Column | str) -> Column:
-    """Transliterate text of any script to ASCII (pinyin for Chinese)."""
+    """Transliterate text of any script to ASCII (pinyin for Chinese).
+
+    Only text that ``ascii_latin`` does not fully spell goes to Python.
+    """
     bc = _broadcast_table(spark)
 
     @F.pandas_udf(T.StringType())
@@ -143,4 +146,8 @@ def ascii_any(spark: SparkSession, c: Column | str) -> Column:
         return s.map(lambda x: x if x.isascii() else x.translate(table), na_action="ignore")
 
     # Characters outside the table (emoji and other astral symbols) are dropped.
-    return F.regexp_replace(to_ascii(_col(c)), r"[^\x00-\x7F]", "")
+    text = _col(c)
+    latin = ascii_latin(text)
+    done = F.octet_length(latin) == F.char_length(latin)
+    spelled = F.regexp_replace(to_ascii(F.when(~done, text)), r"[^\x00-\x7F]", "")
+    return F.when(done, latin).otherwise(spelled)
