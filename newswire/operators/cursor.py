@@ -34,6 +34,30 @@ def current_cursors(history: DataFrame, feed: str = "feed_id") -> DataFrame:
     return history.groupBy(feed).agg(F.max("last_processed").alias("last_processed"))
 
 
+def is_false_cursor() -> Column:
+    """True for a row of the history whose date lies after the UTC day it was written on.
+
+    No such day can have been processed by then. The row blocks its feed until that day has passed.
+    """
+    return F.coalesce(F.col("last_processed") > utc_date("written_at"), F.lit(False))
+
+
+def cursor_repairs(history: DataFrame, entries: DataFrame, feed: str = "feed_id") -> DataFrame:
+    """Per feed of the history: its cursor, the one without false rows, and how many ids that frees.
+
+    ``entries`` has the feed, ``id`` and ``published`` of everything fetched. An id is regained when an entry
+    with it is dated up to the old cursor and after the new one; no new cursor means no lower bound.
+    """
+    true_date = F.when(~is_false_cursor(), F.col("last_processed"))
+    cursors = history.groupBy(feed).agg(F.max("last_processed").alias("old_cursor"), F.max(true_date).alias("new_cursor"))
+    moved = cursors.where(F.col("old_cursor").isNotNull() & ~F.col("old_cursor").eqNullSafe(F.col("new_cursor")))
+    # Only entries of feeds whose cursor moves have their date parsed.
+    blocked = with_computed(entries.where("id is not null").join(moved, feed), "_date", _date_col(entries, "published", None))
+    freed = blocked.where((F.col("_date") <= F.col("old_cursor")) & F.coalesce(F.col("_date") > F.col("new_cursor"), F.lit(True)))
+    regained = freed.select(feed, "id").distinct().groupBy(feed).agg(F.count("*").alias("regained"))
+    return cursors.join(regained, feed, "left").withColumn("regained", F.coalesce("regained", F.lit(0).cast("long")))
+
+
 def incremental_filter(df: DataFrame, cursor: _dt.date | str | None, published: str = "published",
                        date_col: str | None = None) -> DataFrame:
     """Entries dated strictly after one cursor date; undated entries pass."""

@@ -91,3 +91,13 @@ def latest_texts(target: DataFrame, records: DataFrame, order: Sequence[str | Co
     last = dedup_last_wins(records, key, order).select(key, F.struct(*values).alias("_last"))
     chosen = lambda c: F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col("_last").getField(c)).alias(c)
     return target.join(last, key, "left").select(*(key if c == key else chosen(c) for c in target.columns))
+
+
+def fill_from_earliest(target: DataFrame, records: DataFrame, field: str, order: Sequence[str], key: str = "id") -> DataFrame:
+    """``target`` with ``field``: its own value, else that of the key's earliest record that has one.
+
+    The field is added where the target lacks it. No row is added or removed.
+    """
+    found = records.where(F.col(field).isNotNull()).groupBy(key).agg(F.min_by(field, F.struct(*order)).alias("_found"))
+    own = F.col(field) if field in target.columns else F.lit(None).cast("string")
+    return target.join(found, key, "left").withColumn(field, F.coalesce(own, "_found")).drop("_found")

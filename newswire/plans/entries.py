@@ -19,6 +19,7 @@ from newswire.operators import cursor as cur
 from newswire.operators import dedup, reports, shape
 from newswire.session import read_table, work_dir
 from newswire.sources.cursors import CursorStore
+from newswire.sources.feeds import feed_parse
 from newswire.spec import RECORD_FIELDS, ColumnRoles
 
 # A fixed cursor date for the single-cursor filter report.
@@ -157,6 +158,16 @@ def cursor_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.where(F.col("written_at") == F.lit(written_at).cast("timestamp"))
 
 
+def repair_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take cursors that lie ahead of their time out of the history; per feed, what that gives back."""
+    history = read_table(spark, tables_dir, "feed_cursors")
+    store = CursorStore.create(spark, f"{work_dir(spark, 'repair-cursors')}/cursors", history)
+    entries = feed_parse(read_table(spark, tables_dir, "feed_documents"), keep=("feed_id",))
+    repairs = cur.cursor_repairs(store.history(), entries)
+    store.repair()
+    return repairs
+
+
 def cursor_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact a copy of the cursor history to one row per feed."""
     store = CursorStore.create(spark, work_dir(spark, "cursor-compact"), read_table(spark, tables_dir, "feed_cursors"))

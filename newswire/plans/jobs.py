@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from newswire.functions.codec import json_encode, utf8_key
 from newswire.functions.timestamps import utc_date
 from newswire.operators import messages as msg
-from newswire.plans.produce import parse_poll, produce_entries
+from newswire.plans.produce import parse_poll_parsed, produce_entries
 from newswire.plans.produce import produce as run_produce
 from newswire.session import read_table, work_dir
 from newswire.sources import feeds as src
 from newswire.sources.cursors import CursorStore
+from newswire.sources.generations import write_once
 from newswire.sources.tables import ParquetTarget
 from newswire.sources.topics import FileTopics
 from newswire.spec import RECORD_FIELDS
@@ -103,7 +104,7 @@ def stream_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consume_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch counts of the consumer: rows read, rejected, inserted."""
     _, progress = consume_as_it_grows(spark, tables_dir, "consume-progress", "feed_business")
-    return spark.read.schema(consumer.PROGRESS_SCHEMA).parquet(progress)
+    return consumer.read_progress(spark, progress)
 
 
 def parquet_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +139,8 @@ def replay_polls_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     The loop runs over days (a bounded, ordered list), never over rows.
     """
     work = work_dir(spark, "replay")
-    entries, corrupt = parse_poll(read_table(spark, tables_dir, "feed_documents"))
+    parsed = src.parse_documents(read_table(spark, tables_dir, "feed_documents"))
+    entries, corrupt = parse_poll_parsed(src.materialize(parsed, f"{work}/parsed"))
     corrupt.write.parquet(f"{work}/corrupt")
     entries.withColumn("_day", utc_date("fetched_at")).write.partitionBy("_day").parquet(f"{work}/entries")
     by_day = spark.read.parquet(f"{work}/entries")
@@ -161,22 +163,30 @@ def batch_documents_stream(spark: SparkSession, tables_dir: str, work: str):
     return spark.readStream.schema(schema).parquet(inbox)
 
 
+def parse_step(entries_path: str, corrupt_path: str):
+    """The per-batch step of a stream of documents: parse each once, store entries and corrupt documents.
+
+    Each batch has folders of its own, so a repeated batch adds nothing.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        parsed = src.parse_documents(batch).persist()
+        try:
+            entries, corrupt = parse_poll_parsed(parsed)
+            write_once(entries.drop("fetched_at"), f"{entries_path}/batch_id={batch_id}")
+            write_once(corrupt, f"{corrupt_path}/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    return step
+
+
 def feed_parse_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse documents arriving as a stream; corrupt ones go to a report."""
     work = work_dir(spark, "parse-stream")
     stream = batch_documents_stream(spark, tables_dir, work)
-    parsed = src.parse_documents(stream)
-    items = src.explode_items(parsed)
-    corrupt = parsed.where(F.col("parse_status") != src.PARSE_OK).select(
-        "fetch_id", "feed_id", "status", F.col("parse_status").alias("reason")
-    )
-    q1 = (items.writeStream.format("parquet").option("path", f"{work}/entries")
-          .option("checkpointLocation", f"{work}/checkpoint-entries").trigger(availableNow=True).start())
-    q2 = (corrupt.writeStream.format("parquet").option("path", f"{work}/corrupt")
-          .option("checkpointLocation", f"{work}/checkpoint-corrupt").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return spark.read.parquet(f"{work}/entries")
+    consumer.run_to_completion(stream, parse_step(f"{work}/entries", f"{work}/corrupt"), f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/entries").drop("batch_id")
 
 
 def produce_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newswire.functions.codec import payload_to_string as payload_text
 from newswire.operators import dedup, messages, reports
@@ -97,7 +98,7 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target table read in full (file splits read in parallel)."""
-    return ParquetTarget(spark, f"{tables_dir}/stored_articles.parquet").scan()
+    return seeded_target(spark, tables_dir, "target-scan").scan()
 
 
 def table_ensure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,13 +115,29 @@ def edited_article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_edited_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The target with each article's latest text, written beside the old one as a whole."""
+    """The target after a correction run that gave each article its latest text."""
     target = seeded_target(spark, tables_dir, "refresh")
     order = ("timestamp", *ENVELOPE_ID)
     valid = messages.valid_records(messages.decode_messages(_messages(spark, tables_dir), carry=order))
-    refreshed = ParquetTarget(spark, f"{target.path}-refreshed")
-    refreshed.append(dedup.latest_texts(target.scan(), valid, order))
-    return refreshed.scan()
+    return target.replace(dedup.latest_texts(target.scan(), valid, order)).scan()
+
+
+def add_field(target: ParquetTarget, log: DataFrame, name: str) -> ParquetTarget:
+    """Add a text field to a filled target, with values from the messages that carried it.
+
+    Each row takes the field of its id's earliest valid message that has one; a value that is stored
+    already stays. The target is replaced as a whole, and consumers that load it store the field from then on.
+    """
+    schema = target.schema if name in target.schema.names else T.StructType([*target.schema.fields, T.StructField(name, T.StringType())])
+    order = ("timestamp", *ENVELOPE_ID)
+    valid = messages.valid_records(messages.decode_messages(log, carry=order, fields=("id", name)))
+    stored = target.scan()
+    return target.replace(dedup.fill_from_earliest(stored, valid, name, order), schema)
+
+
+def add_target_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after the field ``author`` was added to it."""
+    return add_field(seeded_target(spark, tables_dir, "add-column"), _messages(spark, tables_dir), "author").scan()
 
 
 def target_append(spark: SparkSession, tables_dir: str) -> DataFrame:

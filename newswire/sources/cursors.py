@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newswire.operators.cursor import compact_cursors, current_cursors
+from newswire.operators.cursor import compact_cursors, current_cursors, is_false_cursor
+from newswire.sources.generations import Generations, path_exists, write_once
 
 CURSOR_SCHEMA = T.StructType(
     [
@@ -25,8 +26,6 @@ CURSOR_SCHEMA = T.StructType(
     ]
 )
 
-_GEN = "gen="
-
 
 class CursorStore:
     """Cursor history kept as Parquet generations under ``root``."""
@@ -34,28 +33,11 @@ class CursorStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self._kept = Generations(spark, root)
 
     def generations(self) -> list[int]:
         """Committed generation numbers, oldest first."""
-        jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        gens = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(_GEN):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    gens.append(int(name[len(_GEN):]))
-        return sorted(gens)
-
-    def _gen_path(self, n: int) -> str:
-        return f"{self.root}/{_GEN}{n:06d}"
+        return self._kept.complete()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, initial: DataFrame | None = None) -> "CursorStore":
@@ -64,14 +46,14 @@ class CursorStore:
         rows = initial if initial is not None else spark.createDataFrame([], CURSOR_SCHEMA)
         rows.select(*[F.col(f.name).cast(f.dataType) for f in CURSOR_SCHEMA.fields]).write.mode(
             "errorifexists"
-        ).parquet(store._gen_path(0))
+        ).parquet(store._kept.path(0))
         return store
 
     def history(self) -> DataFrame:
-        gens = self.generations()
-        if not gens:
+        latest = self._kept.latest()
+        if latest is None:
             return self.spark.createDataFrame([], CURSOR_SCHEMA)
-        return self.spark.read.schema(CURSOR_SCHEMA).parquet(self._gen_path(gens[-1]))
+        return self.spark.read.schema(CURSOR_SCHEMA).parquet(latest)
 
     def current(self) -> DataFrame:
         """One row per feed with its latest processed date."""
@@ -82,8 +64,7 @@ class CursorStore:
 
         Rows with a null date are not written, so an empty poll writes nothing.
         """
-        gens = self.generations()
-        target = self._gen_path(gens[-1] if gens else 0)
+        target = self._kept.latest() or self._kept.next()
         at = F.lit(written_at).cast("timestamp") if written_at else F.current_timestamp()
         rows = cursors.where(F.col("last_processed").isNotNull()).select(
             F.col("feed_id").cast("long"), F.col("last_processed").cast("date"), at.alias("written_at")
@@ -94,8 +75,23 @@ class CursorStore:
 
     def compact(self) -> DataFrame:
         """Replace the history by one row per feed, keeping every feed's cursor."""
-        gens = self.generations()
         summary = compact_cursors(self.history())
-        nxt = self._gen_path((gens[-1] + 1) if gens else 0)
-        summary.select("feed_id", "last_processed", "written_at").write.mode("errorifexists").parquet(nxt)
+        summary.select("feed_id", "last_processed", "written_at").write.mode("errorifexists").parquet(self._kept.next())
         return summary
+
+    def repair(self) -> DataFrame:
+        """Replace the history by its rows that can be true; returns the others, kept under ``root/false-rows``.
+
+        A second run finds no false row and changes nothing.
+        """
+        history = self.history()
+        kept = f"{self.root}/false-rows"
+        false = history.where(is_false_cursor())
+        if not false.isEmpty():
+            # Stored before they leave the history, so that none is lost if the run ends here.
+            generation = self._kept.next()
+            write_once(false, f"{kept}/from_{generation.rpartition('=')[2]}")
+            history.where(~is_false_cursor()).write.mode("errorifexists").parquet(generation)
+        if not path_exists(self.spark, kept):
+            return self.spark.createDataFrame([], CURSOR_SCHEMA)
+        return self.spark.read.schema(CURSOR_SCHEMA).option("recursiveFileLookup", "true").parquet(kept)

@@ -143,42 +143,80 @@ def entry_count(docs: DataFrame) -> DataFrame:
     ).withColumn("entries", F.when(F.col("entries") >= 0, F.col("entries")))
 
 
-def head_timestamp(docs: DataFrame) -> DataFrame:
-    """Publication instant of each fetch's first item, carried over empty fetches.
-
-    A fetch with items reports its position-0 pubDate (null when it does not
-    parse). A fetch without items (empty or corrupt) reports the value of the
-    same feed's latest earlier fetch that had an item, or null.
+def fetch_summaries(docs: DataFrame) -> DataFrame:
+    """Per fetch, what comparisons between fetches need, so that these don't parse documents again.
 
-    The carry is split by UTC day so that a busy feed is never scanned in one
-    task: a running window within (feed, day) finds the latest head of the
-    same day, and a window over one summary row per (feed, day) supplies the
-    head carried in from earlier days.
+    ``has_item``, ``own_head`` (publication instant of the first item, null when it has none that can
+    be read) and ``ids``, the distinct item ids that are neither null nor empty (null for a corrupt document).
     """
-    order = F.struct("fetched_at", "fetch_id")
-    fetches = parse_documents(docs).select(
+    items = F.col("items")
+    return parse_documents(docs).select(
         "fetch_id", "feed_id", "fetched_at",
-        utc_date(F.col("fetched_at")).alias("_day"),
-        (F.size("items") > 0).alias("has_item"),
-        parse_feed_timestamp(F.get(F.col("items"), 0)["pubDate"]).alias("own_head"),
+        F.coalesce(F.size(items) > 0, F.lit(False)).alias("has_item"),
+        parse_feed_timestamp(F.get(items, 0)["pubDate"]).alias("own_head"),
+        F.array_distinct(F.filter(items["guid"], lambda i: i != "")).alias("ids"),
     )
-    head = F.when(F.col("has_item"), F.struct(F.col("own_head").alias("ts")))
-    same_day = (
-        Window.partitionBy("feed_id", "_day").orderBy("fetched_at", "fetch_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def with_latest(fetches: DataFrame, value: Column, name: str, before: bool = False) -> DataFrame:
+    """Add the latest non-null ``value`` among a feed's fetches up to each one, or strictly ``before`` it.
+
+    Fetches are ordered by time and number. The search is split by UTC day so that a busy feed
+    is never scanned in one task: a running window finds the latest value of the same day, and a
+    window over one row per feed and day supplies the one carried in from earlier days.
+    """
+    fetches = fetches.withColumns({"_day": utc_date("fetched_at"), "_value": value})
+    same_day = Window.partitionBy("feed_id", "_day").orderBy("fetched_at", "fetch_id").rowsBetween(
+        Window.unboundedPreceding, -1 if before else 0
     )
-    with_day = fetches.withColumn("_in_day", F.last(head, ignorenulls=True).over(same_day))
     per_day = fetches.groupBy("feed_id", "_day").agg(
-        F.max_by(head, F.when(F.col("has_item"), order)).alias("_day_last")
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct("fetched_at", "fetch_id"))).alias("_last")
     )
-    earlier_days = (
-        Window.partitionBy("feed_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = per_day.select(
-        "feed_id", "_day", F.last("_day_last", ignorenulls=True).over(earlier_days).alias("_before")
+    earlier_days = Window.partitionBy("feed_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select("feed_id", "_day", F.last("_last", ignorenulls=True).over(earlier_days).alias("_carried"))
+    found = fetches.withColumn(name, F.last("_value", ignorenulls=True).over(same_day))
+    return found.join(carried, ["feed_id", "_day"]).withColumn(name, F.coalesce(name, "_carried")).drop("_day", "_value", "_carried")
+
+
+def with_position(fetches: DataFrame, name: str) -> DataFrame:
+    """Number each feed's fetches by time, split by UTC day like ``with_latest``."""
+    fetches = fetches.withColumn("_day", utc_date("fetched_at"))
+    days = fetches.groupBy("feed_id", "_day").agg(F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("feed_id").orderBy("_day")) - F.col("_n")
+    in_day = F.row_number().over(Window.partitionBy("feed_id", "_day").orderBy("fetched_at", "fetch_id"))
+    numbered = fetches.withColumn(name, in_day).join(days.select("feed_id", "_day", earlier.alias("_earlier")), ["feed_id", "_day"])
+    return numbered.withColumn(name, F.col(name) + F.col("_earlier")).drop("_day", "_earlier")
+
+
+def head_timestamp(fetches: DataFrame) -> DataFrame:
+    """Publication instant of each fetch's first item, carried over empty fetches.
+
+    Takes ``fetch_summaries``. A fetch with items reports its position-0 pubDate (null when it does not
+    parse). A fetch without items (empty or corrupt) reports the value of the
+    same feed's latest earlier fetch that had an item, or null.
+    """
+    head = F.when(F.col("has_item"), F.struct(F.col("own_head").alias("ts")))
+    return with_latest(fetches, head, "_head").select("fetch_id", "feed_id", F.col("_head.ts").alias("head_ts"))
+
+
+def coverage_gaps(fetches: DataFrame) -> DataFrame:
+    """Pairs of successive usable fetches of a feed without a common item: articles between may be lost.
+
+    Takes ``fetch_summaries``, stored. A fetch is usable when it has an item with an id. ``unusable_between``
+    counts the feed's other fetches between the two. Each comparison needs the ids of two
+    documents only, which a join brings together.
+    """
+    usable = F.size("ids") > 0
+    numbered = with_position(fetches.select("fetch_id", "feed_id", "fetched_at", F.coalesce(usable, F.lit(False)).alias("usable")), "_at")
+    place = F.when(F.col("usable"), F.struct(F.col("fetch_id").alias("id"), F.col("fetched_at").alias("time"), F.col("_at").alias("at")))
+    pairs = with_latest(numbered, place, "_prev", before=True).where("usable and _prev is not null")
+    ids = fetches.where(usable)
+    later, earlier = ids.select("fetch_id", "ids"), ids.select(F.col("fetch_id").alias("prev_fetch_id"), F.col("ids").alias("prev_ids"))
+    compared = pairs.withColumn("prev_fetch_id", F.col("_prev.id")).join(later, "fetch_id").join(earlier, "prev_fetch_id")
+    return compared.where(~F.arrays_overlap("ids", "prev_ids")).select(
+        "feed_id", "fetch_id", "prev_fetch_id", F.col("_prev.time").alias("gap_from"), F.col("fetched_at").alias("gap_to"),
+        (F.col("_at") - F.col("_prev.at") - 1).cast("long").alias("unusable_between"),
     )
-    joined = with_day.join(carried, ["feed_id", "_day"], "left")
-    return joined.select("fetch_id", "feed_id", F.coalesce("_in_day", "_before")["ts"].alias("head_ts"))
 
 
 # ---------------------------------------------------------------- fetching
@@ -195,7 +233,7 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
-def _fetcher(timeout: float):
+def _fetcher(timeout: float, at_once: int = 16):
     """The per-partition download function.
 
     Everything it needs is defined inside it, so it is shipped to Python
@@ -203,8 +241,27 @@ def _fetcher(timeout: float):
     """
     columns = [f.name for f in FETCH_SCHEMA.fields]
 
-    def fetch_one(url):
+    def decode(raw, header_charset):
+        """Text by byte-order mark, then header, XML declaration and UTF-8: the first that names a known charset."""
+        import codecs
         import re
+
+        # UTF-32 comes first, as its little-endian mark begins like that of UTF-16.
+        marks = [(codecs.BOM_UTF32_LE, "utf-32"), (codecs.BOM_UTF32_BE, "utf-32"), (codecs.BOM_UTF8, "utf-8-sig"),
+                 (codecs.BOM_UTF16_LE, "utf-16"), (codecs.BOM_UTF16_BE, "utf-16")]
+        declared = re.match(rb"""\s*<\?xml[^>]*encoding=["']([\w.:-]+)""", raw)
+        # Without a mark, zero bytes around the first "<" show 16-bit text.
+        wide = {b"<\0": "utf-16-le", b"\0<": "utf-16-be"}.get(raw[:2])
+        named = [next((name for mark, name in marks if raw.startswith(mark)), None), header_charset, wide,
+                 declared and declared[1].decode()]
+        for charset in filter(None, named):
+            try:
+                return raw.decode(charset, errors="replace")
+            except (LookupError, ValueError):
+                continue
+        return raw.decode("utf-8", errors="replace")
+
+    def fetch_one(url):
         import time
         import urllib.error
         import urllib.request
@@ -223,36 +280,43 @@ def _fetcher(timeout: float):
                     parts.append(part)
                     if time.monotonic() > deadline:
                         raise TimeoutError(f"not complete after {timeout} seconds")
-                raw = b"".join(parts)
-                declared = re.match(rb"""\s*<\?xml[^>]*encoding=["']([\w.-]+)""", raw)
-                charset = resp.headers.get_content_charset() or (declared[1].decode() if declared else "utf-8")
-                return resp.status, raw.decode(charset, errors="replace"), None
+                return resp.status, decode(b"".join(parts), resp.headers.get_content_charset()), None
         except urllib.error.HTTPError as exc:
             return exc.code, None, f"HTTP {exc.code}: {exc.reason}"
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
-    def fetch(batches):
+    def fetch_row(feed_id, url):
         import datetime
 
         import pandas
 
-        for pdf in batches:
-            for feed_id, url in zip(pdf["feed_id"], pdf["url"]):
-                at = datetime.datetime.now(datetime.timezone.utc)
-                status, body, error = fetch_one(url)
-                # One row at a time: a task holds one body, whatever the size of the batch.
-                row = (feed_id, url, status, body, error, pandas.Timestamp(at))
-                yield pandas.DataFrame([row], columns=columns)
+        at = datetime.datetime.now(datetime.timezone.utc)
+        return pandas.DataFrame([(feed_id, url, *fetch_one(url), pandas.Timestamp(at))], columns=columns)
+
+    def fetch(batches):
+        from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+
+        with ThreadPoolExecutor(at_once) as pool:
+            running = set()
+            for pdf in batches:
+                for feed_id, url in zip(pdf["feed_id"], pdf["url"]):
+                    running.add(pool.submit(fetch_row, feed_id, url))
+                    # A task holds at most this many bodies, whatever the size of the batch.
+                    while len(running) >= at_once:
+                        done, running = wait(running, return_when=FIRST_COMPLETED)
+                        yield from (request.result() for request in done)
+            yield from (request.result() for request in running)
 
     return fetch
 
 
-def feed_fetch(feeds: DataFrame, parallelism: int | None = None, timeout: float = 10.0) -> DataFrame:
+def feed_fetch(feeds: DataFrame, parallelism: int | None = None, timeout: float = 10.0, at_once: int = 16) -> DataFrame:
     """Download each feed's URL; one row per feed with the whole body or an error.
 
-    ``timeout`` bounds the seconds that one request takes from start to end. Text is decoded by the
-    response's charset, else by the XML declaration, else as UTF-8.
+    ``timeout`` bounds the seconds that one request takes from start to end, ``at_once`` the requests
+    that a task makes side by side. Text is decoded by its byte-order mark, the response's charset, the XML
+    declaration or as UTF-8, whichever comes first and is known.
 
     Fetching has side effects and Spark may recompute a plan, so callers
     should materialize the result once (``sources.feeds.materialize``) and use
@@ -260,7 +324,7 @@ def feed_fetch(feeds: DataFrame, parallelism: int | None = None, timeout: float
     """
     n = parallelism or max(1, feeds.sparkSession.sparkContext.defaultParallelism)
     spread = feeds.select(F.col("feed_id").cast("long"), F.col("url").cast("string")).repartition(n, "feed_id")
-    return spread.mapInPandas(_fetcher(timeout), FETCH_SCHEMA)
+    return spread.mapInPandas(_fetcher(timeout, at_once), FETCH_SCHEMA)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

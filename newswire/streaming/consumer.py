@@ -5,7 +5,7 @@ Each micro-batch (``foreachBatch``):
 1. decodes every payload once;
 2. writes malformed and id-less messages to a reject folder;
 3. keeps the earliest valid message per id, by (topic, partition, offset);
-4. drops ids already in the target, re-reading the target's keys every batch;
+4. drops ids already in the target, reading the parts of it that they can be in;
 5. appends the rest.
 
 Stored rows are never updated, so replaying messages (a new checkpoint, or a
@@ -16,15 +16,16 @@ present and stops; the caller blocks until then.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newswire.operators.dedup import earliest_per_key, new_rows_by_lookup
 from newswire.operators.messages import decode_messages, valid_records
-from newswire.spec import RECORD_FIELDS
+from newswire.sources.generations import write_once
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -38,44 +39,47 @@ PROGRESS_SCHEMA = T.StructType(
 
 @dataclass
 class InsertIfAbsent:
-    """The per-batch load step; usable from ``foreachBatch`` or on a batch DataFrame."""
+    """The per-batch load step; usable from ``foreachBatch`` or on a batch DataFrame.
+
+    It stores the fields that the target has. Rejects and progress of batch ``n`` go to folders named by
+    ``run`` and ``n``. A batch that is repeated finds what its first attempt completed and leaves that alone.
+    """
 
     target: object
     reject_path: str | None = None
     progress_path: str | None = None
     key: str = "id"
     order: tuple[str, ...] = ("topic", "partition", "offset")
+    run: str = "0"
     history: list = field(default_factory=list)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_messages(batch, carry=self.order + ("value",)).persist()
+        fields = self.target.schema.names
+        own = f"run={self.run}/batch_id={batch_id}"
+        decoded = decode_messages(batch, carry=self.order + ("value",), fields=fields, key=self.key).persist()
+        first = earliest_per_key(valid_records(decoded).drop("value"), self.key, self.order)
+        new = new_rows_by_lookup(first, self.target.keys(decoded), self.key).select(*fields).persist()
         try:
-            read_obs, ins_obs = Observation(), Observation()
-            counted = decoded.observe(
-                read_obs,
-                F.count(F.lit(1)).alias("n"),
-                F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejected"),
-            )
+            bad = F.col("reject_reason").isNotNull()
+            read, rejected = decoded.agg(F.count("*"), F.count_if(bad)).first()
             if self.reject_path:
-                # The batch's counts are observed by the same pass that writes its rejects.
-                rejects = counted.where(F.col("reject_reason").isNotNull()).select(
-                    *self.order, "value", "reject_reason", F.lit(batch_id).alias("batch_id")
-                )
-                rejects.write.mode("append").parquet(self.reject_path)
-            else:
-                counted.write.format("noop").mode("overwrite").save()
-            rejected = int(read_obs.get["rejected"])
-            first = earliest_per_key(valid_records(decoded).drop("value"), self.key, self.order)
-            new = new_rows_by_lookup(first, self.target.keys(), self.key).select(*RECORD_FIELDS)
-            new = new.observe(ins_obs, F.count(F.lit(1)).alias("n"))
+                write_once(decoded.where(bad).select(*self.order, "value", "reject_reason"), f"{self.reject_path}/{own}")
+            row = (int(batch_id), read, rejected, new.count())
+            if self.progress_path:
+                # Written before the rows: a repeated batch no longer finds them new.
+                progress = spark.createDataFrame([row], PROGRESS_SCHEMA).drop("batch_id")
+                write_once(progress, f"{self.progress_path}/{own}")
             self.target.append(new)
-            row = (int(batch_id), int(read_obs.get["n"]), rejected, int(ins_obs.get["n"]))
             self.history.append(row)
-            if self.progress_path:
-                spark.createDataFrame([row], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
         finally:
             decoded.unpersist()
+            new.unpersist()
+
+
+def read_progress(spark: SparkSession, path: str) -> DataFrame:
+    """The progress rows that consumers stored under ``path``."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).select(*PROGRESS_SCHEMA.names)
 
 
 def run_to_completion(stream: DataFrame, handler, checkpoint: str, name: str | None = None):
@@ -101,7 +105,9 @@ def consume(stream: DataFrame, target, checkpoint: str, reject_path: str | None
     The target is created first when it does not exist yet.
     """
     target.ensure()
-    step = InsertIfAbsent(target, reject_path=reject_path, progress_path=progress_path)
+    # Batches are numbered per checkpoint, which a restart keeps.
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    step = InsertIfAbsent(target, reject_path=reject_path, progress_path=progress_path, run=run)
     run_to_completion(stream, step, checkpoint)
     return step
 
