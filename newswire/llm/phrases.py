@@ -1,9 +1,10 @@
 """Phrase mining: word sequences that occur together more often than their parts suggest.
 
-1. The table is read as a few shards. In each, phrases are counted in full; those that reach the
-   shard's part of the support stay. A phrase that is frequent overall is so in some shard.
-2. Short phrases are mined first. A longer one is counted only if all word pairs in it stayed.
-3. What stayed in any shard is counted over the whole table, as text, which settles the support.
+1. The table is read as a few shards. In each, phrases are counted in full, by hash; those that reach
+   the shard's part of the support are candidates. A phrase that is frequent overall is so in some shard.
+2. Candidates stay if their counts from all shards add up to the support.
+3. Short phrases are mined first. A longer one is counted only if all words or word pairs in it stayed.
+4. What stayed is counted over the whole table once more, as text, which settles the support.
 
 What stayed is kept as a bit map of fixed size, by hash. Two phrases that share a bit only cost
 a count more; they change no result.
@@ -56,20 +57,24 @@ def _language_keys(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def _mine(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], shards: int, pairs) -> Iterator[pa.RecordBatch]:
-    """``(key, shard, n)``: how often phrases occur in a run of texts."""
+def _mine(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], shards: int, inner) -> Iterator[pa.RecordBatch]:
+    """``(key, shard, n)``: how often phrases occur in a run of texts.
+
+    ``inner`` has the phrases that stayed of the size mined before, 1 or 2; all in a phrase must be among them.
+    """
+    step = sizes[0] - 1
     shard = TaskContext.get().partitionId() % shards
     for batch in batches:
         languages = _language_keys(batch.column(2))
         for words in scan_words(_readable(batch.column(0)), CHUNK_BYTES):
-            if pairs:
-                begins, keys = _phrases(words, languages, 2)
+            if inner:
+                begins, keys = _phrases(words, languages, step)
                 stayed = np.zeros(len(words.hashes) + LONGEST, bool)
-                stayed[begins] = may_hold(pairs.value, keys)
+                stayed[begins] = may_hold(inner.value, keys)
             for size in sizes:
                 begins, keys = _phrases(words, languages, size)
-                if pairs:
-                    keys = keys[np.logical_and.reduce([stayed[begins + i] for i in range(size - 1)])]
+                if inner:
+                    keys = keys[np.logical_and.reduce([stayed[begins + i] for i in range(size - step + 1)])]
                 keys, counts = np.unique(keys, return_counts=True)
                 columns = keys.view(np.int64), np.full(len(keys), shard, np.int32), counts.astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "shard", "n"])
@@ -105,7 +110,7 @@ def _counted(names: list[str], size: int, phrases: list[bytes], counts: np.ndarr
 
 
 def frequent_phrases(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = 30, shards: int = 5,
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = 30, shards: int = 3,
 ) -> DataFrame:
     """``(lang, size, phrase, n)``: exact counts of all phrases of 1 to 4 words found ``min_count`` times in a language.
 
@@ -116,12 +121,15 @@ def frequent_phrases(
     share = -(-min_count // shards)
     broadcast = docs.sparkSession.sparkContext.broadcast
 
-    def mined(sizes: tuple[int, ...], pairs=None) -> np.ndarray:
-        counts = texts.mapInArrow(lambda batches: _mine(batches, sizes, shards, pairs), "key long, shard int, n long")
-        return bit_map(counts.groupBy("key", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= share).select("key"))
+    def mined(*sizes: int, inner=None) -> np.ndarray:
+        counts = texts.mapInArrow(lambda batches: _mine(batches, sizes, shards, inner), "key long, shard int, n long")
+        in_shard = [F.sum(F.when(F.col("shard") == s, F.col("n")).otherwise(0)).alias(f"n{s}") for s in range(shards)]
+        candidates = counts.groupBy("key").agg(*in_shard).where(" or ".join(f"n{s} >= {share}" for s in range(shards)))
+        return bit_map(candidates.where(" + ".join(f"n{s}" for s in range(shards)) + f" >= {min_count}").select("key"))
 
-    short = mined((1, 2))
-    candidates = broadcast(short | mined((3, 4), broadcast(short)))
+    words = mined(1)
+    pairs = mined(2, inner=broadcast(words))
+    candidates = broadcast(words | pairs | mined(3, 4, inner=broadcast(pairs)))
     counts = texts.mapInArrow(lambda batches: _count(batches, candidates), "lang string, size int, phrase binary, n long")
     whole = counts.groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
     return whole.where((F.col("n") >= min_count) | (F.col("size") == 0))
@@ -129,7 +137,7 @@ def frequent_phrases(
 
 def collocations(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = 30, cover_percent: int = 80,
-    top: int = 2000, shards: int = 5,
+    top: int = 2000, shards: int = 3,
 ) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: each language's ``top`` phrases of 2 to 4 words.
 
