@@ -86,12 +86,13 @@ def _slice_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
 
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """``(id, n_shingles, set_key, slices)`` per row."""
+    """``(id, n_shingles, set_key, set_id, slices)`` per row; equal sets have equal ids, others hardly ever."""
     for batch in batches:
         at = 0
         for words in scan_words(batch.column(1), CHUNK_BYTES, lower_ascii=True):
             sets = [np.unique(s) for s in shingle_sets(words, size)]
-            set_keys = [np.array([s.sum(), mix(s).sum()], np.uint64).tobytes() if len(s) else None for s in sets]
+            sums = np.array([(s.sum(), mix(s).sum()) for s in sets], np.uint64)
+            set_keys = [pair.tobytes() if len(s) else None for pair, s in zip(sums, sets)]
             ends, keys = np.zeros(len(sets), np.int64), np.empty(0, np.uint64)
             if any(map(len, sets)):
                 owners, keys = _slice_keys(sets, percent)
@@ -99,43 +100,40 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
                 ends = np.cumsum(np.bincount(owners, minlength=len(sets)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_keys, pa.binary()),
+                    batch.column(0).slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(set_keys, pa.binary()), pa.array(mix(sums[:, 0] ^ mix(sums[:, 1])).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(keys.view(np.int64))),
                 ],
-                ["id", "n_shingles", "set_key", "slices"],
+                ["id", "n_shingles", "set_key", "set_id", "slices"],
             )
             at += len(sets)
 
 
 def _shared_slices(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """``(id, slice)`` for the slices that other sets may have too."""
+    """``(set_id, slice)`` for the slices that other sets may have too."""
     for batch in batches:
-        lists = batch.column(1)
+        # Copies of a set have the same slices, so one of them speaks for all.
+        at = np.unique(batch.column(0).to_numpy(), return_index=True)[1]
+        lists = batch.column(1).take(pa.array(at))
         keys = lists.flatten().to_numpy()
         stay = np.flatnonzero(may_hold(shared.value, keys.view(np.uint64)))
-        owners = np.repeat(batch.column(0).to_numpy(), np.diff(lists.offsets.to_numpy()))
-        yield pa.RecordBatch.from_arrays([pa.array(owners[stay]), pa.array(keys[stay])], ["id", "slice"])
+        owners = np.repeat(batch.column(0).to_numpy()[at], np.diff(lists.offsets.to_numpy()))
+        yield pa.RecordBatch.from_arrays([pa.array(owners[stay]), pa.array(keys[stay])], ["set_id", "slice"])
 
 
-def _sets_of(batches: Iterator[pa.RecordBatch], size: int, wanted) -> Iterator[pa.RecordBatch]:
-    """``(id, shingles)`` of the wanted texts: the sorted distinct shingle hashes as bytes."""
-    for batch in batches:
-        batch = batch.filter(pa.array(may_hold(wanted.value, batch.column(2).to_numpy().view(np.uint64))))
-        sets = [
-            np.unique(s).tobytes()
-            for words in scan_words(batch.column(1), CHUNK_BYTES, lower_ascii=True)
-            for s in shingle_sets(words, size)
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+def _sets(texts: pd.Series, size: int) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    column = pa.array(texts, pa.binary())
+    return [np.unique(s) for words in scan_words(column, CHUNK_BYTES, lower_ascii=True) for s in shingle_sets(words, size)]
 
 
 class _Region:
     """Texts in the memory of one task, and what has been linked among them."""
 
-    def __init__(self, ids: np.ndarray, shingles: pd.Series, percent: int):
+    def __init__(self, ids: np.ndarray, sets: list[np.ndarray], percent: int):
         self.ids, self.percent, self.window = ids, percent, 1 - percent / 100
-        self.sizes = shingles.str.len().to_numpy() // 8
-        numbers = np.unique(np.frombuffer(b"".join(shingles), np.uint64), return_inverse=True)[1]
+        self.sizes = np.array([len(s) for s in sets])
+        numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
         self.sets = np.split(numbers, np.cumsum(self.sizes)[:-1])
         self.marks = np.zeros(len(numbers) + 1, bool)
         self.part = np.arange(len(ids))
@@ -150,7 +148,7 @@ class _Region:
     def distances(self, i: int, others: np.ndarray) -> np.ndarray:
         """Distances from text ``i``; texts close enough are linked to it."""
         shared = self.shared(i, others)
-        union = self.sizes[others] + self.sizes[i] - shared
+        union = np.maximum(self.sizes[others] + self.sizes[i] - shared, 1)
         for j in others[100 * shared >= self.percent * union]:
             if self.part[j] != self.part[i]:
                 self.links.append((self.ids[i], self.ids[j]))
@@ -188,33 +186,32 @@ class _Region:
                 self.compare(i, near[other[reach]])
 
 
-def _joined(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _joined(members: pd.DataFrame, percent: int, shingle: int) -> pd.DataFrame:
     """Links that join the parts of one region; members that are not ``own`` need no links to each other."""
-    members = members.sort_values("own", ascending=False).drop_duplicates(["id", "shingles"])
-    region = _Region(members["id"].to_numpy(), members["shingles"], percent)
+    members = members.sort_values("own", ascending=False).drop_duplicates(["id", "text"])
+    region = _Region(members["id"].to_numpy(), _sets(members["text"], shingle), percent)
     everyone = np.arange(len(members))
     region.join(everyone[members["own"].to_numpy()], everyone)
     return pd.DataFrame(region.links, columns=["a", "b"], dtype="int64")
 
 
-def _to_pivots(members: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+def _to_pivots(members: pd.DataFrame, pivots: pd.DataFrame, shingle: int) -> pd.DataFrame:
     """Distance of each member from its region's pivots, in the order of their ids."""
     pivots = pivots.sort_values("id")
-    sets = [np.frombuffer(s, np.uint64) for s in pivots["shingles"]]
-    rows = []
-    for own in (np.frombuffer(s, np.uint64) for s in members["shingles"]):
+    sets, rows = _sets(pivots["text"], shingle), []
+    for own in _sets(members["text"], shingle):
         shared = [len(np.intersect1d(own, s, assume_unique=True)) for s in sets]
-        rows.append([1 - n / (len(own) + len(s) - n) for n, s in zip(shared, sets)])
+        rows.append([1 - n / max(len(own) + len(s) - n, 1) for n, s in zip(shared, sets)])
     lists = lambda values: pd.Series(values, members.index, dtype=object)
     return members[["component", "id", "n_shingles"]].assign(
         away=lists(rows), pivots=lists([pivots["id"].tolist()] * len(rows))
     )
 
 
-def _divided(members: DataFrame, percent: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+def _divided(members: DataFrame, percent: int, shingle: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Links to the pivots of large regions, and the cells that are left to join.
 
-    ``members`` has ``(component, id, n_shingles, shingles, blocks)``. A cell holds the texts nearest to
+    ``members`` has ``(component, id, n_shingles, text, blocks)``. A cell holds the texts nearest to
     its pivot that did not become part of the region's largest part, as ``own``, and all texts
     within the window. Both are dealt out in blocks, each pair of blocks being one ``cell``.
     """
@@ -225,7 +222,8 @@ def _divided(members: DataFrame, percent: int, block_shingles: int) -> tuple[Dat
     copies = pivots.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     measured = stored(
         salted.groupBy("component", "salt").cogroup(copies.groupBy("component", "salt")).applyInPandas(
-            _to_pivots, "component long, id long, n_shingles long, away array<double>, pivots array<long>"
+            lambda rows, pivots: _to_pivots(rows, pivots, shingle),
+            "component long, id long, n_shingles long, away array<double>, pivots array<long>"
         ),
         "pivot-distances",
     )
@@ -272,38 +270,36 @@ def similar_texts(
     described = stored(
         source.mapInArrow(
             lambda batches: _describe(batches, shingle, percent),
-            "id long, n_shingles long, set_key binary, slices array<long>",
+            "id long, n_shingles long, set_key binary, set_id long, slices array<long>",
         ),
         "slices",
     )
-    classes = described.where("id is not null and n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
-    first = stored(
-        described.join(classes, (F.col("id") == F.col("first_id")) & (described.set_key == classes.set_key), "left_semi"),
-        "distinct-sets",
-    )
+    sets = described.where("id is not null and n_shingles > 0")
     regions = stored(
-        first.select("id", F.explode("slices").alias("slice")).groupBy("slice")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("slice", "low"),
+        sets.select("set_id", F.explode("slices").alias("slice")).groupBy("slice")
+        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("slice", "low"),
         "regions",
     )
     shared = broadcast(bit_map(regions.select("slice")))
-    members = first.select("id", "slices").mapInArrow(lambda batches: _shared_slices(batches, shared), "id long, slice long")
-    met = connected_components(members.join(regions, "slice").select("id", "low"), "id", "low")
-    grouped = stored(met.join(first.select("id", "n_shingles"), "id").dropDuplicates(["id"]), "regions-of-texts")
+    members = sets.select("set_id", "slices").mapInArrow(lambda batches: _shared_slices(batches, shared), "set_id long, slice long")
+    met = connected_components(members.join(regions, "slice").select("set_id", "low"), "set_id", "low")
+    classes = sets.groupBy("set_key").agg(*(F.min(c).alias(c) for c in ("id", "set_id", "n_shingles")))
+    grouped = stored(classes.join(met.withColumnRenamed("id", "set_id"), "set_id").select("component", "id", "n_shingles"), "grouped")
     wanted = broadcast(bit_map(grouped.select(F.xxhash64("id"))))
-    sets = source.withColumn("hash", F.xxhash64("id")).where("id is not null").mapInArrow(
-        lambda batches: _sets_of(batches, shingle, wanted), "id long, shingles binary"
-    )
+    may_be_wanted = F.pandas_udf(lambda hashes: pd.Series(may_hold(wanted.value, hashes.to_numpy().view(np.uint64))), "boolean")
     weights = grouped.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    sized = stored(grouped.join(weights, "component").join(sets, "id"), "sets")
-    whole = sized.where("blocks = 1").select("component", "id", "shingles", F.lit(True).alias("own"))
-    links = whole.groupBy("component").applyInPandas(lambda rows: _joined(rows, percent), "a long, b long")
+    sized = stored(
+        grouped.join(weights, "component").join(source.where(may_be_wanted(F.xxhash64("id"))), "id"), "grouped-texts"
+    )
+    joined = lambda rows: _joined(rows, percent, shingle)
+    whole = sized.where("blocks = 1").select("component", "id", "text", F.lit(True).alias("own"))
+    links = whole.groupBy("component").applyInPandas(joined, "a long, b long")
     large = sized.where("blocks > 1")
     if not large.isEmpty():
-        to_pivots, cells = _divided(large, percent, block_shingles)
-        parts = cells.join(large.select("id", "shingles"), "id").groupBy("component", "cell")
-        links = links.union(to_pivots).union(parts.applyInPandas(lambda rows: _joined(rows, percent), "a long, b long"))
-    copies = described.join(classes, "set_key").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
+        to_pivots, cells = _divided(large, percent, shingle, block_shingles)
+        parts = cells.join(large.select("id", "text"), "id").groupBy("component", "cell")
+        links = links.union(to_pivots).union(parts.applyInPandas(joined, "a long, b long"))
+    copies = described.join(classes.select("set_key", F.col("id").alias("b")), "set_key").select(F.col("id").alias("a"), "b")
     found = connected_components(links.union(copies), "a", "b")
     return described.join(found, "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component_id")
