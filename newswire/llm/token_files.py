@@ -24,6 +24,7 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,19 +50,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self.end = end_id.to_bytes(self.width, "little")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        """Each text's ids and the end id, ``width`` bytes each."""
-        split = [(t or b"").split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and where each text's end."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-            new = {w for words in split for w in words}
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array("HI"[self.width // 4], e.ids).tobytes()) for w, e in zip(new, coded))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words)) + self.end
+            new = distinct
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, array("HI"[self.width // 4], e.ids).tobytes()) for w, e in zip(new, found))
+        spelled = [*map(self.known.__getitem__, distinct), self.end]
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) // self.width
+        bounds = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+        # The end id counts as one more word behind each text.
+        order = np.insert(coded.indices.to_numpy().astype(np.int64), bounds, len(distinct))
+        sizes = lengths[order]
+        ends = np.cumsum(sizes)
+        source = np.repeat((np.cumsum(lengths) - lengths)[order] - (ends - sizes), sizes) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(spelled), f"<u{self.width}")[source], ends[bounds + np.arange(len(bounds))]
 
 
 #: One encoder for all tasks of a worker.
@@ -81,21 +91,23 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     store.create_dir(path, recursive=True)
     shard, encoder = TaskContext.get().partitionId(), _encoder(tokenizer, end_id)
     name = f"{shard:06d}-{uuid.uuid4().hex[:12]}"
-    ids, ends = [np.empty(0, np.int64)], [0]
+    ids, ends, size = [np.empty(0, np.int64)], [np.zeros(1, np.int64)], 0
     with store.open_output_stream(f"{path}/{name}.tokens") as out:
         for batch in batches:
             ids.append(batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False))
-            for first in range(0, len(batch), 64):
-                for tokens in encoder.encode(batch.column("text").slice(first, 64).to_pylist()):
-                    out.write(tokens)
-                    ends.append(ends[-1] + len(tokens) // encoder.width)
+            for first in range(0, len(batch), 256):
+                tokens, stops = encoder.encode(batch.column("text").slice(first, 256))
+                out.write(tokens.tobytes())
+                ends.append(size + stops)
+                size += len(tokens)
     if len(ends) == 1:
         return
-    for kind, values in (("offsets", np.array(ends, "<u8")), ("ids", np.concatenate(ids).astype("<i8"))):
+    ends = np.concatenate(ends)
+    for kind, values in (("offsets", ends.astype("<u8")), ("ids", np.concatenate(ids).astype("<i8"))):
         with store.open_output_stream(f"{path}/{name}.{kind}") as out:
             out.write(values.tobytes())
     yield pa.RecordBatch.from_pydict(
-        {"shard": pa.array([shard], pa.int32()), "name": [name], "n_docs": [len(ends) - 1], "n_tokens": [ends[-1]], "width": pa.array([encoder.width], pa.int32())}
+        {"shard": pa.array([shard], pa.int32()), "name": [name], "n_docs": [len(ends) - 1], "n_tokens": [size], "width": pa.array([encoder.width], pa.int32())}
     )
 
 
@@ -112,7 +124,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     written = (
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
         .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
         .sortWithinPartitions("id")
         .mapInArrow(lambda batches: _write_shard(batches, f"{folder}/shards", tokenizer, end_id), SHARD)
@@ -153,6 +165,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit integers, whatever their width in the file.
     """
     index = spark.read.schema(f"{SHARD}, base long").parquet(f"{folder}/index")
-    return index.repartition("shard").mapInArrow(
+    # A stated number keeps the few rows of the index apart, so that many tasks read the files.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return index.repartition(tasks, "shard").mapInArrow(
         lambda batches: _read_shards(batches, f"{folder}/shards"), "id long, start long, n_tokens long, ids_crc32 long"
     )
