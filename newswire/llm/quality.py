@@ -64,13 +64,15 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.argsort(common)
     for batch in batches:
         columns = [[] for _ in range(7)]
-        for words in scan_words(batch.column("text"), lower_ascii=True):
+        text = batch.column("text")
+        # Windows repeat in the same spelling only; common words count in any.
+        for words, lowered in zip(scan_words(text), scan_words(text, lower_ascii=True)):
             texts, owner = len(words.bounds) - 1, np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-            own = batch.column("text").slice(words.first, texts).to_pylist()
+            own = text.slice(words.first, texts).to_pylist()
             edges = np.cumsum([0] + [len(t or b"") for t in own])
             chars = np.bincount(np.repeat(np.arange(texts) * 8, np.diff(edges)) + kinds[words.data], minlength=8 * texts).reshape(-1, 8)
-            place = np.minimum(np.searchsorted(common[order], words.hashes), len(common) - 1)
-            known = np.where(common[order][place] == words.hashes, order[place] + 1, 0)
+            place = np.minimum(np.searchsorted(common[order], lowered.hashes), len(common) - 1)
+            known = np.where(common[order][place] == lowered.hashes, order[place] + 1, 0)
             size = len(common) + 1
             counts = np.bincount(owner * size + known, minlength=size * texts).reshape(-1, size)
             for column, values in zip(columns, (
@@ -132,9 +134,10 @@ def quality_rules(
         ),
         "measures",
     )
-    references = _reference(measured, "chars").alias("a").join(
+    # One row per language. Read back, its size is known, so the planner sends it to all rows while it is small.
+    references = stored(_reference(measured, "chars").alias("a").join(
         _reference(measured, "common").alias("b"), F.col("a.lang").eqNullSafe(F.col("b.lang"))
-    ).select("a.lang", "chars_shares", "common_shares")
+    ).select("a.lang", "chars_shares", "common_shares"), "references")
     judged = measured.alias("m").join(references.alias("r"), F.col("m.lang").eqNullSafe(F.col("r.lang"))).select(
         "m.*",
         F.when(F.col("word_chars") > 0, _distance(F.col("chars"), F.col("chars_shares"))).alias("char_distance"),

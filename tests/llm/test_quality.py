@@ -27,7 +27,8 @@ def test_measures_and_verdicts(spark):
     prose = lambda n: " ".join(rng.choices(COMMON_WORDS[:28], k=n // 2) + [f"{a}{b}ing" for a in "bcdfg" for b in "aeiou"] * (n // 50))
     clean = {i: "\n".join(prose(60) for _ in range(6)) for i in range(40)}
     junk = {100: "### $$$ %%% &&& " * 3 + " ".join(f"x{i}***" for i in range(300)), 101: " ".join(f"{i * 7919}" for i in range(300)),
-            102: "same words again " * 50, 103: "too short", 104: None, 105: "", 106: " \n \n", 107: "a\nb\na\n a\n\né*é 和平\x0bx"}
+            102: "same words again " * 50, 103: "too short", 104: None, 105: "", 106: " \n \n", 107: "a\nb\na\n a\n\né*é 和平\x0bx",
+            108: "The cat sat, the cat sat, The cat sat. THE CAT SAT the cat sat"}
     rows = [(t, i, None if i % 7 == 0 else "en") for i, t in (clean | junk).items()]
     got = {r.id: r for r in quality_rules(spark.createDataFrame(rows, "text string, doc_id long, lang string")).collect()}
     for text, i, _ in rows:
