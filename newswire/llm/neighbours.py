@@ -143,8 +143,8 @@ def nearest_neighbours(
         )
 
     # Of equal vectors, no query needs more than the k + 1 smallest ids.
-    copies = usable(table).withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("id"))).where(F.col("copy") <= k + 1)
-    distinct = copies.where("copy = 1")
+    copies = usable(table).withColumn("copy", F.dense_rank().over(Window.partitionBy("key").orderBy("id"))).where(F.col("copy") <= k + 1)
+    distinct = copies.where("copy = 1").dropDuplicates(["key"])
     shards = max(1, -(-distinct.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
     dealt = distinct.withColumn("shard", (F.pmod("key", F.lit(shards)) + F.col("size") * shards).cast("long"))

@@ -34,3 +34,10 @@ def test_odd_vectors_and_small_tables(spark):
     got = [tuple(r) for r in nearest_neighbours(table, table).orderBy("query_id", "rank").collect()]
     assert got == [(0, 1, 1, 1.0), (0, 2, 2, 0.5), (1, 1, 0, 1.0), (1, 2, 2, 0.5), (2, 1, 0, 0.5), (2, 2, 1, 0.5)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_equal_vectors_in_repeated_rows(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(25)] * 3 + [(100, [0.5, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id = 24").limit(1)).orderBy("rank").collect()
+    assert [(r["rank"], r.id, r.score) for r in found] == [(i + 1, i, 5.0) for i in range(20)]
