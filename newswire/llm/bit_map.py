@@ -7,13 +7,27 @@ fuller the map, so a map may only save work and never decide a result.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 16 MiB, whatever the number of hashes.
 MAP_BITS = 27
 
 
+#: Bits of a hash that are enough to look for what may go into a map; shorter rows are shuffled faster.
+SHORT_BITS = 40
+
+
+def shortened(name: str) -> Column:
+    """The upper ``SHORT_BITS`` of a 64-bit hash as a small number."""
+    return F.shiftrightunsigned(name, 64 - SHORT_BITS)
+
+
+def lengthened(name: str) -> Column:
+    """A shortened hash in its old place, as ``bit_map`` takes it."""
+    return F.shiftleft(name, 64 - SHORT_BITS)
+
+
 def bit_map(hashes: DataFrame) -> np.ndarray:
     """The map of a one-column table of hashes; Spark puts it together."""
     place = F.shiftrightunsigned(hashes.columns[0], 64 - MAP_BITS)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newswire.llm.bit_map import bit_map, may_hold
+from newswire.llm.bit_map import bit_map, lengthened, may_hold, shortened
 from newswire.llm.storage import stored
 from newswire.llm.words import Words, mix, scan_words
 
@@ -37,10 +37,18 @@ _READ_AS[list(b".,;:!?\n\x0b\x0c\r")] = 10
 
 def _readable(column: pa.Array) -> pa.Array:
     """The texts with letters and separators unified, byte by byte."""
-    column = pa.concat_arrays([column.cast(pa.large_binary()).fill_null(b"")])
-    _, offsets, data = column.buffers()
-    data = pa.py_buffer(_READ_AS[np.frombuffer(data, np.uint8)]) if data else data
-    return pa.Array.from_buffers(pa.large_binary(), len(column), [None, offsets, data], offset=column.offset)
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    buffers = [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(_READ_AS[data])]
+    return pa.Array.from_buffers(pa.large_binary(), len(column), buffers)
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, to copy little text at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
 
 
 def _phrases(words: Words, languages: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +72,7 @@ def _mine(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], shards: int
     """
     step = sizes[0] - 1
     shard = TaskContext.get().partitionId() % shards
-    for batch in batches:
+    for batch in _in_parts(batches):
         languages = _language_keys(batch.column(2))
         for words in scan_words(_readable(batch.column(0)), CHUNK_BYTES):
             if inner:
@@ -82,7 +90,7 @@ def _mine(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], shards: int
 
 def _count(batches: Iterator[pa.RecordBatch], candidates) -> Iterator[pa.RecordBatch]:
     """``(lang, size, phrase, n)`` of candidates in a run of texts; size 0 counts all words."""
-    for batch in batches:
+    for batch in _in_parts(batches):
         names, languages = batch.column(1).to_pylist(), _language_keys(batch.column(2))
         for words in scan_words(_readable(batch.column(0)), CHUNK_BYTES):
             text = np.repeat(np.arange(words.first, words.first + len(words.bounds) - 1), np.diff(words.bounds))
@@ -124,8 +132,8 @@ def frequent_phrases(
     def mined(*sizes: int, inner=None) -> np.ndarray:
         counts = texts.mapInArrow(lambda batches: _mine(batches, sizes, shards, inner), "key long, shard int, n long")
         in_shard = [F.sum(F.when(F.col("shard") == s, F.col("n")).otherwise(0)).alias(f"n{s}") for s in range(shards)]
-        candidates = counts.groupBy("key").agg(*in_shard).where(" or ".join(f"n{s} >= {share}" for s in range(shards)))
-        return bit_map(candidates.where(" + ".join(f"n{s}" for s in range(shards)) + f" >= {min_count}").select("key"))
+        candidates = counts.groupBy(shortened("key").alias("key")).agg(*in_shard).where(" or ".join(f"n{s} >= {share}" for s in range(shards)))
+        return bit_map(candidates.where(" + ".join(f"n{s}" for s in range(shards)) + f" >= {min_count}").select(lengthened("key").alias("key")))
 
     words = mined(1)
     pairs = mined(2, inner=broadcast(words))
