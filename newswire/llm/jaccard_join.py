@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newswire.llm.bit_map import bit_map, may_hold
+from newswire.llm.bit_map import bit_map, lengthened, may_hold, shortened
 from newswire.llm.components import connected_components
 from newswire.llm.near_duplicates import shingle_sets
 from newswire.llm.storage import stored
@@ -275,13 +275,13 @@ def similar_texts(
         "slices",
     )
     sets = described.where("id is not null and n_shingles > 0")
-    regions = stored(
-        sets.select("set_id", F.explode("slices").alias("slice")).groupBy("slice")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("slice", "low"),
-        "regions",
+    repeated = sets.select(F.explode("slices").alias("slice")).groupBy(shortened("slice").alias("slice")).count().where("count > 1")
+    shared = broadcast(bit_map(repeated.select(lengthened("slice").alias("slice"))))
+    members = stored(
+        sets.select("set_id", "slices").mapInArrow(lambda batches: _shared_slices(batches, shared), "set_id long, slice long"),
+        "shared-slices",
     )
-    shared = broadcast(bit_map(regions.select("slice")))
-    members = sets.select("set_id", "slices").mapInArrow(lambda batches: _shared_slices(batches, shared), "set_id long, slice long")
+    regions = members.groupBy("slice").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     met = connected_components(members.join(regions, "slice").select("set_id", "low"), "set_id", "low")
     classes = sets.groupBy("set_key").agg(*(F.min(c).alias(c) for c in ("id", "set_id", "n_shingles")))
     grouped = stored(classes.join(met.withColumnRenamed("id", "set_id"), "set_id").select("component", "id", "n_shingles"), "grouped")
