@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from newswire.llm import jaccard_join as jj
@@ -57,3 +59,25 @@ def test_repeated_rows_and_empty_tables(spark):
     found = jj.similar_texts(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(tuple(r) for r in found) == [(1, 2, 1), (3, 1, 1), (3, 2, 1), (3, 2, 1), (3, 2, 1)]
     assert jj.similar_texts(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_region_needs_little_memory_for_its_shingles():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**64, 10_000, dtype=np.uint64)) for _ in range(100)]
+    shingles, same = sum(map(len, sets)), sets[0]
+    sets.append(same.copy())
+    tracemalloc.start()
+    region = jj._Region(np.arange(101), sets, 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * shingles
+    assert region.shared(0, np.array([1, 100])).tolist() == [0, len(same)]
+
+
+def test_sets_meet_once_per_pair_and_copies_do_not():
+    rng = np.random.default_rng(4)
+    slices = rng.integers(0, 2**64, 500, dtype=np.uint64)
+    pack = lambda owner, keys: (keys.tobytes(), np.full(len(keys), owner, np.uint32).tobytes())
+    rows = [pack(7, slices), pack(7, slices), pack(4_000_000_000, slices[:400]), pack(9, slices[400:] + np.uint64(1))]
+    met = jj._meet(pd.DataFrame(rows, columns=["slices", "sets"]))
+    assert met.to_numpy().tolist() == [[4_000_000_000, 7]]
