@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newswire.functions.columns import with_computed
@@ -34,6 +34,24 @@ def current_cursors(history: DataFrame, feed: str = "feed_id") -> DataFrame:
     return history.groupBy(feed).agg(F.max("last_processed").alias("last_processed"))
 
 
+def cursors_in_force(polls: DataFrame, before: DataFrame, appended: DataFrame, feed: str = "feed_id", day: str = "_day") -> DataFrame:
+    """The cursor that each poll (a feed and a day) started with, as ``last_processed``.
+
+    It is the latest of the history ``before`` the first day and of the rows ``appended`` on earlier
+    days. Polls without one have a null cursor; those without a feed are left out.
+    """
+    number = F.unix_date(day).alias("_number")
+    none = F.lit(None).cast("date")
+    rows = (
+        current_cursors(before, feed).select(feed, F.lit(-(10**9)).alias("_number"), none.alias(day), "last_processed")
+        .union(appended.select(feed, number, none, "last_processed"))
+        .union(polls.select(feed, number, day, none))
+    )
+    earlier = Window.partitionBy(feed).orderBy("_number").rangeBetween(Window.unboundedPreceding, -1)
+    started = rows.where(F.col(feed).isNotNull()).withColumn("last_processed", F.max("last_processed").over(earlier))
+    return started.where(F.col(day).isNotNull()).select(feed, day, "last_processed")
+
+
 def is_false_cursor() -> Column:
     """True for a row of the history whose date lies after the UTC day it was written on.
 

@@ -8,13 +8,18 @@ each run can be repeated.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newswire.functions.codec import json_encode, utf8_key
 from newswire.functions.timestamps import utc_date
 from newswire.operators import messages as msg
-from newswire.plans.produce import parse_poll_parsed, produce_entries
+from newswire.operators.cursor import cursors_in_force, high_water_mark, incremental_filter_per_feed
+from newswire.operators.dedup import dedup_last_wins, keep_one_per_key
+from newswire.operators.shape import transform_entries
+from newswire.plans.produce import DELIVERY_ORDER, parse_poll_parsed
 from newswire.plans.produce import produce as run_produce
 from newswire.session import read_table, work_dir
 from newswire.sources import feeds as src
@@ -22,7 +27,7 @@ from newswire.sources.cursors import CursorStore
 from newswire.sources.generations import write_once
 from newswire.sources.tables import ParquetTarget
 from newswire.sources.topics import FileTopics
-from newswire.spec import RECORD_FIELDS
+from newswire.spec import DEFAULT_ROLES, RECORD_FIELDS
 from newswire.streaming import consumer
 
 # Topic the producer publishes entries to.
@@ -131,10 +136,12 @@ def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_polls_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catch-up: produce one UTC fetch day at a time, then load the topic.
 
-    Each day is produced with the cursors left by the days before it, and its
-    cursor rows are appended before the next day starts. Messages with one id
-    share a partition and later days get higher offsets, so loading the topic
-    by earliest (partition, offset) per id stores, for each id, the row of
+    Each day is filtered with the cursors left by the days before it, and its
+    cursor rows are appended before the next day starts. A day's step reads only the
+    columns that decide its cursors. The texts of all days are published afterwards,
+    in the order of the days, by the cursors that were in force on each. Messages
+    with one id share a partition and later days get higher offsets, so loading the
+    topic by earliest (partition, offset) per id stores, for each id, the row of
     the first day that published it, as inserting after every day would.
     The loop runs over days (a bounded, ordered list), never over rows.
     """
@@ -145,12 +152,25 @@ def replay_polls_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries.withColumn("_day", utc_date("fetched_at")).write.partitionBy("_day").parquet(f"{work}/entries")
     by_day = spark.read.parquet(f"{work}/entries")
     days = [r[0] for r in by_day.select("_day").distinct().orderBy("_day").collect()]
-    cursors = CursorStore.create(spark, f"{work}/cursors", read_table(spark, tables_dir, "feed_cursors"))
+    before = read_table(spark, tables_dir, "feed_cursors")
+    cursors = CursorStore.create(spark, f"{work}/cursors", before)
     topics = FileTopics(spark, f"{work}/topics")
     target = target_copy(spark, tables_dir, work)
+    # Copies that tie in delivery have one feed and date, so each choice among them leaves the same cursors.
+    order = (*DELIVERY_ORDER, "feed_id", "published")
+    written = []
     for day in days:
-        day_entries = by_day.where(F.col("_day") == F.lit(day)).drop("_day")
-        produce_entries(day_entries, cursors, topics, ENTRY_TOPIC)
+        polled = by_day.where(F.col("_day") == F.lit(day)).select("id", *order)
+        kept = dedup_last_wins(incremental_filter_per_feed(polled, cursors.current()), order=order)
+        written.append((day, dt.datetime.now(dt.timezone.utc)))
+        cursors.append(high_water_mark(kept), written_at=written[-1][1])
+    appended = cursors.history().join(spark.createDataFrame(written, "_day date, written_at timestamp"), "written_at")
+    in_force = cursors_in_force(by_day.select("feed_id", "_day").distinct(), before, appended)
+    poll = F.struct("feed_id", "_day").alias("_poll")
+    passing = incremental_filter_per_feed(by_day.select("*", poll), in_force.select(poll, "last_processed"), feed="_poll")
+    kept = keep_one_per_key(passing, ["_day", "id"], order, last=True).orderBy("_day", *order)
+    record = transform_entries(kept, DEFAULT_ROLES)
+    topics.publish(record.select(utf8_key("id").alias("key"), json_encode(record.columns).alias("value")), ENTRY_TOPIC)
     consumer.consume(topics.stream([ENTRY_TOPIC]), target, f"{work}/checkpoint", reject_path=f"{work}/rejects")
     return target.scan()
 

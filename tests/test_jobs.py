@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from newswire.operators import messages as message_ops
+from newswire.operators.cursor import cursors_in_force
 from newswire.plans import entries, feeds, jobs, messages
 from newswire.plans.produce import parse_poll, produce, produce_entries
 from newswire.session import read_table, work_dir
@@ -54,6 +56,23 @@ def test_replay_polls_in_order_matches_day_by_day_model(spark, scale):
     assert rows_of(jobs.replay_polls_in_order(spark, tables_dir(scale))) == sorted(stored.values(), key=repr)
 
 
+def test_replay_publishes_the_texts_of_all_days_together(spark, monkeypatch):
+    sent, publish = [], FileTopics.publish
+    monkeypatch.setattr(FileTopics, "publish", lambda self, *args: sent.append(publish(self, *args)) or sent[-1])
+    assert jobs.replay_polls_in_order(spark, tables_dir("odd")).count() > 0
+    assert len(sent) == 1 and sent[0].messages > 0
+
+
+def test_cursors_in_force_are_those_of_earlier_days(spark):
+    date = lambda d: d and dt.date(2024, 1, d)
+    cursors = lambda rows, names: spark.createDataFrame([(f, *map(date, d)) for f, *d in rows], names)
+    before = cursors([(1, 3), (1, 2), (2, None), (None, 9)], "feed_id long, last_processed date")
+    appended = cursors([(1, 10, 8), (1, 11, 7), (3, 10, 9)], "feed_id long, _day date, last_processed date")
+    polls = cursors([(1, 10), (1, 11), (1, 12), (2, 10), (3, 10), (3, 11), (None, 10)], "feed_id long, _day date")
+    got = {(r.feed_id, r._day.day): r.last_processed and r.last_processed.day for r in cursors_in_force(polls, before, appended).collect()}
+    assert got == {(1, 10): 3, (1, 11): 8, (1, 12): 8, (2, 10): None, (3, 10): None, (3, 11): 9}
+
+
 def test_produce_writes_cursors_only_after_publish(spark):
     folder = tables_dir("sf0.01")
     work = work_dir(spark, "test-produce-fail")
