@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from newswire.llm.toxicity import kernel, score_toxicity, train_toxicity
+from newswire.llm.toxicity import kernel, pieces_of, score_toxicity, train_toxicity
 
 
 def test_kernel_equals_a_sum_over_subsequences():
@@ -57,3 +58,19 @@ def test_every_telling_word_counts_however_many_there_are(spark):
     model = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     assert (model.score([f"tader {w} miso" for w in insults]) >= 0.5).all()
     assert (model.score([f"{w} miso" for w in usual]) < 0.5).all()
+
+
+def test_the_kernel_machine_judges_every_word(spark):
+    rng = random.Random(9)
+    usual = [f"{a}{b}{c}" for a in ("ta", "mi", "ro", "len", "su") for b in ("der", "so", "vin", "ket") for c in ("", "ga")]
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxyzaeiou", k=9)) for _ in range(20)]
+    rows = [(i, " ".join(rng.choices(usual, k=20) + [insults[i // 4 % 20]] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    # Spellings that no training text has.
+    for change in (lambda w: w[:4] + w[3:], lambda w: w[:5] + "o" + w[5:], lambda w: w[:3] + "*" + w[4:]):
+        assert (model.score([f"tader {change(w)} miso" for w in insults]) >= 0.5).mean() >= 0.8
+    # Margins are sums of kernels with the landmarks, and no word has one of its own.
+    words = [p for w in [*insults, *usual, "unheard", "x*y", "é" * 40] for p in pieces_of(w)]
+    unit = kernel(words, model.landmarks) / np.outer(np.sqrt(kernel(words)[:, 0]), model.norms)
+    assert model.margins(words) == pytest.approx(unit @ model.shares + model.bias, abs=2e-3)
