@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from newswire.llm import merge_dropout
-from newswire.llm.merge_dropout import DropoutEncoder, decode_tokens, encode_with_dropout
+from newswire.llm.merge_dropout import DropoutEncoder, PairTable, decode_tokens, encode_with_dropout
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 PLAIN, DROPPED = DropoutEncoder(MODEL, 0.0, 0), DropoutEncoder(MODEL, 0.3, 1)
@@ -52,3 +53,12 @@ def test_a_table_is_encoded_alike_each_time_and_in_several_ways(spark):
     assert len({tuple(got[0].tokens[k : k + 4]) for k in range(0, 80)}) > len({tuple(OWN.encode(rows[0][1])[k : k + 4]) for k in range(0, 80)})
     assert [(r.id, r.text) for r in decode_tokens(encoded, MODEL).collect()] == [(i, t or "") for i, t in rows]
     assert encode_with_dropout(docs.limit(0), MODEL).count() == 0
+
+
+def test_pairs_that_share_a_hash_keep_their_values(monkeypatch):
+    monkeypatch.setattr(merge_dropout, "SLOT_BITS", 4)
+    values = {(a, (7 * a) % 50): a for a in range(0, 50, 2)}
+    a, b = (x.ravel().astype(np.int32) for x in np.mgrid[:50, :50])
+    table = PairTable(values, 50, 99)
+    assert table.shared.any()
+    assert table(a, b).tolist() == [values.get(pair, 99) for pair in zip(a.tolist(), b.tolist())]
