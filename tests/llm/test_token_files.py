@@ -7,9 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from newswire.llm.token_files import map_file, read_token_files, write_token_files
+from newswire.llm.token_files import MARK, WordEncoder, map_file, read_token_files, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -40,3 +41,20 @@ def test_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert write_token_files(docs, f"{tmp_path}/none", PATH, end_id=1).count() == 0
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_new_words_are_encoded_together():
+    encoder, own, sizes = WordEncoder(PATH, 1), Tokenizer.from_file(PATH), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return own.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    plain = " ".join(f"word{i}" for i in range(1000))
+    # Words that hold the mark themselves are encoded as any other.
+    for text in (plain, f"a{MARK}b c {MARK} {MARK}{MARK} d", f"<|endoftext|> {MARK}x <|endoftext|>y"):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == own.encode(text, add_special_tokens=False).ids + [1]
+    assert sizes[0] <= 20
