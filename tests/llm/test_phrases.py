@@ -3,9 +3,14 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from newswire.llm import phrases
+from newswire.llm.bit_map import MAP_BITS
 from newswire.llm.phrases import collocations
 
 SCHEMA = "text string, lang string, phrase string"
@@ -62,3 +67,19 @@ def test_counts_that_products_take_beyond_64_bits(spark):
 def test_tables_without_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(None, None, None), ("one two", "en", "x")], SCHEMA)).collect() == []
+
+
+def test_a_task_passes_each_phrase_on_once(monkeypatch):
+    texts = [b"a b c. a b", b"b a  b", None, b"c"] * 5
+    batch = lambda: pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.binary()), "lang": ["x", "x", "y", "y"] * 5, "lang_key": pa.array([1, 1, 2, 2] * 5)})
+    every = SimpleNamespace(value=np.full(1 << MAP_BITS - 6, 2**64 - 1, np.uint64))
+    counted = lambda: [tuple(r.values()) for found in phrases._count(iter([batch(), batch()]), every) for r in found.to_pylist()]
+    rows = counted()
+    got = {row[:3]: row[3] for row in rows}
+    assert len(got) == len(rows)
+    assert (got["x", 2, b"a b"], got["x", 1, b"b"], got["y", 1, b"c"], got["x", 0, b""], got["y", 0, b""]) == (30, 40, 10, 80, 10)
+    monkeypatch.setattr(phrases, "HELD", 1)
+    parts = Counter()
+    for *phrase, n in counted():
+        parts[tuple(phrase)] += n
+    assert parts == got
