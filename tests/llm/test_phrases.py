@@ -83,3 +83,12 @@ def test_a_task_passes_each_phrase_on_once(monkeypatch):
     for *phrase, n in counted():
         parts[tuple(phrase)] += n
     assert parts == got
+
+
+def test_rows_to_add_up_do_not_grow_with_the_parts_of_the_table(spark):
+    every = spark.sparkContext.broadcast(np.full(1 << MAP_BITS - 6, 2**64 - 1, np.uint64))
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(0, 50 * cores, 1, 5 * cores).selectExpr("cast('a b' as binary) as text", "'en' as lang", "1L as lang_key")
+    counts = phrases._counts_by_task(texts, every).where("size = 2").collect()
+    assert sum(row.n for row in counts) == 50 * cores
+    assert len(counts) <= 2 * cores
