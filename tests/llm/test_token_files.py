@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from newswire.llm import token_files
 from newswire.llm.token_files import MARK, WordEncoder, map_file, read_token_files, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -58,3 +59,21 @@ def test_new_words_are_encoded_together():
         ids, _ = encoder.encode(pa.array([text]))
         assert ids.tolist() == own.encode(text, add_special_tokens=False).ids + [1]
     assert sizes[0] <= 20
+
+
+def test_words_in_use_are_remembered_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 40)
+    encoder, own, seen = WordEncoder(PATH, 1), Tokenizer.from_file(PATH), []
+
+    class Recording:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(word for text in texts for word in text.split() if word != MARK)
+            return own.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recording()
+    for k in range(30):
+        text = " ".join(["These", "words", "return.", *(f"new{k}x{i}" for i in range(5))])
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == own.encode(text, add_special_tokens=False).ids + [1]
+    assert len(seen) == len(set(seen)) == 3 + 30 * 5
+    assert len(encoder.known) + len(encoder.older) <= 40
